@@ -40,14 +40,15 @@ def parse_iso_date(text: Column | str) -> Column:
 
 def calendar_parts(date: Column | str) -> dict[str, Column]:
     """``year``, ``month`` and ``weekday``, where Monday is 0."""
+    date = as_column(date)
     return {"year": F.year(date), "month": F.month(date), "weekday": F.weekday(date)}
 
 
 def iso_week(date: Column | str) -> Column:
     """The ISO 8601 week number."""
-    return F.weekofyear(date)
+    return F.weekofyear(as_column(date))
 
 
 def iso_year(date: Column | str) -> Column:
     """The year that the date's ISO 8601 week belongs to."""
-    return F.extract(F.lit("YEAROFWEEK"), date)
+    return F.extract(F.lit("YEAROFWEEK"), as_column(date))

@@ -10,27 +10,27 @@ from quotemill.functions.columns import as_column
 
 def normalize_header(header: Column | str) -> Column:
     """Lower case, with underscores for spaces."""
-    return F.replace(F.lower(header), F.lit(" "), F.lit("_"))
+    return F.replace(F.lower(as_column(header)), F.lit(" "), F.lit("_"))
 
 
 def normalize_ticker(symbol: Column | str) -> Column:
     """Spell a share class as the quote feed does: ``ABC.B`` becomes ``ABC-B``."""
-    return F.replace(symbol, F.lit("."), F.lit("-"))
+    return F.replace(as_column(symbol), F.lit("."), F.lit("-"))
 
 
 def leading_year(text: Column | str) -> Column:
     """The four digits that the text starts with, so ``1987 (1950)`` gives 1987. Null if there are none."""
-    return F.regexp_substr(text, F.lit("^[0-9]{4}")).cast("int")
+    return F.regexp_substr(as_column(text), F.lit("^[0-9]{4}")).cast("int")
 
 
 def last_location_part(address: Column | str) -> Column:
     """The region of ``Town, Region``: what follows the last comma and space, or else everything."""
-    return F.substring_index(address, ", ", -1)
+    return F.substring_index(as_column(address), ", ", -1)
 
 
 def empty_as_null(text: Column | str) -> Column:
     """Null for the empty text."""
-    return F.nullif(text, F.lit(""))
+    return F.nullif(as_column(text), F.lit(""))
 
 
 def is_blank(text: Column | str) -> Column:

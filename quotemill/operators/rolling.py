@@ -79,7 +79,7 @@ def squared_deviations(name: str, sums: Series, span: int) -> Series:
         shift = " + ".join(f"{r.size} * {gap}" for r, gap in gaps.items())
         return f"{within} + {between} - pow({shift}, 2) / {sum(r.size for r in runs)}"
 
-    return Series(name, "0D", (span,), combine)
+    return Series(name, f"0D * ({sums.value})", (span,), combine)
 
 
 def _runs(span: int, size: int) -> list[Run]:

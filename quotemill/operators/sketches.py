@@ -41,8 +41,9 @@ def frequent_tickers(quotes: DataFrame, share: float = 0.004) -> DataFrame:
     partial = named.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(ticker, {TRACKED_TICKERS}) AS sketch"), F.expr("count(*) AS n_rows")
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {TRACKED_TICKERS}) AS sketch", "sum(n_rows) AS total_rows"
+    # Spark cannot combine zero sketches. A constant group gives no row at all for an empty feed.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_TICKERS}) AS sketch"), F.expr("sum(n_rows) AS total_rows")
     )
     # Twice as many candidates as there can be tickers of that share leaves room for overestimates.
     candidates = min(math.ceil(2 / share), TRACKED_TICKERS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import io
+import os
 import shutil
 import tempfile
 import threading
@@ -29,6 +30,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
@@ -36,8 +42,10 @@ _shipped_to: set[str] = set()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("quotemill").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("quotemill").config(map=SESSION_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -14,7 +14,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC and off the full hour, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -49,12 +51,10 @@ def any_data(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Plan as on a cluster: nothing is broadcast, and small partitions are not merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def cluster_like(spark):
+    """A session that plans as for large tables: nothing is broadcast, and small partitions are not merged."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session

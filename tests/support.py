@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import datetime as dt
+import itertools
 import math
 from pathlib import Path
 
@@ -102,3 +103,17 @@ def assert_same_rows(actual, expected):
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"\n{left} is not\n{right}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+
+
+def fail_on_call(monkeypatch, owner, name, *numbers, afterwards=False):
+    """Make the calls of a method with the given ``numbers`` crash, instead of its work or ``afterwards``."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def crashing(*arguments):
+        if next(calls) not in numbers:
+            return original(*arguments)
+        if afterwards:
+            original(*arguments)
+        raise OSError("a made-up crash")
+
+    monkeypatch.setattr(owner, name, crashing)

@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from quotemill import plans, streaming
+from quotemill.session import run_together
 from tests.support import assert_same_rows, run_sql
 
 
@@ -21,14 +22,16 @@ def jobs_with_sql():
 
 
 @pytest.mark.parametrize(("job", "statement"), list(jobs_with_sql()))
-class TestAgainstSql:
-    def test_ordinary_tables(self, spark, medium_data, job, statement):
-        expected = run_sql(statement, medium_data)
-        assert len(expected) > 0
-        assert_same_rows(job(spark, medium_data), expected)
-
-    def test_awkward_tables(self, spark, many_partitions, awkward_data, job, statement):
-        assert_same_rows(job(spark, awkward_data), run_sql(statement, awkward_data))
-
-    def test_empty_tables(self, spark, empty_data, job, statement):
-        assert_same_rows(job(spark, empty_data), run_sql(statement, empty_data))
+def test_job_equals_its_sql(spark, cluster_like, medium_data, awkward_data, empty_data, job, statement):
+    def compare(session, folder):
+        expected = run_sql(statement, folder)
+        assert_same_rows(job(session, folder), expected)
+        return len(expected)
+
+    ordinary_rows, awkward_rows, _ = run_together(
+        spark,
+        lambda: compare(spark, medium_data),
+        lambda: compare(cluster_like, awkward_data),
+        lambda: compare(spark, empty_data),
+    )
+    assert ordinary_rows > 0 and awkward_rows > 0
