@@ -38,16 +38,18 @@ def parse_whole_number(text: Column | str, data_type: str = "bigint") -> Column:
 def round_significant(name: str, digits: int = 6) -> Column:
     """The nearest number of ``digits`` significant digits. Only an exact tie goes to the even digit.
 
-    ``bround`` would go by a number's shortest spelling and take 0.1234565 for a tie, which in binary it is
-    not. A decimal format goes by the exact value, but overlooks ties among whole numbers.
+    Scaling and rounding settles all but the values that land on a half, or are very large or small. For those a
+    decimal format goes by the exact binary value, as ``bround`` does not, but overlooks ties of whole numbers.
     """
     value = quoted(name)
-    unit = f"pow(10, floor(log10(abs({value}))) - {digits - 1})"
+    decimals = f"({digits - 1} - floor(log10(abs({value}))))"
+    scale, unit = f"pow(10, {decimals})", f"pow(10, -{decimals})"
     return F.expr(
         f"""CASE
+            WHEN abs({value} * {scale} - rint({value} * {scale})) < 0.5 AND {decimals} >= 0 AND {decimals} <= 22
+                THEN rint({value} * {scale}) / {scale}
             WHEN abs({value}) >= double('inf') THEN {value}
-            WHEN abs({value}) >= 1e{digits} AND abs({value}) % {unit} = {unit} / 2
-                THEN rint({value} / {unit}) * {unit}
+            WHEN {decimals} < 0 AND abs({value}) % {unit} = {unit} / 2 THEN rint({value} / {unit}) * {unit}
             ELSE double(format_number({value}, '0.{"#" * (digits - 1)}E0'))
         END"""
     )

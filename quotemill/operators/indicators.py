@@ -11,9 +11,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quotemill.operators import rolling
+from quotemill.operators.batches import map_whole_tickers
 from quotemill.operators.rolling import TICKER_HISTORY
 
 # Default spans, in bars.
@@ -33,14 +35,35 @@ class Indicator(NamedTuple):
     series: Sequence[rolling.Series] = ()
 
 
-def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
-    """Add the indicators' columns to bars that are unique per ticker and date and free of NaN."""
+def _together(indicators: Sequence[Indicator]) -> Indicator:
+    """One indicator with the columns of all. A series that several of them read is computed once."""
     series: dict[str, rolling.Series] = {}
     for one in (one for indicator in indicators for one in indicator.series):
         shared = series.get(one.name, one)
         series[one.name] = one._replace(spans=sorted({*shared.spans, *one.spans}))
     columns = {name: sql for indicator in indicators for name, sql in indicator.columns.items()}
-    return rolling.with_rolling(bars, list(series.values()), columns)
+    return Indicator(columns, list(series.values()))
+
+
+def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
+    """Add the indicators' columns to bars that are unique per ticker and date and free of NaN."""
+    columns, series = _together(indicators)
+    return rolling.with_rolling(bars, series, columns)
+
+
+def of_last_bar(bars: DataFrame, indicators: Sequence[Indicator], **measures: str) -> DataFrame:
+    """Per ticker, further aggregates and the partial-span indicators of its last bar only.
+
+    ``bars`` count their ``age`` from 1 for the last one. A single aggregation then replaces the windows.
+    """
+    columns, series = _together(indicators)
+    spans = {
+        f"{one.name}_{span}": f"{one.aggregate}({one.value}) FILTER (WHERE age <= {span})"
+        for one in series
+        for span in one.spans
+    }
+    totals = bars.groupBy("ticker").agg(*(F.expr(f"{sql} AS {name}") for name, sql in (measures | spans).items()))
+    return totals.selectExpr("ticker", *measures, *(f"{sql} AS {name}" for name, sql in columns.items()))
 
 
 def _partial_means(spans: Sequence[int]) -> tuple[dict[int, str], list[rolling.Series]]:
@@ -135,10 +158,9 @@ def with_ema(bars: DataFrame, span: int = 20) -> DataFrame:
     """
     name = f"ema_{span}"
 
-    def smooth(history: pa.Table) -> pa.Table:
-        history = history.sort_by("date")
-        average = history["close"].to_pandas().ewm(span=span, adjust=False).mean()
-        return history.append_column(name, pa.array(average.to_numpy(), from_pandas=True))
+    def smooth(histories: pa.Table) -> pa.Table:
+        closes = histories.select(["ticker", "close"]).to_pandas().groupby("ticker", sort=False)["close"]
+        averages = closes.ewm(span=span, adjust=False).mean()
+        return histories.append_column(name, pa.array(averages.to_numpy(), from_pandas=True))
 
-    schema = StructType([*bars.schema.fields, StructField(name, DoubleType())])
-    return bars.groupBy("ticker").applyInArrow(smooth, schema)
+    return map_whole_tickers(bars, smooth, StructType([*bars.schema.fields, StructField(name, DoubleType())]))

@@ -1,8 +1,9 @@
-"""Rows that share a key: picking the latest, merging by key and comparing versions."""
+"""Combining rows: appending tables, picking the latest per key and comparing versions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 from quotemill.operators.ranking import first_per_group
 
 
+def union_by_name(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, repeats included. A column that a table lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def latest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Per key, the row with the highest ``recency`` columns. Nulls count as oldest.
 
@@ -18,11 +24,6 @@ def latest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataF
     return first_per_group(rows, key, [F.desc(name) for name in recency], 1, "_age").drop("_age")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let each batch row replace the whole stored row with its key, or add itself. Nothing is deleted."""
-    return batch.select(*stored.columns).unionByName(stored.join(batch, list(key), "left_anti"))
-
-
 def has_key(key: Sequence[str]) -> Column:
     """True if no key column is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))

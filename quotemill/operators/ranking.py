@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quotemill.session import checkpoint
 
-# A group with more rows than this is ranked by many tasks instead of one.
-ROWS_PER_TASK = 1_000_000
+# A group with more rows than this is ordered by many tasks instead of one. The setting overrides the default.
+ROWS_PER_TASK_SETTING, ROWS_PER_TASK = "spark.quotemill.rowsPerTask", 500_000
 
 
 def _row_number(groups: Sequence[Column | str], order: Sequence[Column | str]) -> Column:
@@ -27,25 +27,25 @@ def first_per_group(
     return rows.withColumn(name, _row_number(groups, order)).where(f"{name} <= {count}")
 
 
+def groups_fit_a_task(rows: DataFrame, groups: Sequence[str]) -> bool:
+    """Count the groups' rows to see whether one task can order each of them."""
+    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    return rows.groupBy(*groups).count().where(F.col("count") > limit).isEmpty()
+
+
 def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sort order into ranges of similar size and number them in the column ``_slice``."""
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
-def with_position(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position from 1 within its group. ``order`` must leave no ties.
 
     Group sizes are measured first, so ``rows`` should be cheap to read twice. A plain window ranks groups
     that fit a task. If one does not, the rows are range-partitioned and every slice counts on from the
     slices before it.
     """
-    if rows.groupBy(*groups).count().where(F.col("count") > rows_per_task).isEmpty():
+    if groups_fit_a_task(rows, groups):
         return rows.withColumn(name, _row_number(groups, order))
 
     sort = [*groups, *order]

@@ -37,17 +37,21 @@ class Run(NamedTuple):
 
 
 class Series(NamedTuple):
-    """A statistic: its SQL for one bar, the spans wanted, and how it follows from adjacent runs."""
+    """A statistic: its SQL for one bar, the spans wanted, and how it follows from adjacent runs.
+
+    ``aggregate`` names the SQL function that gives the same for a single span, if there is one.
+    """
 
     name: str
     value: str
     spans: Sequence[int]
     combine: Callable[[list[Run]], str]
+    aggregate: str | None = None
 
 
 def partial_sum(name: str, value: str, spans: Sequence[int]) -> Series:
     """Sums in which nulls, and bars before the start of the history, count as 0."""
-    return Series(name, f"coalesce({value}, 0)", spans, lambda runs: " + ".join(r.of(name, "0") for r in runs))
+    return Series(name, f"coalesce({value}, 0)", spans, lambda runs: " + ".join(r.of(name, "0") for r in runs), "sum")
 
 
 def full_sum(name: str, value: str, spans: Sequence[int]) -> Series:
@@ -57,12 +61,12 @@ def full_sum(name: str, value: str, spans: Sequence[int]) -> Series:
 
 def highest(name: str, value: str, spans: Sequence[int]) -> Series:
     """The largest non-null value."""
-    return Series(name, value, spans, lambda runs: f"greatest({', '.join(r.of(name) for r in runs)})")
+    return Series(name, value, spans, lambda runs: f"greatest({', '.join(r.of(name) for r in runs)})", "max")
 
 
 def lowest(name: str, value: str, spans: Sequence[int]) -> Series:
     """The smallest non-null value."""
-    return Series(name, value, spans, lambda runs: f"least({', '.join(r.of(name) for r in runs)})")
+    return Series(name, value, spans, lambda runs: f"least({', '.join(r.of(name) for r in runs)})", "min")
 
 
 def squared_deviations(name: str, sums: Series, span: int) -> Series:

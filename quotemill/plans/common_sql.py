@@ -165,5 +165,5 @@ def priced(scores: str) -> str:
 
 
 def trades(scores: str = "model_scores") -> str:
-    reached = f"(FROM (SELECT *, {THRESHOLDS} AS threshold FROM {scores}) WHERE score >= threshold AND NOT isnan(score))"
-    return priced(reached)
+    candidates = f"(SELECT *, {THRESHOLDS} AS threshold FROM {scores})"
+    return priced(f"(FROM {candidates} WHERE score >= threshold AND NOT isnan(score))")

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import utc_day
 from quotemill.operators import companies
 from quotemill.operators.keys import latest
-from quotemill.session import run_together, stage
+from quotemill.session import run_together, spread, stage
 from quotemill.sources import csv_files, csv_text, html_tables
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.workspace import Workspace
 
 
+def _first_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return html_tables.first_tables(spread(Inputs(spark, data_dir).pages, "page_id"))
+
+
 def html_first_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first table of every stored page, as cells labelled with their headers."""
-    return html_tables.labelled_cells(html_tables.first_tables(Inputs(spark, data_dir).pages))
+    return html_tables.labelled_cells(_first_tables(spark, data_dir))
 
 
 def extract_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,7 +31,7 @@ def extract_companies(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     workspace = Workspace.at(spark, out_dir)
     tables = stage(
-        html_tables.first_tables(Inputs(spark, data_dir).pages)
+        _first_tables(spark, data_dir)
         .withColumns({"positions": companies.header_positions("header"), "snapshot_date": utc_day("fetched_at")})
         .withColumn("usable", F.expr("forall(positions, position -> position IS NOT NULL) IS TRUE"))
     )
@@ -67,6 +71,6 @@ def company_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
 def offline_extract_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every watchlist's cached company file instead of scraping again, and quarantine bad records."""
     files = Inputs(spark, data_dir).cache_files.where(F.col("file_name") == csv_text.COMPANY_FILE)
-    records = csv_text.parse_company_files(files.drop("file_name"))
+    records = csv_text.parse_company_files(spread(files.drop("file_name"), "file_id"))
     Workspace.at(spark, out_dir).quarantine("company_records", csv_text.rejected(records))
     return csv_text.accepted(records).drop("file_id")

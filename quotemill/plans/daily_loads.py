@@ -99,7 +99,7 @@ def load_by_day(workspace: Workspace, quotes: DataFrame, max_loads: int | None =
             replaced_rows=n_batch - n_new,
             total_rows=total,
         )
-        table.upsert(batches.where(F.col("load_day") == day))
+        table.upsert(batches.where(F.col("load_day") == day), check_key=False)
         load_log.finish(day)
         log.info("Loaded %d bars fetched on %s", n_batch, day)
     return load_log

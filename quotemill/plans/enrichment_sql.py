@@ -6,7 +6,9 @@ ENRICH_PRICES = f"SELECT * FROM {sql.with_sector(sql.with_trend('tickers_prices'
 
 _MERGED = sql.merged_prices("quote_feed")
 INCREMENTAL_ENRICH = f"""
-    WITH changes AS (SELECT date, ticker, true AS differs FROM (FROM {sql.without_nan(_MERGED)} EXCEPT FROM {sql.PRICES}))
+    WITH changes AS (
+        SELECT date, ticker, true AS differs FROM (FROM {sql.without_nan(_MERGED)} EXCEPT FROM {sql.PRICES})
+    )
     SELECT * EXCLUDE (differs), differs IS NOT NULL AS touched
     FROM {sql.with_sector(sql.with_trend(_MERGED))} LEFT JOIN changes USING (date, ticker)
     QUALIFY count(differs) OVER {sql.last_bars(100)} > 0

@@ -12,6 +12,7 @@ from quotemill.functions.dates import iso_week, iso_year
 from quotemill.functions.text import leading_year
 from quotemill.operators import price_stats, sketches, summaries
 from quotemill.operators.companies import with_listed_sector
+from quotemill.operators.keys import union_by_name
 from quotemill.operators.periods import between_dates
 from quotemill.operators.quotes import clean_prices
 from quotemill.session import checkpoint
@@ -107,8 +108,8 @@ def table_profile(
 ) -> DataFrame:
     """Every column of the named tables with its type and the number of values that it holds."""
     inputs = Inputs(spark, data_dir)
-    profiles = (summaries.profile(inputs.as_stored(name)).select(F.lit(name).alias("table_name"), "*") for name in tables)
-    return summaries.union_by_name(*profiles)
+    profiles = {name: summaries.profile(inputs.as_stored(name)) for name in tables}
+    return union_by_name(*(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items()))
 
 
 def top_tickers_by_rows(spark: SparkSession, data_dir: str, count: int = 30) -> DataFrame:

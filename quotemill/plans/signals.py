@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,6 @@ from quotemill.sources import json_reports
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.workspace import Workspace
 
-PICK_COLUMNS = ("model_name", "date", "score_rank", "ticker", "score", "close")
-
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
@@ -38,16 +38,20 @@ def prediction_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.with_score_rank(Inputs(spark, data_dir).scores)
 
 
+def _picks_with_close(inputs: Inputs, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    recent = picks.on_pick_dates(inputs.scores)
+    chosen = picks.with_close(choose(inputs.scores.where(recent)), inputs.prices.where(recent))
+    return chosen.select("model_name", "date", "score_rank", "ticker", "score", "close")
+
+
 def top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's three best-scored tickers per day, for its most recent days."""
-    inputs = Inputs(spark, data_dir)
-    return picks.with_close(picks.top_picks(inputs.scores), inputs.prices).select(*PICK_COLUMNS)
+    return _picks_with_close(Inputs(spark, data_dir), picks.top_picks)
 
 
 def bottom_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's worst-scored tickers per day, for its most recent days."""
-    inputs = Inputs(spark, data_dir)
-    return picks.with_close(picks.bottom_picks(inputs.scores), inputs.prices).select(*PICK_COLUMNS)
+    return _picks_with_close(Inputs(spark, data_dir), picks.bottom_picks)
 
 
 def trade_pnl(spark: SparkSession, data_dir: str) -> DataFrame:

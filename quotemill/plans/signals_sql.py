@@ -5,7 +5,9 @@ from quotemill.plans import common_sql as sql
 _MODELS = "(SELECT DISTINCT model_name FROM model_scores)"
 
 
-def _report(scores: str = "model_scores", step: str = "ticker, date", groups: str = "model_name", cases: str = _MODELS) -> str:
+def _report(
+    scores: str = "model_scores", step: str = "ticker, date", groups: str = "model_name", cases: str = _MODELS
+) -> str:
     keys = f"{groups}, threshold"
     so_far = f"OVER (PARTITION BY {keys} ORDER BY {step})"
     return f"""

@@ -14,7 +14,8 @@ MISSING_TICKERS = f"""
 
 YEARLY_AVG_FOR_SELECTION = f"""
     SELECT watchlist_id, year(date)::INT AS year, ticker, avg(close) AS avg_price
-    FROM {sql.requests("(SELECT DISTINCT ticker FROM tickers_prices)")} JOIN {sql.with_sector(sql.PRICES)} USING (ticker)
+    FROM {sql.requests("(SELECT DISTINCT ticker FROM tickers_prices)")}
+    JOIN {sql.with_sector(sql.PRICES)} USING (ticker)
     WHERE sector IN ('Technology', 'Market Indexes') GROUP BY ALL
 """
 

@@ -19,7 +19,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.files import Files
+from quotemill.sources.files import Files, parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -85,10 +85,16 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    parquet_writer(rows).partitionBy(*partition_by).save(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(documents: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of text that is slow to parse, if it compressed into fewer splits than that."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All of them end before the first error is raised."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import INPUT_TABLES
+from quotemill.sources.files import parquet_writer
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _folder_name() -> Column:
@@ -19,10 +22,16 @@ def land_quotes(quotes: DataFrame, folder: str) -> None:
     Rebalancing gives a small ticker one file and spreads a very frequent one over many tasks.
     """
     named = quotes.where("ticker <> ''").select("*", _folder_name())
-    named.hint("rebalance", "symbol").write.partitionBy("symbol").parquet(folder)
+    parquet_writer(named.hint("rebalance", "symbol")).partitionBy("symbol").save(folder)
 
 
 def read_landed_quotes(spark: SparkSession, folder: str, tickers: DataFrame) -> DataFrame:
     """The landed quotes of ``tickers``. Matching by folder lets Spark skip the other tickers' files."""
-    landed = spark.read.schema(f"{INPUT_TABLES['quote_feed']}, symbol STRING").parquet(folder)
+    # By default Spark lists every folder in a task of its own, which takes far longer than the listing itself.
+    previous = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        landed = spark.read.schema(f"{INPUT_TABLES['quote_feed']}, symbol STRING").parquet(folder)
+    finally:
+        spark.conf.set(LISTING_TASKS, previous)
     return landed.join(tickers.select(_folder_name()), "symbol", "left_semi").drop("symbol")

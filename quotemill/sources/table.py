@@ -1,10 +1,8 @@
 """A keyed table in plain Parquet folders.
 
-Parquet files cannot be updated, so every write gets a numbered folder of its own: a *snapshot* of the whole
-table, or the *changes* of one load. The table is its last snapshot with the later changes applied. A folder
-counts only once it is published, which happens after its keys were checked. So a load costs as much as its
-batch, a failed or stopped load leaves the table as it was, and no stored file is ever altered or removed.
-A table has one writer at a time.
+Parquet files cannot be updated, so every write is a new version: a *snapshot* of the whole table, or the
+*changes* of one load. The table is its last snapshot with the later changes applied, which is an anti-join and
+a union. So a load costs as much as its batch, and one that fails or has bad keys leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -16,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.operators.keys import has_key, latest, upsert
-from quotemill.sources.files import Files, counted
+from quotemill.operators.keys import has_key, latest, union_by_name
+from quotemill.sources.files import counted, parquet_writer
+from quotemill.sources.versions import Versions
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
-PUBLISHED = "_PUBLISHED"
+SNAPSHOT, CHANGES = "-snapshot", "-changes"
 
 
 class KeyViolation(ValueError):
@@ -48,71 +46,67 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now, empty before its first write. Later writes do not affect these rows."""
         folders = self._live_folders()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        if self.recency or len(folders) == 1:
+        if self.recency or len(folders) <= 1:
             return self._newest_rows(folders)
-        return upsert(self._newest_rows(folders[:1]), self._newest_rows(folders[1:]), self.key)
+        snapshot, *changes = folders
+        unchanged = self._scan(snapshot).join(self._scan(*changes), list(self.key), "left_anti")
+        return self._newest_rows(changes).unionByName(unchanged)
 
     def create_if_missing(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``. A table that is there already is left alone."""
+        """Start the table as a copy of ``rows``, which are keyed already. An existing table is left alone."""
         if not self.exists():
-            self.replace(rows)
+            self._publish(rows, SNAPSHOT, check_key=False)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
         return self._publish(rows, SNAPSHOT)
 
-    def upsert(self, batch: DataFrame) -> int:
-        """Replace or add the rows of ``batch`` by key and return their number. Repeating it changes nothing."""
+    def upsert(self, batch: DataFrame, check_key: bool = True) -> int:
+        """Let each row of ``batch`` replace the whole row with its key, or add itself, and return their number.
+
+        Repeating a load changes nothing. Skipping the key check saves a shuffle where the key is unique by design.
+        """
         loads = len(self._live_folders())
-        count = self._publish(batch, CHANGES if loads else SNAPSHOT)
+        count = self._publish(batch, CHANGES if loads else SNAPSHOT, check_key)
         if loads >= self.compact_after:
             self.compact()
         return count
 
     def compact(self) -> int:
         """Write the merged table as one snapshot, so that readers need not merge, and return its row count."""
-        if len(self._live_folders()) == 1:
+        if len(self._live_folders()) <= 1:
             return self.read().count()
         return self._publish(self.read(), SNAPSHOT, check_key=False)
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the last snapshot, which a retention job may remove."""
-        live = self._live_folders()
-        return [folder for folder in self._folders() if live and folder < live[0]]
-
-    def _folders(self) -> list[str]:
-        names = Files(self.spark).names_in(self.path)
-        return [f"{self.path}/{name}" for name in names if name.endswith((SNAPSHOT, CHANGES))]
+        """The versions from before the last snapshot, which a retention job may remove."""
+        return list(Versions(self.spark, self.path).published())[len(self._live_folders()) :]
 
     def _live_folders(self) -> list[str]:
-        """The last published snapshot and the published changes after it, oldest first."""
-        files, live = Files(self.spark), []
-        for folder in reversed(self._folders()):
-            if files.exists(f"{folder}/{PUBLISHED}"):
-                live.insert(0, folder)
-                if folder.endswith(SNAPSHOT):
-                    return live
-        return []
+        """The last snapshot and the changes after it, oldest first."""
+        live: list[str] = []
+        for folder in Versions(self.spark, self.path).published():
+            live.insert(0, folder)
+            if folder.endswith(SNAPSHOT):
+                break
+        return live
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        if len(folders) == 1:
-            return rows
-        number = F.expr("int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))")
-        return latest(rows.withColumn("_write", number), self.key, [*self.recency, "_write"]).drop("_write")
+        if len(folders) <= 1:
+            return self._scan(*folders)
+        numbered = (self._scan(folder).withColumn("_write", F.lit(i)) for i, folder in enumerate(folders))
+        return latest(union_by_name(*numbered), self.key, [*self.recency, "_write"]).drop("_write")
 
     def _publish(self, rows: DataFrame, kind: str, check_key: bool = True) -> int:
-        used = [int(folder.rsplit("/", 1)[1].split("-")[0]) for folder in self._folders()]
-        folder = f"{self.path}/{max(used, default=0) + 1:010d}-{kind}"
         # Rows that were just grouped or sorted by their key are counted without another shuffle.
-        copy = F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.key)) if check_key else F.lit(1)
-        numbered = rows.to(StructType.fromDDL(self.schema)).withColumn("_copy", copy)
-        observed, seen = counted(numbered, bad_keys=F.count_if(~has_key(self.key) | (F.col("_copy") > 1)))
-        observed.drop("_copy").write.parquet(folder)
-        counts = seen.get
-        if counts["bad_keys"]:
-            raise KeyViolation(f"{counts['bad_keys']} rows for {self.path} have a null or repeated {self.key}")
-        Files(self.spark).write(f"{folder}/{PUBLISHED}", b"")
-        return counts["rows"]
+        copies = F.count("*").over(Window.partitionBy(*self.key)) if check_key else F.lit(1)
+        checked = rows.to(StructType.fromDDL(self.schema)).withColumn("_copies", copies)
+        observed, seen = counted(checked, bad_keys=F.count_if(~has_key(self.key) | (F.col("_copies") > 1)))
+        with Versions(self.spark, self.path).new(kind) as folder:
+            parquet_writer(observed.drop("_copies")).save(folder)
+            if bad_keys := seen.get["bad_keys"]:
+                raise KeyViolation(f"{bad_keys} rows for {self.path} have a null or repeated {tuple(self.key)}")
+        return seen.get["rows"]

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.schemas import BAR_KEY, BARS, COMPANIES, COMPANY_KEY, ENRICHED_BARS
 from quotemill.session import fresh_folder
-from quotemill.sources.files import counted
+from quotemill.sources.files import counted, parquet_writer
 from quotemill.sources.table import Table
+from quotemill.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -58,17 +59,27 @@ class Workspace:
     def enriched(self) -> Table:
         return self.table("tickers_data", ENRICHED_BARS, BAR_KEY)
 
-    def quarantine(self, name: str, rows: DataFrame) -> int:
-        """Set rejected rows aside for inspection, in place of the last run's, and return their number."""
-        return self._keep("quarantine", name, rows)
+    def quarantine(self, name: str, rows: DataFrame) -> None:
+        """Set rejected rows aside for inspection and log their number."""
+        self._keep("quarantine", name, rows)
 
-    def report(self, name: str, rows: DataFrame) -> int:
-        """Write findings that may be too many for a log, in place of the last run's, and return their number."""
-        return self._keep("reports", name, rows)
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Write findings that may be too many for the log, and log their number."""
+        self._keep("reports", name, rows)
 
-    def _keep(self, area: str, name: str, rows: DataFrame) -> int:
+    def quarantined(self, name: str) -> DataFrame:
+        """The rows that were last set aside under ``name``."""
+        return self._kept("quarantine", name)
+
+    def reported(self, name: str) -> DataFrame:
+        """The findings that were last reported under ``name``."""
+        return self._kept("reports", name)
+
+    def _keep(self, area: str, name: str, rows: DataFrame) -> None:
         observed, seen = counted(rows)
-        observed.write.mode("overwrite").parquet(self.path(area, name))
-        count = seen.get["rows"]
-        log.info("%s/%s: %d rows", area, name, count)
-        return count
+        with Versions(self.spark, self.path(area, name)).new() as folder:
+            parquet_writer(observed).save(folder)
+        log.info("%s/%s: %d rows", area, name, seen.get["rows"])
+
+    def _kept(self, area: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(Versions(self.spark, self.path(area, name)).current())

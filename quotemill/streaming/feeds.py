@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_hour
 from quotemill.operators.companies import latest_companies, rejected_listings
-from quotemill.operators.features import TREND_COLUMNS, TREND_MEMORY, with_trend
+from quotemill.operators.features import TREND_COLUMNS, TREND_INDICATORS, TREND_MEMORY
+from quotemill.operators.indicators import of_last_bar
 from quotemill.operators.keys import has_key, latest
 from quotemill.operators.quotes import clean_prices, keyless_quotes, latest_quotes
 from quotemill.operators.ranking import first_per_group
@@ -58,10 +59,10 @@ def live_companies(listings: DataFrame, workspace: Workspace, stored: DataFrame)
 
 def _latest_indicators(bars: DataFrame, quoted: bool) -> DataFrame:
     """Per ticker, the indicators of its last bar and the ``tail`` of bars that they rest on."""
-    tails = first_per_group(bars, ["ticker"], [F.desc("date")], TREND_MEMORY, "age")
-    last = [F.expr(f"max(if(age = 1, {name}, NULL)) AS {name}") for name in ("date", "close", *TREND_COLUMNS)]
-    tail = F.collect_list(F.struct(*TAIL_FIELDS)).alias("tail")
-    return with_trend(tails).groupBy("ticker").agg(*last, tail).withColumn("quoted", F.lit(quoted))
+    tails = clean_prices(first_per_group(bars, ["ticker"], [F.desc("date")], TREND_MEMORY, "age"))
+    tail = f"collect_list(struct({', '.join(TAIL_FIELDS)}))"
+    last = of_last_bar(tails, TREND_INDICATORS, date="max(date)", close="max_by(close, date)", tail=tail)
+    return last.withColumn("quoted", F.lit(quoted))
 
 
 def live_indicators(quotes: DataFrame, workspace: Workspace, stored: DataFrame) -> LiveTable:

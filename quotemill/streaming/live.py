@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.schemas import INPUT_TABLES
-from quotemill.sources.files import Files
+from quotemill.sources.files import Files, parquet_writer
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import Table
+from quotemill.sources.versions import Versions
 from quotemill.sources.workspace import Workspace
 
 DELIVERIES = 3
@@ -61,12 +62,13 @@ def replay(
     The rows arrive unchanged but out of order, in several deliveries. The stream is started anew for each, as
     a scheduled job would be. A replay that was stopped goes on with the deliveries that are left.
     """
-    files = Files(workspace.spark)
-    waiting, inbox = workspace.path("replay", feed), workspace.path("inbox", feed)
-    if not files.exists(f"{waiting}/_SUCCESS"):
+    files, inbox = Files(workspace.spark), workspace.path("inbox", feed)
+    prepared = Versions(workspace.spark, workspace.path("replay", feed))
+    if not any(prepared.published()):
         rows = inputs.declared(feed).withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
-        rows.write.mode("overwrite").partitionBy("delivery").parquet(waiting)
-    live = attach(read_inbox(workspace.spark, inbox, feed))
+        with prepared.new() as folder:
+            parquet_writer(rows).partitionBy("delivery").save(folder)
+    waiting, live = prepared.current(), attach(read_inbox(workspace.spark, inbox, feed))
     left = [name for name in files.names_in(waiting) if name.startswith("delivery=")]
     for name in left:
         files.move(f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")

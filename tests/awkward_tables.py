@@ -106,7 +106,8 @@ PAGES = [
 _PRICE_FILE = (
     "ticker,volume,date,close,open,adj_close\r\nKVQR,1.2e+06,2015-01-01,1.5,nan,2\r\nKVQR,-7.9,2014-12-31,-,,1e-3\r\n"
     "KVQR,5,2020-02-30,1,1,1\r\nKVQR,5,2020-1-05,1,1,1\r\n,5,2020-01-05,1,1,1\r\n\r\nC1,5,2020-01-05,.5,5.,x\r\n"
-    "C1,5,2020-01-05,.5,5.,x\r\nkvqr,1e30,2020-01-05,1d,1,1\r\nZZZ,1,2020-01-05,1,1,1\r\nKVQR,1,2020-01-05,1,1,1,1\r\nKVQR,5,20"
+    "C1,5,2020-01-05,.5,5.,x\r\nkvqr,1e30,2020-01-05,1d,1,1\r\nZZZ,1,2020-01-05,1,1,1\r\n"
+    "KVQR,1,2020-01-05,1,1,1,1\r\nKVQR,5,20"
 )
 _DATED_FILE = "date,ticker,open,high,low,close,volume\n2021-03-04,KVQR,1,2,3,4,\n2021-03-04,SPY,1,2,3,4,5\n"
 _COMPANY_FILE = (
@@ -148,7 +149,7 @@ def build():
         "tickers_info": _companies(rng),
         "company_feed": _listings(rng),
         "model_scores": _scores(rng, prices),
-        "listing_pages": [(i, f"https://example.org/{i % 3}", moment(i // 2, 23), html) for i, html in enumerate(PAGES)],
+        "listing_pages": [(i, f"example.org/{i % 3}", moment(i // 2, 23), html) for i, html in enumerate(PAGES)],
         "cache_files": [(i, *file) for i, file in enumerate(FILES)],
         "watchlists": [(i, "list", tickers) for i, tickers in enumerate(WATCHLISTS, start=1)],
         "market_lists": list(MARKETS),

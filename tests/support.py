@@ -109,11 +109,11 @@ def fail_on_call(monkeypatch, owner, name, *numbers, afterwards=False):
     """Make the calls of a method with the given ``numbers`` crash, instead of its work or ``afterwards``."""
     original, calls = getattr(owner, name), itertools.count(1)
 
-    def crashing(*arguments):
+    def crashing(*arguments, **options):
         if next(calls) not in numbers:
-            return original(*arguments)
+            return original(*arguments, **options)
         if afterwards:
-            original(*arguments)
+            original(*arguments, **options)
         raise OSError("a made-up crash")
 
     monkeypatch.setattr(owner, name, crashing)

@@ -12,12 +12,13 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from quotemill.ml.blocks import premerged, whole_tickers
+from quotemill.ml.blocks import premerged
 from quotemill.ml.classifiers import AdaBoost, DecisionTree, RandomForest
 from quotemill.ml.coding import BINS, cut_points
 from quotemill.ml.inputs import CATEGORIES, numeric_inputs
 from quotemill.ml.model import Model
 from quotemill.ml.training import TrainingSet
+from quotemill.operators.batches import whole_tickers
 from quotemill.operators.features import FUTURE_GROWTH, LABEL
 from quotemill.operators.periods import TimeSplit
 from tests.support import INF, column, day
@@ -42,7 +43,8 @@ def rows():
         for offset in range(400 if number < 4 else 3):
             growth, rsi, weekday = rng.randrange(10), rng.randrange(10), rng.randrange(3)
             odds = 0.2 + 0.3 * (growth > 6) + 0.02 * rsi + 0.15 * (weekday == 0) + {0: 0.45, 1: -0.4}.get(number, 0)
-            rows.append((f"T.{number}", day(offset), 1, weekday, "US", float(growth), float(rsi), int(rng.random() < odds)))
+            label = int(rng.random() < odds)
+            rows.append((f"T.{number}", day(offset), 1, weekday, "US", float(growth), float(rsi), label))
     return sorted(rows)
 
 
@@ -127,7 +129,7 @@ def test_the_last_complete_version_of_a_model_is_loaded(spark, data, models, tmp
     for model in models.values():
         model.save(str(tmp_path), "mine")
         assert (scores(Model.load(spark, str(tmp_path), "mine"), data.rows) == scores(model, data.rows)).all()
-    (tmp_path / "mine" / "4").mkdir()
+    (tmp_path / "mine" / "00000004").mkdir()
     assert Model.load(spark, str(tmp_path), "mine").catalog.count() == 2 + 1 + 3 + 600 + 1
 
 

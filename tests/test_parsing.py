@@ -8,6 +8,7 @@ from html.parser import HTMLParser
 from quotemill.plans import company_extracts, price_extracts
 from quotemill.schemas import COMPANY_COLUMNS
 from quotemill.sources import csv_files, csv_text
+from quotemill.sources.workspace import Workspace
 from tests.support import assert_same_rows, day, read_table
 
 
@@ -48,7 +49,7 @@ def table_rows(folder):
 
 
 def companies_on_pages(folder):
-    needed = ["symbol|ticker", "security|company", "gics_sector|sector", "headquarters_location", "founded", "date_added"]
+    needed = "symbol|ticker security|company gics_sector|sector headquarters_location founded date_added".split()
     for page, number, pairs in table_rows(folder):
         named = [((header or "").lower().replace(" ", "_"), cell) for header, cell in pairs]
         found = [[cell for header, cell in named if re.fullmatch(pattern, header)] for pattern in needed]
@@ -76,10 +77,10 @@ def test_companies_from_pages(spark, any_data, tmp_path):
 
 def test_page_extraction_accounts_for_what_it_leaves_out(spark, awkward_data, tmp_path):
     company_extracts.extract_companies(spark, awkward_data, tmp_path)
-    unusable = spark.read.parquet(f"{tmp_path}/reports/unusable_pages")
+    unusable = Workspace.at(spark, tmp_path).reported("unusable_pages")
     assert sorted(row.page_id for row in unusable.collect()) == [0, 1, 2, 4, 5]
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/quarantine/page_rows").select("page_id", "row_no", "reason"),
+        Workspace.at(spark, tmp_path).quarantined("page_rows").select("page_id", "row_no", "reason"),
         [(6, 2, "no symbol"), (6, 3, "no founding year"), (6, 4, "no symbol"), (6, 5, "no founding year")],
     )
     current = csv_files.read_companies(spark, f"{tmp_path}/exports")
@@ -97,13 +98,13 @@ def test_cached_company_files(spark, any_data, tmp_path):
                     fields["founded_year"] = int(float(fields["founded_year"]))
                     expected.append((file["watchlist_id"], *(fields.get(name) or None for name in COMPANY_COLUMNS)))
     assert_same_rows(company_extracts.offline_extract_companies(spark, any_data, tmp_path), expected)
-    assert spark.read.parquet(f"{tmp_path}/quarantine/company_records").count() == n_records - len(expected)
+    assert Workspace.at(spark, tmp_path).quarantined("company_records").count() == n_records - len(expected)
 
 
 def test_rejected_price_lines_say_why(spark, awkward_data, tmp_path):
     price_extracts.union_price_files(spark, awkward_data, tmp_path)
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/quarantine/price_lines").where("file_id = 0").drop("file_id"),
+        Workspace.at(spark, tmp_path).quarantined("price_lines").where("file_id = 0").drop("file_id"),
         [
             ("KVQR,5,2020-02-30,1,1,1", "no valid date"),
             ("KVQR,5,2020-1-05,1,1,1", "no valid date"),

@@ -16,14 +16,14 @@ def rows():
     return [(rng.choice(groups), rng.choice(scores), f"T{rng.random()}") for _ in range(3000)]
 
 
-@pytest.mark.parametrize("rows_per_task", [10, 10_000], ids=["sliced", "plain"])
+@pytest.mark.parametrize("session", ["cluster_like", "spark"], ids=["sliced", "plain"])
 @pytest.mark.parametrize("grouped", [True, False], ids=["grouped", "overall"])
-def test_positions_equal_a_local_sort(cluster_like, rows, rows_per_task, grouped):
+def test_positions_equal_a_local_sort(request, rows, session, grouped):
     def group(row):
         return str(row[0]) if grouped else ""
 
     ordered = sorted(rows, key=lambda row: (group(row), -row[1], row[2]))
     expected = [(*row, n) for _, members in groupby(ordered, group) for n, row in enumerate(members, start=1)]
-    frame = cluster_like.createDataFrame(rows, "team STRING, score DOUBLE, ticker STRING")
-    ranked = with_position(frame, ["team"] if grouped else [], [F.desc("score"), "ticker"], "n", rows_per_task)
+    frame = request.getfixturevalue(session).createDataFrame(rows, "team STRING, score DOUBLE, ticker STRING")
+    ranked = with_position(frame, ["team"] if grouped else [], [F.desc("score"), "ticker"], "n")
     assert_same_rows(ranked, expected)

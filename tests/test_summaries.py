@@ -49,7 +49,9 @@ def test_a_history_is_oldest_first_and_honours_its_end(spark, awkward_data):
     assert column(history, "ma_100", ["date"]) == column(whole, "ma_100", ["date"])[200:205]
 
 
-@pytest.mark.parametrize("job", [exploration.sector_counts, exploration.sector_coverage, model_inputs.label_correlation])
+@pytest.mark.parametrize(
+    "job", [exploration.sector_counts, exploration.sector_coverage, model_inputs.label_correlation]
+)
 def test_rankings_come_largest_first(spark, small_data, job):
     values = [row[-1] for row in job(spark, small_data).collect()]
     assert values == sorted(values, key=lambda value: INF if value is None else -value)
