@@ -36,9 +36,14 @@ RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files below a folder as rows of ``file_name`` and ``content``, ready for the parsers."""
+    """The CSV files of a folder with one subfolder per watchlist, in the shape of the table of cached files."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_name AS file_name", "value AS content")
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "try_cast(split_part(_metadata.file_path, '/', -2) AS BIGINT) AS watchlist_id",
+        "_metadata.file_name AS file_name",
+        "value AS content",
+    )
 
 
 def price_files(files: DataFrame) -> DataFrame:

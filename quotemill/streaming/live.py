@@ -21,7 +21,7 @@ DELIVERIES = 3
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A ``table`` and the ``stream`` that feeds it. ``changes`` turns a batch into the rows to upsert.
+    """A ``table`` and the ``stream`` that feeds it. ``changes`` turns a batch into one row per changed key.
 
     After a stop Spark may hand the last batch over a second time. An upsert makes that harmless.
     """
@@ -34,7 +34,7 @@ class LiveTable:
         """The query, ready for a trigger and ``start()``. Its progress is saved beside the table."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            self.table.upsert(self.changes(batch, batch_id))
+            self.table.upsert(self.changes(batch, batch_id), check_key=False)
 
         writer = self.stream.writeStream.outputMode("update").foreachBatch(apply)
         return writer.option("checkpointLocation", f"{self.table.path}/progress")

@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC and off the full hour, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

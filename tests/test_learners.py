@@ -123,6 +123,12 @@ def test_the_partitioning_has_no_effect_on_a_model(data, models):
     assert scores(reseeded, data.rows) != pytest.approx(scores(models["forest"], data.rows))
 
 
+def test_lost_blocks_are_rebuilt(data, models):
+    with data.fitting_rows() as fitting:
+        fitting.blocks.unpersist(blocking=True)
+        assert (scores(ALL["tree"].fit(fitting), data.rows) == scores(models["tree"], data.rows)).all()
+
+
 def test_the_last_complete_version_of_a_model_is_loaded(spark, data, models, tmp_path):
     with pytest.raises(FileNotFoundError):
         Model.load(spark, str(tmp_path), "mine")
@@ -158,6 +164,19 @@ def test_boosting_stops_at_a_perfect_or_useless_stump(spark, label, kept):
     assert [(stump.error, stump.weight) for stump in stumps] == kept
 
 
+def test_boosting_stays_exact_while_the_weights_drift_far_apart(spark):
+    values, labels = np.arange(6.0), np.array([0, 0, 1, 1, 0, 0])
+    rows = [("A", day(i), 1, 0, "US", float(i), 0.0, int(label)) for i, label in enumerate(labels)]
+    with training_set(spark, rows).fitting_rows(partitions=1) as fitting:
+        model, stumps = AdaBoost().fit_with_stumps(fitting)
+    weights = np.ones(6)
+    for stump in stumps:
+        wrong = stump.classes[(values > model.ensemble.describe_split(stump.tree, 0)[1]).astype(int)] != labels
+        assert stump.error == pytest.approx(weights @ wrong / weights.sum(), abs=1e-9)
+        weights *= np.exp(stump.weight * wrong)
+    assert len(stumps) == 100
+
+
 def test_inputs_are_recognised_by_name():
     columns = ["close", "ma_7", "sma10", "DGS1", "cdl_doji", "rsi", "growth_future_30d", "growth_5d", LABEL]
     assert numeric_inputs(columns) == ["growth_5d", "rsi", "cdl_doji", "sma10", "DGS1"]

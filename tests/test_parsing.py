@@ -124,7 +124,10 @@ def test_very_long_fields_are_read_whole(spark):
 
 
 def test_files_in_a_folder_can_be_parsed_too(spark, tmp_path):
-    (tmp_path / "tickers_prices.csv").write_text("close,ticker,date\n1.5,A,2024-01-01\n")
-    (tmp_path / "tickers_old.csv").write_text("date,ticker,close\n2024-01-02,B,2\n")
-    lines = csv_text.parse_price_files(csv_text.price_files(csv_text.read_files(spark, str(tmp_path))))
-    assert_same_rows(lines.select("date", "ticker", "close"), [(day(0), "A", 1.5), (day(1), "B", 2.0)])
+    (tmp_path / "7").mkdir()
+    (tmp_path / "7/tickers_prices.csv").write_text("close,ticker,date\n1.5,A,2024-01-01\n")
+    (tmp_path / "7/tickers_2024-01-01-2024-01-03.csv").write_text("date,ticker,close\n2024-01-02,B,2\n")
+    files = csv_text.read_files(spark, str(tmp_path))
+    for end, bar in {day(2): (7, day(1), "B", 2.0), day(3): (7, day(0), "A", 1.5)}.items():
+        lines = csv_text.parse_price_files(csv_text.preferred_price_files(files, day(0), end))
+        assert_same_rows(lines.select("watchlist_id", "date", "ticker", "close"), [bar])
