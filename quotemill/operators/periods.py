@@ -11,6 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.session import stage
+
 # A year and a half.
 TRAILING_DAYS = 549
 
@@ -37,7 +39,8 @@ def trailing_period(rows: DataFrame, days: int = TRAILING_DAYS, per: Sequence[st
     start = F.date_sub(F.max("date"), days).alias("_start")
     if not per:
         return rows.where(F.col("date") >= rows.agg(start).scalar())
-    starts = rows.groupBy(*per).agg(start)
+    # Staged, so that Spark knows how few the groups are and need not shuffle the rows by them.
+    starts = stage(rows.groupBy(*per).agg(start))
     return rows.join(starts, list(per)).where("date >= _start").select(*rows.columns)
 
 

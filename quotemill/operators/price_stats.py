@@ -15,6 +15,7 @@ from quotemill.operators.features import price_features
 from quotemill.operators.periods import between_dates
 from quotemill.operators.quotes import clean_prices
 from quotemill.operators.ranking import with_position
+from quotemill.operators.rolling import TICKER_HISTORY
 from quotemill.session import checkpoint
 
 # Volatilities that agree to this many decimals rank as equal, so that rounding noise cannot order them.
@@ -80,6 +81,22 @@ def table_summary(bars: DataFrame) -> DataFrame:
     )
 
 
+def faults(bars: DataFrame) -> DataFrame:
+    """Per ticker: its date range, the longest step from one bar to the next, and counts of suspect bars."""
+    step = F.expr(f"datediff(date, lag(date) OVER ({TICKER_HISTORY}))")
+    measures = (
+        "count(*) AS n_bars",
+        "min(date) AS first_date",
+        "max(date) AS last_date",
+        "max(step) AS longest_step_days",
+        "count_if(close IS NULL) AS n_missing_close",
+        "count_if(least(open, high, low, close) <= 0) AS n_nonpositive_price",
+        "count_if(high < low) AS n_high_below_low",
+        "count_if(coalesce(volume, 0) <= 0) AS n_without_volume",
+    )
+    return clean_prices(bars).withColumn("step", step).groupBy("ticker").agg(*map(F.expr, measures))
+
+
 def volatility_ranking(bars: DataFrame, companies: DataFrame, start: dt.date) -> DataFrame:
     """Tickers from calmest to most volatile since ``start``, overall and within their sector.
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from quotemill.functions.columns import quoted
 from quotemill.functions.dates import utc_day
 from quotemill.functions.numbers import nan_as_null
-from quotemill.operators.keys import changed_fields, has_key, latest
+from quotemill.operators.keys import changed_fields, has_key, latest, union_by_name
+from quotemill.operators.summaries import first_rows
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PRICE_COLUMNS, QUOTE_RECENCY
+from quotemill.session import stage
 
 HISTORY_START = dt.date(2015, 1, 1)
 # A bar counts as finished once it is this many days older than its download.
@@ -54,6 +56,13 @@ def latest_bars(quotes: DataFrame) -> DataFrame:
     return latest_quotes(quotes).select(*BAR_COLUMNS)
 
 
+def first_bars(quotes: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` of the `latest_bars` by ticker and date. Only as many tickers' quotes are shuffled."""
+    tickers = first_rows(quotes.where(has_key(BAR_KEY)).select("ticker").distinct(), ["ticker"], count)
+    early = quotes.where(F.col("ticker") <= tickers.agg(F.max("ticker")).scalar())
+    return first_rows(latest_bars(early), BAR_KEY, count)
+
+
 def key_violations(quotes: DataFrame) -> DataFrame:
     """The null and repeated keys within each download, and in how many versions each comes."""
     key = ["download_id", "date", "ticker"]
@@ -92,16 +101,17 @@ def merged_histories(stored: DataFrame, quotes: DataFrame) -> DataFrame:
 
     ``is_new`` marks the bars that were not stored, and ``touched`` those that are new or have other values.
     """
-    values = f"struct({', '.join(BAR_VALUES)})"
-    quoted_tickers = quotes.select("ticker").distinct()
-    old = clean_prices(stored).join(quoted_tickers, "ticker", "left_semi")
-    pairs = old.selectExpr(*BAR_KEY, f"{values} AS old").join(
-        latest_bars(quotes).selectExpr(*BAR_KEY, f"{values} AS new"), list(BAR_KEY), "full"
+    versions = union_by_name(
+        clean_prices(stored).selectExpr(*BAR_COLUMNS, "false AS quoted"),
+        latest_bars(quotes).selectExpr("*", "true AS quoted"),
     )
-    return pairs.selectExpr(
-        "date",
-        "ticker",
-        *(f"coalesce(new, old).{name} AS {name}" for name in BAR_VALUES),
-        "old IS NULL AS is_new",
-        "new IS NOT NULL AND NOT (old <=> new) AS touched",
+    # Staged, so that a short list of tickers is broadcast and thins out the stored bars before they are shuffled.
+    named = versions.join(stage(quotes.select("ticker").distinct()), "ticker")
+    # A quote comes right after the stored bar that it replaces. Indicators can reuse this shuffle and sort.
+    bar, in_order = f"struct(date, {', '.join(BAR_VALUES)})", "OVER (PARTITION BY ticker ORDER BY date, quoted)"
+    placed = named.selectExpr("*", f"lag({bar}) {in_order} AS previous", f"lead(date) {in_order} AS next_date")
+    return placed.where("next_date IS DISTINCT FROM date").selectExpr(
+        *BAR_COLUMNS,
+        "quoted AND previous.date IS DISTINCT FROM date AS is_new",
+        f"quoted AND previous IS DISTINCT FROM {bar} AS touched",
     )

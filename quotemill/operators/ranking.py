@@ -1,8 +1,8 @@
-"""Positions within groups of any size."""
+"""Work that depends on the order within groups of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,17 +27,31 @@ def first_per_group(
     return rows.withColumn(name, _row_number(groups, order)).where(f"{name} <= {count}")
 
 
-def groups_fit_a_task(rows: DataFrame, groups: Sequence[str]) -> bool:
+def _groups_fit_a_task(rows: DataFrame, groups: Sequence[str]) -> bool:
     """Count the groups' rows to see whether one task can order each of them."""
     limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
     return rows.groupBy(*groups).count().where(F.col("count") > limit).isEmpty()
 
 
-def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sort order into ranges of similar size and number them in the column ``_slice``."""
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
+def reduce_in_order(
+    rows: DataFrame, groups: Sequence[str], order: str, reduce: Callable[[DataFrame, Sequence[str], str], DataFrame]
+) -> DataFrame:
+    """Apply ``reduce``, which turns each group's rows, taken in ``order``, into one row of the same kind.
+
+    Groups that are too large for a task are reduced range by range first. All groups are cut at the same
+    values, so groups with equal rows give exactly equal results.
+    """
+    rows = checkpoint(rows)
+    if _groups_fit_a_task(rows, groups):
+        return reduce(rows, groups, order)
+    return reduce(reduce(_ordered_slices(rows, [order]), [*groups, "_slice"], order), groups, "_slice")
+
+
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position from 1 within its group. ``order`` must leave no ties.
 
@@ -45,13 +59,13 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     that fit a task. If one does not, the rows are range-partitioned and every slice counts on from the
     slices before it.
     """
-    if groups_fit_a_task(rows, groups):
+    if _groups_fit_a_task(rows, groups):
         return rows.withColumn(name, _row_number(groups, order))
 
     sort = [*groups, *order]
     # Range bounds are drawn anew by every evaluation, so both readers below need one fixed copy.
     numbered = checkpoint(
-        ordered_slices(rows, sort)
+        _ordered_slices(rows, sort)
         .sortWithinPartitions(*sort)
         .withColumns({"_serial": F.monotonically_increasing_id(), "_group": F.struct(F.lit(0), *groups)})
     )

@@ -43,6 +43,11 @@ def price_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_stats.table_summary(Inputs(spark, data_dir).prices)
 
 
+def price_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's gaps and suspect bars, which silently distort indicators that count bars."""
+    return price_stats.faults(Inputs(spark, data_dir).prices)
+
+
 def recent_bars_with_week(spark: SparkSession, data_dir: str, start: dt.date = RECENT_START) -> DataFrame:
     """The bars since ``start`` with their ISO week number."""
     return clean_prices(_bars_since(spark, data_dir, start)).withColumn("week_number", iso_week("date"))

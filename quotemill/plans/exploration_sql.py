@@ -60,6 +60,14 @@ PRICE_TABLE_SUMMARY = """
     FROM tickers_prices
 """
 
+PRICE_FAULTS = f"""
+    SELECT ticker, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date,
+        max(next_date - date)::INT AS longest_step_days, n_bars - count(close) AS n_missing_close,
+        count(*) FILTER (open <= 0 OR high <= 0 OR low <= 0 OR close <= 0) AS n_nonpositive_price,
+        count(*) FILTER (high < low) AS n_high_below_low, n_bars - count(*) FILTER (volume > 0) AS n_without_volume
+    FROM (SELECT *, lead(date) OVER {sql.HISTORY} AS next_date FROM {sql.PRICES}) GROUP BY ticker
+"""
+
 RECENT_BARS_WITH_WEEK = f"SELECT *, week(date)::INT AS week_number FROM {_RECENT}"
 
 RECENT_PRICE_MEANS = f"SELECT ticker, {_MEANS} FROM {_RECENT} GROUP BY ticker"

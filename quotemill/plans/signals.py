@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotemill.operators import performance, picks, sketches, trades
-from quotemill.operators.companies import with_sector
+from quotemill.operators import accuracy, performance, picks, sketches, trades
 from quotemill.operators.features import FUTURE_GROWTH
 from quotemill.operators.periods import TRAILING_DAYS, TimeSplit, trailing_period
 from quotemill.session import checkpoint, run_together
@@ -88,6 +86,12 @@ def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.split_report(_scored(spark, data_dir), TimeSplit.of(Inputs(spark, data_dir).prices))
 
 
+def score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, Brier score and ROC AUC of each model in the train, validation and test periods."""
+    split = TimeSplit.of(Inputs(spark, data_dir).prices).column()
+    return accuracy.score_accuracy(_scored(spark, data_dir).withColumn("split", split), ["model_name", "split"])
+
+
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's threshold with the highest Sharpe ratio."""
     best = performance.best_thresholds(performance.threshold_report(_scored(spark, data_dir)))
@@ -110,10 +114,7 @@ def metrics_json_round_trip(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def sector_signal_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's trading results by threshold, sector and year."""
-    scored = with_sector(_scored(spark, data_dir), Inputs(spark, data_dir).companies)
-    priced = trades.priced_trades(scored.withColumn("year", F.year("date")))
-    totals = trades.trade_totals(priced, ["model_name", "threshold", "sector", "year"])
-    return totals.drop("total_gross_pnl", "avg_trade_return")
+    return performance.sector_totals(_scored(spark, data_dir), Inputs(spark, data_dir).companies)
 
 
 def top_picks_pnl(spark: SparkSession, data_dir: str) -> DataFrame:

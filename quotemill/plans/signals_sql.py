@@ -125,3 +125,16 @@ TOP_PICKS_PNL = f"""
         avg(net_pnl) AS avg_all_return
     FROM (SELECT *, score_rank <= 3 AS picked FROM {sql.priced(sql.RANKED_SCORES)}) GROUP BY ALL
 """
+
+SCORE_ACCURACY = f"""
+    WITH ranked AS (
+        SELECT model_name, split, score, trade_success AS y,
+            rank() OVER (PARTITION BY model_name, split ORDER BY score)
+                + (count(*) OVER (PARTITION BY model_name, split, score) - 1) / 2 AS mid_rank
+        FROM {sql.priced(sql.with_split("model_scores"))} WHERE NOT isnan(score) AND growth_future_30d IS NOT NULL
+    )
+    SELECT model_name, split, count(*) AS n_scores, avg(y) AS positive_share,
+        avg(if(score >= 0.5, y, 1 - y)) AS accuracy, avg((score - y) ** 2) AS brier_score,
+        (avg(mid_rank) FILTER (y = 1) - (sum(y) + 1) / 2) / nullif(sum(1 - y), 0) AS roc_auc
+    FROM ranked GROUP BY ALL
+"""

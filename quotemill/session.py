@@ -93,10 +93,10 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(documents: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of text that is slow to parse, if it compressed into fewer splits than that."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, key)
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows that are slow to process, if their files have fewer splits than that."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
