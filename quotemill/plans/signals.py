@@ -119,7 +119,8 @@ def sector_signal_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_picks_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading only each day's three best tickers against trading every scored one, per model and year."""
-    return picks.picks_against_all(_scored(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return picks.picks_against_all(inputs.scores, trades.outcomes(inputs.prices))
 
 
 def approx_capital_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

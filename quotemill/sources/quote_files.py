@@ -26,7 +26,10 @@ def land_quotes(quotes: DataFrame, folder: str) -> None:
 
 
 def read_landed_quotes(spark: SparkSession, folder: str, tickers: DataFrame) -> DataFrame:
-    """The landed quotes of ``tickers``. Matching by folder lets Spark skip the other tickers' files."""
+    """The landed quotes of ``tickers``. Matching by folder lets Spark skip the other tickers' files.
+
+    If the tickers are too many to broadcast, adaptive execution splits the join for a very frequent one.
+    """
     # By default Spark lists every folder in a task of its own, which takes far longer than the listing itself.
     previous = spark.conf.get(LISTING_TASKS)
     spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)

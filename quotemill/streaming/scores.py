@@ -30,7 +30,7 @@ def live_daily_picks(scores: DataFrame, workspace: Workspace) -> LiveTable:
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
         challengers = daily_top(batch).drop("score_rank")
-        holders = table.read().drop("score_rank").join(challengers, list(MODEL_DAY), "left_semi")
+        holders = table.read().drop("score_rank").join(batch.select(*MODEL_DAY).distinct(), list(MODEL_DAY))
         return daily_top(challengers.unionByName(holders).distinct())
 
     return LiveTable(scores, table, changes)
