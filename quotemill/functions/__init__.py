@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run inside generated code."""
+"""Column expressions. All are built from Spark's own functions; none runs Python."""

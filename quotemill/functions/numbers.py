@@ -39,17 +39,15 @@ def round_significant(name: str, digits: int = 6) -> Column:
     """The nearest number of ``digits`` significant digits. Only an exact tie goes to the even digit.
 
     Scaling and rounding settles all but the values that land on a half, or are very large or small. For those a
-    decimal format goes by the exact binary value, as ``bround`` does not, but overlooks ties of whole numbers.
+    decimal format goes by the exact binary value, as ``bround`` does not.
     """
-    value = quoted(name)
-    decimals = f"({digits - 1} - floor(log10(abs({value}))))"
-    scale, unit = f"pow(10, {decimals})", f"pow(10, -{decimals})"
-    return F.expr(
-        f"""CASE
-            WHEN abs({value} * {scale} - rint({value} * {scale})) < 0.5 AND {decimals} >= 0 AND {decimals} <= 22
-                THEN rint({value} * {scale}) / {scale}
-            WHEN abs({value}) >= double('inf') THEN {value}
-            WHEN {decimals} < 0 AND abs({value}) % {unit} = {unit} / 2 THEN rint({value} / {unit}) * {unit}
-            ELSE double(format_number({value}, '0.{"#" * (digits - 1)}E0'))
-        END"""
-    )
+    value, pattern = quoted(name), f"'0.{'#' * (digits - 1)}E0'"
+    scale = f"pow(10, {digits - 1}D - floor(log10(abs({value}))))"
+    scaled = f"{value} * {scale}"
+    # The format sees a whole number's tie only in an integer, and spells infinity in a way that casts to null.
+    whole = "try_cast(x AS BIGINT)"
+    text = f"if(x = {whole}, format_number({whole}, {pattern}), format_number(x, {pattern}))"
+    # A lambda keeps the rare case out of the generated code, which for ten columns grew too long to be compiled.
+    exact = f"transform(array({value}), x -> coalesce(try_cast({text} AS DOUBLE), x))[0]"
+    is_plain = f"abs({scaled} - rint({scaled})) < 0.5 AND {scale} >= 1 AND {scale} <= 1e22"
+    return F.expr(f"if({is_plain}, rint({scaled}) / {scale}, {exact})")
