@@ -31,12 +31,12 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# For small data on one machine.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
