@@ -19,7 +19,7 @@ def nan_as_null(name: str) -> Column:
 def finite_or(name: str, fallback: int | None) -> Column:
     """``fallback`` in place of null, NaN and the infinities. The column keeps its type."""
     value = quoted(name)
-    return F.expr(f"if(abs({value}) < double('inf'), {value}, {'NULL' if fallback is None else fallback})")
+    return F.expr(f"if(abs(double({value})) < double('inf'), {value}, {'NULL' if fallback is None else fallback})")
 
 
 def parse_number(text: Column | str) -> Column:

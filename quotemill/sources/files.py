@@ -58,6 +58,12 @@ class Files:
             stream.close()
 
 
+def folder_name(column: str) -> Column:
+    """A partition value for any text: plain ASCII, and a digest if it is very long or could pass for null."""
+    encoded = F.url_encode(column)
+    return F.when(encoded.rlike("^(?!__).{1,100}$"), encoded).otherwise(F.sha2(column, 256))
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that builds no dictionaries for floats, which rarely repeat. That halves the cost of writing."""
     floats = [name for name, data_type in rows.dtypes if data_type == "double"]

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import INPUT_TABLES
-from quotemill.sources.files import parquet_writer
+from quotemill.sources.files import folder_name, parquet_writer
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _folder_name() -> Column:
-    """Plain ASCII for any ticker. The files keep the ticker itself."""
-    return F.url_encode("ticker").alias("symbol")
-
-
 def land_quotes(quotes: DataFrame, folder: str) -> None:
     """Write the quotes that have a ticker, unchanged, into a new landing zone.
 
     Rebalancing gives a small ticker one file and spreads a very frequent one over many tasks.
     """
-    named = quotes.where("ticker <> ''").select("*", _folder_name())
+    named = quotes.where("ticker <> ''").select("*", folder_name("ticker").alias("symbol"))
     parquet_writer(named.hint("rebalance", "symbol")).partitionBy("symbol").save(folder)
 
 
@@ -37,4 +32,4 @@ def read_landed_quotes(spark: SparkSession, folder: str, tickers: DataFrame) ->
         landed = spark.read.schema(f"{INPUT_TABLES['quote_feed']}, symbol STRING").parquet(folder)
     finally:
         spark.conf.set(LISTING_TASKS, previous)
-    return landed.join(tickers.select(_folder_name()), "symbol", "left_semi").drop("symbol")
+    return landed.join(tickers.select(folder_name("ticker").alias("symbol")), "symbol", "left_semi").drop("symbol")

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Hundreds of tiny queries never earn back the optimising compiler's work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.python.unix.domain.socket.enabled": "true",
         # Far from UTC and off the full hour, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
