@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.schemas import INPUT_TABLES
 from quotemill.sources.files import folder_name, parquet_writer
