@@ -12,6 +12,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -52,6 +53,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Lower a numeric session setting to ``limit`` for the length of the block, if it is higher."""
+    previous = int(spark.conf.get(setting))
+    if previous <= limit:
+        yield
+        return
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

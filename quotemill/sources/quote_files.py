@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.schemas import INPUT_TABLES
+from quotemill.session import at_most
 from quotemill.sources.files import folder_name, parquet_writer
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -25,10 +26,6 @@ def read_landed_quotes(spark: SparkSession, folder: str, tickers: DataFrame) ->
     If the tickers are too many to broadcast, adaptive execution splits the join for a very frequent one.
     """
     # By default Spark lists every folder in a task of its own, which takes far longer than the listing itself.
-    previous = spark.conf.get(LISTING_TASKS)
-    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
+    with at_most(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
         landed = spark.read.schema(f"{INPUT_TABLES['quote_feed']}, symbol STRING").parquet(folder)
-    finally:
-        spark.conf.set(LISTING_TASKS, previous)
     return landed.join(tickers.select(folder_name("ticker").alias("symbol")), "symbol", "left_semi").drop("symbol")

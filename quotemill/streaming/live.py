@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.schemas import INPUT_TABLES
+from quotemill.session import at_most
 from quotemill.sources.files import Files, parquet_writer
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import Table
@@ -62,17 +63,22 @@ def replay(
     The rows arrive unchanged but out of order, in several deliveries. The stream is started anew for each, as
     a scheduled job would be. A replay that was stopped goes on with the deliveries that are left.
     """
-    files, inbox = Files(workspace.spark), workspace.path("inbox", feed)
-    prepared = Versions(workspace.spark, workspace.path("replay", feed))
+    spark, rows = workspace.spark, inputs.declared(feed)
+    files, inbox = Files(spark), workspace.path("inbox", feed)
+    prepared = Versions(spark, workspace.path("replay", feed))
     if not any(prepared.published()):
-        rows = inputs.declared(feed).withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
         with prepared.new() as folder:
-            parquet_writer(rows).partitionBy("delivery").save(folder)
-    waiting, live = prepared.current(), attach(read_inbox(workspace.spark, inbox, feed))
+            dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
+            parquet_writer(dealt).partitionBy("delivery").save(folder)
+    waiting, live = prepared.current(), attach(read_inbox(spark, inbox, feed))
     left = [name for name in files.names_in(waiting) if name.startswith("delivery=")]
-    for name in left:
-        files.move(f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        live.catch_up()
-    if not left:
-        live.catch_up()
+
+    # Spark never merges the partitions of a stream's state, and each costs several files per batch.
+    useful_partitions = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    with at_most(spark, "spark.sql.shuffle.partitions", useful_partitions):
+        for name in left:
+            files.move(f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
+            live.catch_up()
+        if not left:
+            live.catch_up()
     return live.table.read()
