@@ -3,11 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotemill.operators.keys import union_by_name
+from quotemill.plans.company_extracts import clean_companies
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import Table
 from quotemill.sources.workspace import Workspace
 from quotemill.streaming import feeds, jobs, jobs_sql
-from quotemill.streaming.live import read_inbox
+from quotemill.streaming.live import DELIVERIES, read_inbox
 from tests.support import assert_same_rows, fail_on_call, run_sql
 
 
@@ -20,6 +22,18 @@ def test_restart_after_a_crash(spark, awkward_data, tmp_path, monkeypatch, name)
     assert_same_rows(resumed, run_sql(getattr(jobs_sql, name.upper()), awkward_data))
 
 
+def test_a_stream_quarantines_the_same_rows_as_the_batch_job(spark, awkward_data, tmp_path):
+    workspace = Workspace.at(spark, tmp_path)
+    jobs.stream_upsert_companies(spark, awkward_data, tmp_path)
+    clean = clean_companies(spark, awkward_data, tmp_path)
+    rejected = workspace.quarantined("listings")
+    assert_same_rows(
+        rejected.drop("reason"), Inputs(spark, awkward_data).listings.join(clean, "listing_id", "left_anti")
+    )
+    batches = (workspace.quarantined(f"streamed_listings/batch={number}") for number in range(DELIVERIES))
+    assert_same_rows(union_by_name(*batches), rejected)
+
+
 def test_late_and_repeated_deliveries_change_nothing(spark, awkward_data, tmp_path):
     inputs, workspace, inbox = Inputs(spark, awkward_data), Workspace.at(spark, tmp_path), f"{tmp_path}/inbox"
     quotes = read_inbox(spark, inbox, "quote_feed")
