@@ -20,12 +20,17 @@ def land_quotes(quotes: DataFrame, folder: str) -> None:
     parquet_writer(named.hint("rebalance", "symbol")).partitionBy("symbol").save(folder)
 
 
-def read_landed_quotes(spark: SparkSession, folder: str, tickers: DataFrame) -> DataFrame:
+def read_landed_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed quotes, with the name of their folder as ``symbol``."""
+    # By default Spark lists every folder in a task of its own, which takes far longer than the listing itself.
+    with at_most(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return spark.read.schema(f"{INPUT_TABLES['quote_feed']}, symbol STRING").parquet(folder)
+
+
+def of_tickers(landed: DataFrame, tickers: DataFrame) -> DataFrame:
     """The landed quotes of ``tickers``. Matching by folder lets Spark skip the other tickers' files.
 
     If the tickers are too many to broadcast, adaptive execution splits the join for a very frequent one.
     """
-    # By default Spark lists every folder in a task of its own, which takes far longer than the listing itself.
-    with at_most(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        landed = spark.read.schema(f"{INPUT_TABLES['quote_feed']}, symbol STRING").parquet(folder)
-    return landed.join(tickers.select(folder_name("ticker").alias("symbol")), "symbol", "left_semi").drop("symbol")
+    wanted = tickers.where("ticker <> ''").select(folder_name("ticker").alias("symbol"))
+    return landed.join(wanted, "symbol", "left_semi").drop("symbol")

@@ -8,7 +8,7 @@ import pytest
 
 from quotemill.operators import features, quotes
 from quotemill.operators.watchlists import restrict_to
-from quotemill.plans import enrichment, exploration, loads, model_inputs, signals, watchlists
+from quotemill.plans import enrichment, exploration, loads, model_inputs, price_extracts, signals, watchlists
 from quotemill.sources.inputs import Inputs
 
 
@@ -54,6 +54,10 @@ def test_filters_and_projections_reach_the_scan(spark, small_data):
     assert "GreaterThanOrEqual(score,0.5)" in trades and "struct<date:date,ticker:string,close:double>" in trades
 
 
+def test_unwatched_tickers_files_are_skipped(spark, small_data):
+    assert "dynamicpruningexpression(symbol" in plan_of(price_extracts.ingest_quote_files(spark, small_data))
+
+
 @pytest.mark.parametrize(
     "job",
     [
