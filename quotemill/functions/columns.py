@@ -1,4 +1,4 @@
-"""Helpers that let a function take either a column or its name."""
+"""Putting names and numbers into expressions."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_double(number: float) -> str:
+    """``number`` as a SQL literal of type double. Written plainly it would be a decimal."""
+    return f"{float(number)!r}D"
+
+
 def as_column(column: Column | str) -> Column:
     """``column`` itself, or the column of exactly that name."""
     return F.col(quoted(column)) if isinstance(column, str) else column

@@ -57,6 +57,8 @@ def of_last_bar(bars: DataFrame, indicators: Sequence[Indicator], **measures: st
     ``bars`` count their ``age`` from 1 for the last one. A single aggregation then replaces the windows.
     """
     columns, series = _together(indicators)
+    if not all(one.aggregate for one in series):
+        raise ValueError("Indicators that need a full span can only be computed by with_indicators")
     spans = {
         f"{one.name}_{span}": f"{one.aggregate}({one.value}) FILTER (WHERE age <= {span})"
         for one in series

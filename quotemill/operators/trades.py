@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.columns import sql_double
 from quotemill.operators.features import FUTURE_GROWTH, with_future_growth
 from quotemill.operators.indicators import HOLDING_BARS
 from quotemill.schemas import BAR_KEY
@@ -59,7 +60,7 @@ def with_outcome(scores: DataFrame, known_outcomes: DataFrame) -> DataFrame:
 
 def per_threshold(rows: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Repeat each row for every ``threshold``."""
-    thresholds = ", ".join(f"{threshold!r}D" for threshold in strategy.thresholds)
+    thresholds = ", ".join(map(sql_double, strategy.thresholds))
     return rows.selectExpr("*", f"explode(array({thresholds})) AS threshold")
 
 
@@ -70,8 +71,8 @@ def signals(scores: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFra
 
 def with_pnl(rows: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Price each row as a trade. ``trade_success`` means that the price rose, whatever the costs."""
-    gross = f"{strategy.stake!r}D * ({FUTURE_GROWTH} - 1)"
-    costs = f"{-2 * strategy.cost_rate * strategy.stake!r}D"
+    gross = f"{sql_double(strategy.stake)} * ({FUTURE_GROWTH} - 1)"
+    costs = sql_double(-2 * strategy.cost_rate * strategy.stake)
     return rows.selectExpr(
         "*",
         f"{gross} AS gross_pnl",

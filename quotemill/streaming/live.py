@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.schemas import INPUT_TABLES
-from quotemill.session import at_most
+from quotemill.session import at_most, run_together
 from quotemill.sources.files import Files, parquet_writer
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import Table
@@ -51,6 +51,16 @@ def read_inbox(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return spark.readStream.schema(INPUT_TABLES[feed]).parquet(folder, recursiveFileLookup=True)
 
 
+def _deal_out(rows: DataFrame, path: str, deliveries: int) -> str:
+    """The folder in which ``rows`` wait, dealt into one subfolder per delivery unless that was done before."""
+    prepared = Versions(rows.sparkSession, path)
+    if not any(prepared.published()):
+        with prepared.new() as folder:
+            dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
+            parquet_writer(dealt).partitionBy("delivery").save(folder)
+    return prepared.current()
+
+
 def replay(
     inputs: Inputs,
     feed: str,
@@ -65,12 +75,11 @@ def replay(
     """
     spark, rows = workspace.spark, inputs.declared(feed)
     files, inbox = Files(spark), workspace.path("inbox", feed)
-    prepared = Versions(spark, workspace.path("replay", feed))
-    if not any(prepared.published()):
-        with prepared.new() as folder:
-            dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
-            parquet_writer(dealt).partitionBy("delivery").save(folder)
-    waiting, live = prepared.current(), attach(read_inbox(spark, inbox, feed))
+    waiting, live = run_together(
+        spark,
+        lambda: _deal_out(rows, workspace.path("replay", feed), deliveries),
+        lambda: attach(read_inbox(spark, inbox, feed)),
+    )
     left = [name for name in files.names_in(waiting) if name.startswith("delivery=")]
 
     # Spark never merges the partitions of a stream's state, and each costs several files per batch.
