@@ -20,6 +20,11 @@ class Files:
         resolved = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         return resolved.getFileSystem(context._jsc.hadoopConfiguration()), resolved
 
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme, in a form that means the same on every machine."""
+        system, resolved = self._resolve(path)
+        return system.makeQualified(resolved).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
