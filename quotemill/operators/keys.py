@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.ranking import first_per_group
 
+# A filter names at most this many values.
+MAX_FILTER_VALUES = 500
+
 
 def union_by_name(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, repeats included. A column that a table lacks is null there."""
@@ -24,6 +27,18 @@ def latest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataF
     return first_per_group(rows, key, [F.desc(name) for name in recency], 1, "_age").drop("_age")
 
 
+def may_match(wanted: DataFrame, column: str) -> Column:
+    """A filter that keeps at least the rows whose text ``column`` occurs in ``wanted``, for use before a join.
+
+    While those values are few it names them, so that a scan skips the row groups and pages that lack them.
+    """
+    values = wanted.select(column).dropna().distinct().take(MAX_FILTER_VALUES + 1)
+    if not 0 < len(values) <= MAX_FILTER_VALUES:
+        return F.lit(bool(values))
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for (value,) in values)
+    return F.expr(f"{column} IN ({literals})")
+
+
 def has_key(key: Sequence[str]) -> Column:
     """True if no key column is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))

@@ -11,13 +11,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import join_lookup
 from quotemill.session import stage
 
 # A year and a half.
 TRAILING_DAYS = 549
 
 SPLITS = ("train", "validation", "test")
-TRAIN_SHARE, VALIDATION_SHARE = 0.7, 0.15
 # The subsets of a split table, each with the splits that it holds.
 SUBSETS = {
     "train": ("train",),
@@ -39,9 +39,8 @@ def trailing_period(rows: DataFrame, days: int = TRAILING_DAYS, per: Sequence[st
     start = F.date_sub(F.max("date"), days).alias("_start")
     if not per:
         return rows.where(F.col("date") >= rows.agg(start).scalar())
-    # Staged, so that Spark knows how few the groups are and need not shuffle the rows by them.
     starts = stage(rows.groupBy(*per).agg(start))
-    return rows.join(starts, list(per)).where("date >= _start").select(*rows.columns)
+    return join_lookup(rows, starts, per, "date").where("date >= _start").select(*rows.columns)
 
 
 def date_bounds(rows: DataFrame) -> tuple[dt.date | None, dt.date | None]:
@@ -50,6 +49,21 @@ def date_bounds(rows: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     return first, last
 
 
+@dataclass(frozen=True)
+class SplitShares:
+    """The shares of the calendar span for training and for validation. The rest is the test period."""
+
+    train_share: float = 0.7
+    validation_share: float = 0.15
+
+    def __post_init__(self) -> None:
+        if not 0 < self.train_share <= self.train_share + self.validation_share <= 1:
+            raise ValueError("The train share must be positive, and both shares together at most 1")
+
+
+DEFAULT_SHARES = SplitShares()
+
+
 @dataclass(frozen=True)
 class TimeSplit:
     """The last days of the train and validation periods. Both are None if there were no rows to split."""
@@ -58,17 +72,15 @@ class TimeSplit:
     validation_end: dt.date | None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, train: float = TRAIN_SHARE, validation: float = VALIDATION_SHARE
-    ) -> TimeSplit:
+    def of(cls, rows: DataFrame, shares: SplitShares = DEFAULT_SHARES) -> TimeSplit:
         """Cut the calendar span of ``rows``, not their count, so the cuts are the same for all tickers."""
         first, last = date_bounds(rows)
         if first is None:
             return cls(None, None)
         # Exact fractions keep a day that lies right on a cut: in floating point 0.7 * 90 is below 63.
-        first_cut = Fraction(str(train))
-        shares = (first_cut, first_cut + Fraction(str(validation)))
-        return cls(*(first + dt.timedelta(math.floor(share * (last - first).days)) for share in shares))
+        first_cut = Fraction(str(shares.train_share))
+        cuts = (first_cut, first_cut + Fraction(str(shares.validation_share)))
+        return cls(*(first + dt.timedelta(math.floor(cut * (last - first).days)) for cut in cuts))
 
     @property
     def is_empty(self) -> bool:

@@ -57,6 +57,12 @@ def yearly_averages(
     return totals.groupBy("year", level).agg(F.expr("try_divide(sum(total), sum(n_closes)) AS avg_price"))
 
 
+def yearly_groups(enriched: DataFrame, group_by: str) -> DataFrame:
+    """Per year and value of the column ``group_by``: the number of bars, the last date and the mean close."""
+    groups = clean_prices(enriched).groupBy(F.year("date").alias("year"), F.col(group_by).alias("group_name"))
+    return groups.agg(*map(F.expr, ("count(*) AS n_bars", "max(date) AS last_date", "avg(close) AS avg_price")))
+
+
 def price_means(bars: DataFrame, *groups: Column | str) -> DataFrame:
     """The number of bars and the mean low, high and close of each group."""
     means = [F.avg(name).alias(f"avg_{name}") for name in ("low", "high", "close")]
@@ -108,3 +114,31 @@ def volatility_ranking(bars: DataFrame, companies: DataFrame, start: dt.date) ->
     calmest_first = [F.round("avg_volatility", VOLATILITY_DECIMALS), "ticker"]
     ranked = with_position(tickers, [], calmest_first, "overall_rank")
     return with_position(ranked, ["sector"], calmest_first, "sector_rank")
+
+
+def risk_against_index(bars: DataFrame, index: str) -> DataFrame:
+    """Each ticker's beta, correlation and worst fall in percent, and the index's, on the dates that they share.
+
+    A date is shared if both have a finite close above 0. The index has one bar per date, so the calendar bounds
+    what is broadcast.
+    """
+    valid = bars.where("close > 0 AND close < double('inf')")
+    levels = valid.where(F.col("ticker") == index).selectExpr("date", "close AS level")
+    history = f"OVER ({TICKER_HISTORY})"
+    steps = valid.join(F.broadcast(levels), "date").selectExpr(
+        "ticker",
+        f"close / lag(close) {history} - 1 AS own",
+        f"level / lag(level) {history} - 1 AS market",
+        f"close / max(close) {history} - 1 AS own_fall",
+        f"level / max(level) {history} - 1 AS market_fall",
+    )
+    measures = (
+        "count(*) AS n_dates",
+        "if(min(market) < max(market), try_divide(covar_pop(own, market), var_pop(market)), NULL) AS beta",
+        "if(min(market) < max(market) AND min(own) < max(own),"
+        " try_divide(covar_pop(own, market), stddev_pop(own) * stddev_pop(market)), NULL) AS correlation",
+        "100 * min(own_fall) AS max_drawdown",
+        "100 * min(market_fall) AS index_drawdown",
+    )
+    risks = steps.groupBy("ticker").agg(*map(F.expr, measures))
+    return bars.select("ticker").distinct().join(risks, "ticker", "left").fillna({"n_dates": 0})

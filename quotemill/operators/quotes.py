@@ -96,6 +96,18 @@ def revisions(stored: DataFrame, quotes: DataFrame) -> DataFrame:
     ).where("size(changed_fields) > 0")
 
 
+def load_effects(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per ticker: the bars in ``batch``, those that ``stored`` lacks and those that it holds with other values."""
+    known = clean_prices(stored).withColumn("is_stored", F.lit(True))
+    differs = F.size(changed_fields("old", "new", BAR_VALUES)) > 0
+    pairs = batch.alias("new").join(known.alias("old"), list(BAR_KEY), "left")
+    return pairs.groupBy("ticker").agg(
+        F.count("*").alias("batch_rows"),
+        F.count_if(F.isnull("is_stored")).alias("inserted_rows"),
+        F.count_if(F.col("is_stored") & differs).alias("changed_rows"),
+    )
+
+
 def merged_histories(stored: DataFrame, quotes: DataFrame) -> DataFrame:
     """All bars, as they would be after a load, of the tickers that ``quotes`` names.
 

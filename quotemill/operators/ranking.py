@@ -43,13 +43,10 @@ def reduce_in_order(
 ) -> DataFrame:
     """Apply ``reduce``, which turns each group's rows, taken in ``order``, into one row of the same kind.
 
-    Groups that are too large for a task are reduced range by range first. All groups are cut at the same
-    values, so groups with equal rows give exactly equal results.
+    Groups are reduced range by range first, so none has to fit a task. All groups are cut at the same values,
+    so groups with equal rows give exactly equal results.
     """
-    rows = checkpoint(rows)
-    if _groups_fit_a_task(rows, groups):
-        return reduce(rows, groups, order)
-    return reduce(reduce(_ordered_slices(rows, [order]), [*groups, "_slice"], order), groups, "_slice")
+    return reduce(reduce(_ordered_slices(checkpoint(rows), [order]), [*groups, "_slice"], order), groups, "_slice")
 
 
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

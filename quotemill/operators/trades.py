@@ -26,6 +26,10 @@ class Strategy:
     cost_rate: float = 0.001
     thresholds: Sequence[float] = (0.5, 0.55, 0.6, 0.65, 0.7, 0.75)
 
+    def __post_init__(self) -> None:
+        if self.stake <= 0 or not 0 < len(self.thresholds) == len(set(self.thresholds)):
+            raise ValueError("A strategy needs a positive stake and one or more different thresholds")
+
     @property
     def capital_per_daily_trade(self) -> float:
         """The money tied up by opening one trade a day."""

@@ -10,6 +10,8 @@ COMPANY_DETAILS = ("company", "sector", "location", "founded_year", "date_added"
 COMPANY_COLUMNS = ("ticker", *COMPANY_DETAILS)
 COMPANY_KEY = ("ticker",)
 LISTING_RECENCY = ("scraped_at", "listing_id")
+PAGE_RECENCY = ("fetched_at", "page_id")
+CACHE_RECENCY = ("watchlist_id", "line_no")
 
 BARS = "date DATE, ticker STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT"
 ENRICHED_BARS = (
@@ -35,3 +37,5 @@ INPUT_TABLES = {
     "market_lists": "ticker STRING, market STRING",
     "model_scores": "model_name STRING, date DATE, ticker STRING, score DOUBLE",
 }
+# No job reads these, so the files of an input table may lack them.
+OPTIONAL_COLUMNS = ("gics_sub_industry", "cik", "list_name")

@@ -67,6 +67,23 @@ def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
         spark.conf.set(setting, previous)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of a short block. Such blocks run one at a time."""
+    with _setup_lock:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -141,5 +158,5 @@ def _python_sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, byt
     for entry in folder.iterdir():
         if entry.is_dir():
             yield from _python_sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
+        elif entry.name.endswith(".py") and not entry.name.endswith("_sql.py"):
             yield f"{prefix}/{entry.name}", entry.read_bytes()

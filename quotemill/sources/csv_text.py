@@ -2,8 +2,8 @@
 
 The files differ in their columns and column order, and Spark's CSV reader takes one layout for all files of
 a read. So each file's header is looked up once, and its lines pick their fields by the positions found.
-The parsers keep a file's other columns and add the ``line``, its typed fields and the ``reason`` to reject
-it, which is null for a good line.
+The parsers keep a file's other columns and add the ``line``, its place ``line_no``, its typed fields and the
+``reason`` to reject it, which is null for a good line.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from quotemill.functions.numbers import parse_number, parse_whole_number
 from quotemill.functions.text import empty_as_null
 from quotemill.operators.ranking import first_per_group
 from quotemill.schemas import BAR_COLUMNS, COMPANY_COLUMNS, PRICE_COLUMNS
+from quotemill.session import stage
 
 # The names of cached files.
 COMPANY_FILE = "snp500.csv"
@@ -51,10 +52,11 @@ def price_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").startswith(PRICE_FILE_PREFIX) & F.col("file_name").endswith(CSV_SUFFIX))
 
 
-def preferred_price_files(files: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def preferred_price_files(files: DataFrame, start: dt.date, end: dt.date | None) -> DataFrame:
     """Per ``watchlist_id``, the file for exactly that date range if it has content, or else the general one."""
     name = F.col("file_name")
-    usable = files.where(name.isin(DATED_PRICE_FILE.format(start=start, end=end), GENERAL_PRICE_FILE))
+    dated = [DATED_PRICE_FILE.format(start=start, end=end)] if end else []
+    usable = files.where(name.isin(*dated, GENERAL_PRICE_FILE))
     dated_first = [name == GENERAL_PRICE_FILE]
     return first_per_group(usable.where("content <> ''"), ["watchlist_id"], dated_first, 1, "_pick").drop("_pick")
 
@@ -83,12 +85,12 @@ def _named_fields(
         *(f"int(array_position(header, '{name}')) - 1 AS at_{name}" for name in names),
     )
     records = (
-        layouts.withColumn("line", F.expr("explode(slice(lines, 2, greatest(size(lines), 0)))"))
+        layouts.selectExpr("*", "posexplode(slice(lines, 2, greatest(size(lines), 0))) AS (line_no, line)")
         .where("line <> ''")
         .withColumn("fields", F.explode(F.array(split(F.col("line")))))
     )
     fields = [f"get(fields, at_{name}) AS {name}" for name in names]
-    return records.selectExpr(*kept, "line", *fields, "size(fields) = width AS complete")
+    return records.selectExpr(*kept, "line_no", "line", *fields, "size(fields) = width AS complete")
 
 
 def _with_reason(records: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -118,9 +120,15 @@ def parse_company_files(files: DataFrame) -> DataFrame:
     return _with_reason(records.withColumns(typed), ["ticker", "founded_year"])
 
 
-def accepted(records: DataFrame) -> DataFrame:
-    """The good lines of a parse."""
-    return records.where("reason IS NULL").drop("line", "reason")
+def staged(records: DataFrame) -> DataFrame:
+    """A parse that is done once for its good and its bad lines. Only the bad ones keep their text."""
+    return stage(records.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
+
+
+def accepted(records: DataFrame, numbered: bool = False) -> DataFrame:
+    """The good lines of a parse, with their ``line_no`` if ``numbered``."""
+    good = records.where("reason IS NULL").drop("line", "reason")
+    return good if numbered else good.drop("line_no")
 
 
 def rejected(records: DataFrame) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_TOP_LEVEL_FIELD = re.compile(r"^  (?:optional|required|repeated) \S+ (.+?)(?: [({=]|;)", re.MULTILINE)
+
 
 @dataclass(frozen=True)
 class Files:
@@ -36,6 +41,22 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
+    def stamp(self, uri: str) -> str:
+        """A text that changes when the file is written anew."""
+        system, resolved = self._resolve(unquote(uri))
+        status = system.getFileStatus(resolved)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+    def parquet_columns(self, uri: str) -> set[str]:
+        """The lower-case names of a Parquet file's columns, from its footer and from the folders that it lies in."""
+        context = self.spark.sparkContext
+        source = getattr(context._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+            self._resolve(unquote(uri))[1], context._jsc.hadoopConfiguration()
+        )
+        with closing(getattr(context._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+            schema = reader.getFileMetaData().getSchema().toString()
+        return {name.lower() for name in _TOP_LEVEL_FIELD.findall(schema) + re.findall(r"/(\w+)=", uri)}
+
     def make_folder(self, path: str) -> None:
         system, resolved = self._resolve(path)
         system.mkdirs(resolved)

@@ -1,8 +1,8 @@
 """The first table of stored web pages.
 
-Spark's regular expressions strip a page down to the cells of its first table. Only those cells go to Python,
-for the one thing that Spark lacks: decoding character references. Nested tables and spanning cells get no
-special treatment.
+Spark's regular expressions strip a page down to the cells of its first table. Only a page's distinct cells with
+an ampersand go to Python, for the one thing that Spark lacks: decoding character references. Nested tables and
+spanning cells get no special treatment.
 """
 
 from __future__ import annotations
@@ -28,20 +28,24 @@ MARKUP = "(?is)" + "|".join(
 FIRST_TABLE = r"(?i)<table>((?:[^<]++|<(?!/table>))*+)"
 ROW = r"(?i)(?:<tr>|(?=<t[dh]>))((?:[^<]++|<(?!/?tr>))*+)"
 CELL = r"(?i)<t[dh]>((?:[^<]++|<(?!/?(?:t[dh]|table)>))*+)"
+WHITE_SPACE = r"(?U)[\s\x1c-\x1f]+"
 
 
-def _cell_texts(tables: Column) -> Column:
-    """Decode entities and collapse white space in every cell. An empty cell becomes null."""
+def _decoded(texts: Column) -> Column:
+    """An array of texts with their character references decoded."""
 
-    @F.arrow_udf("array<array<string>>")
+    @F.arrow_udf("array<string>")
     def decode(batch: pa.Array) -> pa.Array:
-        texts = [
-            [[" ".join(html.unescape(cell).split()) or None for cell in row] for row in table or []]
-            for table in batch.to_pylist()
-        ]
-        return pa.array(texts, pa.list_(pa.list_(pa.string())))
+        decoded = [list(map(html.unescape, escaped or [])) for escaped in batch.to_pylist()]
+        return pa.array(decoded, pa.list_(pa.string()))
 
-    return decode(tables)
+    return decode(texts)
+
+
+def _cell_text(cell: Column) -> Column:
+    """Look up a cell with references in ``decoded``, and collapse white space. An empty cell becomes null."""
+    text = F.when(cell.contains("&"), F.col("decoded")[cell]).otherwise(cell)
+    return F.regexp_substr(F.trim(F.regexp_replace(text, WHITE_SPACE, " ")), F.lit(".+"))
 
 
 def first_tables(pages: DataFrame) -> DataFrame:
@@ -54,7 +58,11 @@ def first_tables(pages: DataFrame) -> DataFrame:
     cells = F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(CELL), 1))
     kept = [name for name in pages.columns if name != "html"]
     # Exploding a one-element array stops later filters from being rewritten into a second parse.
-    parsed = pages.select(*kept, F.explode(F.array(_cell_texts(cells))).alias("cells"))
+    raw = pages.select(*kept, F.explode(F.array(cells)).alias("raw"))
+    escaped = F.array_distinct(F.filter(F.flatten("raw"), lambda cell: cell.contains("&")))
+    texts = F.coalesce(F.transform("raw", lambda row: F.transform(row, _cell_text)), F.array())
+    looked_up = raw.withColumn("decoded", F.explode(F.array(F.map_from_arrays(escaped, _decoded(escaped)))))
+    parsed = looked_up.select(*kept, F.explode(F.array(texts)).alias("cells"))
     return parsed.selectExpr(*kept, "get(cells, 0) AS header", "slice(cells, 2, size(cells)) AS rows")
 
 

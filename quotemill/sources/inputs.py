@@ -1,28 +1,68 @@
-"""The input tables of a data folder."""
+"""The tables that a job reads, from data folders or from a warehouse that earlier jobs wrote."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.schemas import INPUT_TABLES
+from quotemill.schemas import INPUT_TABLES, OPTIONAL_COLUMNS
+from quotemill.sources.files import Files
+from quotemill.sources.workspace import Workspace
+
+type Folders = str | Sequence[str]
+
+_LOADED_TABLES = {"tickers_prices": lambda space: space.prices, "tickers_info": lambda space: space.companies}
+
+
+class MissingColumns(ValueError):
+    """A file of an input table lacks columns, which Spark would otherwise read as null."""
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """A folder with one Parquet file or folder, ``<name>.parquet``, per table."""
+    """One folder or several, of which the first that has a table supplies it.
+
+    A folder holds a table as a Parquet file or folder, ``<name>.parquet``, or as a table that loads have written
+    there as their ``out_dir``.
+    """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folders: Folders) -> None:
+        self.spark = spark
+        self.folders = [str(folders)] if isinstance(folders, str | os.PathLike) else list(map(str, folders))
+        self._checked: dict[str, DataFrame] = {}
 
     def declared(self, name: str) -> DataFrame:
-        """A table read with its declared schema."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        """A table read with its declared schema. It is an error if any of its files lacks a needed column."""
+        source = self._find(name)
+        if isinstance(source, DataFrame):
+            return source
+        if source not in self._checked:
+            self._checked[source] = _with_all_columns(self.spark.read.schema(INPUT_TABLES[name]).parquet(source))
+        return self._checked[source]
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns its files have."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        source = self._find(name)
+        return source if isinstance(source, DataFrame) else self.spark.read.parquet(source)
+
+    def requests(self, tickers: Sequence[str] | None) -> DataFrame:
+        """What a run is asked for: ``tickers`` as a single watchlist or, without them, all stored watchlists."""
+        if tickers is None:
+            return self.watchlists
+        chosen = F.lit(list(tickers)).cast("array<string>")
+        return self.spark.range(1, numPartitions=1).select(F.col("id").alias("watchlist_id"), chosen.alias("tickers"))
+
+    def _find(self, name: str) -> DataFrame | str:
+        """The rows of a loaded table, or else the path of its Parquet files."""
+        for folder in self.folders:
+            if name in _LOADED_TABLES and (table := _LOADED_TABLES[name](Workspace(self.spark, folder))).exists():
+                return table.read()
+            if Files(self.spark).exists(path := f"{folder}/{name}.parquet"):
+                return path
+        raise FileNotFoundError(f"There is no table {name} in {', '.join(self.folders)}")
 
     @property
     def prices(self) -> DataFrame:
@@ -68,3 +108,19 @@ class Inputs:
     def scores(self) -> DataFrame:
         """Predictions handed in by outside models, unique per model, ticker and date."""
         return self.declared("model_scores")
+
+
+def open_folders(spark: SparkSession, data_dir: Folders, out_dir: str | None) -> tuple[Inputs, Workspace]:
+    """The inputs and the workspace of a job that writes. Tables loaded into ``out_dir`` hide those of ``data_dir``."""
+    inputs = Inputs(spark, data_dir)
+    return Inputs(spark, [out_dir, *inputs.folders]) if out_dir else inputs, Workspace.at(spark, out_dir)
+
+
+def _with_all_columns(rows: DataFrame) -> DataFrame:
+    """Check the footer of every file, since a single malformed download would overwrite good values with nulls."""
+    needed, uris = set(rows.columns).difference(OPTIONAL_COLUMNS), rows.inputFiles()
+    with ThreadPoolExecutor() as pool:
+        for uri, columns in zip(uris, pool.map(Files(rows.sparkSession).parquet_columns, uris)):
+            if not needed <= columns:
+                raise MissingColumns(f"{uri} lacks the columns {sorted(needed - columns)}")
+    return rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.operators.joins import join_lookup
 from quotemill.schemas import INPUT_TABLES
 from quotemill.session import at_most
 from quotemill.sources.files import folder_name, parquet_writer
@@ -28,9 +29,9 @@ def read_landed_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def of_tickers(landed: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The landed quotes of ``tickers``. Matching by folder lets Spark skip the other tickers' files.
+    """The landed quotes of a staged set of ``tickers``. Matching by folder lets Spark skip the others' files.
 
-    If the tickers are too many to broadcast, adaptive execution splits the join for a very frequent one.
+    If the tickers are too many to broadcast, the join is salted for the sake of the very frequent ones.
     """
-    wanted = tickers.where("ticker <> ''").select(folder_name("ticker").alias("symbol"))
-    return landed.join(wanted, "symbol", "left_semi").drop("symbol")
+    wanted = tickers.where("ticker <> ''").select(folder_name("ticker").alias("symbol"), "ticker")
+    return join_lookup(landed, wanted, ["symbol", "ticker"], "quote_id").select(*landed.drop("symbol").columns)

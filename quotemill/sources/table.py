@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.operators.keys import has_key, latest, union_by_name
+from quotemill.operators.keys import has_key, latest, may_match, union_by_name
+from quotemill.session import stage
 from quotemill.sources.files import counted, parquet_writer
 from quotemill.sources.versions import Versions
 
@@ -25,12 +26,33 @@ class KeyViolation(ValueError):
     """Rows meant for a table have a null or repeated key."""
 
 
+def _watch_keys(rows: DataFrame, key: Sequence[str], for_repeats: bool) -> tuple[DataFrame, Observation]:
+    """Rows that were just grouped or sorted by their key are checked for repeats without another shuffle."""
+    copies = F.count("*").over(Window.partitionBy(*key)) if for_repeats else F.lit(1)
+    bad_keys = F.count_if(~has_key(key) | (F.col("_copies") > 1))
+    observed, seen = counted(rows.withColumn("_copies", copies), bad_keys=bad_keys)
+    return observed.drop("_copies"), seen
+
+
+def _refuse_bad_keys(seen: Observation, key: Sequence[str]) -> None:
+    if bad_keys := seen.get["bad_keys"]:
+        raise KeyViolation(f"{bad_keys} rows have a null or repeated {tuple(key)}")
+
+
+def stage_batch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stage the rows of a load, and check their key on the way, before any table is touched."""
+    watched, seen = _watch_keys(rows, key, for_repeats=True)
+    staged = stage(watched)
+    _refuse_bad_keys(seen, key)
+    return staged
+
+
 @dataclass(frozen=True)
 class Table:
     """The table at ``path``.
 
     Of two rows with the same ``key`` the one written later wins, unless ``recency`` names columns that decide
-    instead. After ``compact_after`` loads their changes are folded into a new snapshot.
+    instead. After ``compact_after`` loads, `compact_if_due` folds their changes into a new snapshot.
     """
 
     spark: SparkSession
@@ -46,11 +68,19 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now, empty before its first write. Later writes do not affect these rows."""
         folders = self._live_folders()
-        if self.recency or len(folders) <= 1:
-            return self._newest_rows(folders)
-        snapshot, *changes = folders
-        unchanged = self._scan(snapshot).join(self._scan(*changes), list(self.key), "left_anti")
-        return self._newest_rows(changes).unionByName(unchanged)
+        if len(folders) <= 1:
+            return self._scan(*folders)
+        snapshot, *versions = map(self._scan, folders)
+        changed = self._scan(*folders[1:])
+        if self.recency:
+            versions.insert(0, snapshot.join(changed, list(self.key), "left_semi").select(*snapshot.columns))
+        return self._newest_rows(versions).unionByName(snapshot.join(changed, list(self.key), "left_anti"))
+
+    def differing(self, batch: DataFrame) -> DataFrame:
+        """The rows of ``batch`` that the table does not hold exactly so. The key must start with a text column."""
+        stored = self.read().where(may_match(batch, self.key[0]))
+        same = " AND ".join(f"old.{name} <=> new.{name}" for name in stored.columns)
+        return batch.alias("new").join(stored.alias("old"), F.expr(same), "left_anti")
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, which are keyed already. An existing table is left alone."""
@@ -66,17 +96,17 @@ class Table:
 
         Repeating a load changes nothing. Skipping the key check saves a shuffle where the key is unique by design.
         """
-        loads = len(self._live_folders())
-        count = self._publish(batch, CHANGES if loads else SNAPSHOT, check_key)
-        if loads >= self.compact_after:
+        return self._publish(batch, CHANGES if self.exists() else SNAPSHOT, check_key)
+
+    def compact_if_due(self) -> None:
+        if len(self._live_folders()) > self.compact_after:
             self.compact()
-        return count
 
     def compact(self) -> int:
         """Write the merged table as one snapshot, so that readers need not merge, and return its row count."""
         if len(self._live_folders()) <= 1:
             return self.read().count()
-        return self._publish(self.read(), SNAPSHOT, check_key=False)
+        return self._publish(self.read().sortWithinPartitions(*self.key), SNAPSHOT, check_key=False)
 
     def superseded_folders(self) -> list[str]:
         """The versions from before the last snapshot, which a retention job may remove."""
@@ -94,19 +124,15 @@ class Table:
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) <= 1:
-            return self._scan(*folders)
-        numbered = (self._scan(folder).withColumn("_write", F.lit(i)) for i, folder in enumerate(folders))
+    def _newest_rows(self, versions: Sequence[DataFrame]) -> DataFrame:
+        if len(versions) == 1:
+            return versions[0]
+        numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(versions))
         return latest(union_by_name(*numbered), self.key, [*self.recency, "_write"]).drop("_write")
 
     def _publish(self, rows: DataFrame, kind: str, check_key: bool = True) -> int:
-        # Rows that were just grouped or sorted by their key are counted without another shuffle.
-        copies = F.count("*").over(Window.partitionBy(*self.key)) if check_key else F.lit(1)
-        checked = rows.to(StructType.fromDDL(self.schema)).withColumn("_copies", copies)
-        observed, seen = counted(checked, bad_keys=F.count_if(~has_key(self.key) | (F.col("_copies") > 1)))
+        watched, seen = _watch_keys(rows.to(StructType.fromDDL(self.schema)), self.key, check_key)
         with Versions(self.spark, self.path).new(kind) as folder:
-            parquet_writer(observed.drop("_copies")).save(folder)
-            if bad_keys := seen.get["bad_keys"]:
-                raise KeyViolation(f"{bad_keys} rows for {self.path} have a null or repeated {tuple(self.key)}")
+            parquet_writer(watched).save(folder)
+            _refuse_bad_keys(seen, self.key)
         return seen.get["rows"]

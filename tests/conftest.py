@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from quotemill.operators.joins import BROADCAST_BYTES_SETTING
 from quotemill.operators.ranking import ROWS_PER_TASK_SETTING
 from quotemill.session import build_session
 from tests import awkward_tables
@@ -58,6 +59,7 @@ def cluster_like(spark):
     """A session that plans as for large tables: no broadcasts, no merged partitions, and groups that are split."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK_SETTING, "2")
+    session.conf.set(BROADCAST_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session

@@ -1,7 +1,9 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.sources.table import KeyViolation, Table
+from quotemill.sources.table import KeyViolation, Table, stage_batch
 
 SCHEMA = "name STRING, value INT"
 
@@ -30,6 +32,12 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(table, rows):
         assert content(table.read()) == {"a": 1, "b": None, "c": 3}
 
 
+def test_only_new_and_changed_rows_differ(table, rows):
+    table.upsert(rows(("it's ${x}\\", None), c=3))
+    batch = rows(("it's ${x}\\", None), a=1, b=None, c=4, d=5)
+    assert content(table.differing(batch)) == {"b": None, "c": 4, "d": 5}
+
+
 def test_an_existing_table_is_not_created_again_but_can_be_replaced(table, rows):
     table.create_if_missing(rows(z=9))
     before = table.read()
@@ -40,7 +48,7 @@ def test_an_existing_table_is_not_created_again_but_can_be_replaced(table, rows)
 
 @pytest.mark.parametrize("batch", [[("c", 1), ("c", 1)], [(None, 1)]], ids=["repeated", "null"])
 def test_a_bad_key_is_refused(table, rows, batch):
-    for write in (table.upsert, table.replace):
+    for write in (table.upsert, table.replace, partial(stage_batch, key=table.key)):
         with pytest.raises(KeyViolation):
             write(rows(*batch))
     assert content(table.read()) == {"a": 1, "b": 2}
@@ -57,6 +65,8 @@ def test_changes_are_folded_into_a_snapshot_now_and_then(table, rows):
     for value in (10, 20, 30):
         assert table.superseded_folders() == []
         table.upsert(rows(b=value))
+        assert table.superseded_folders() == []
+        table.compact_if_due()
         assert content(table.read()) == {"a": 1, "b": value}
     assert len(table.superseded_folders()) == 4
     assert all("snapshot" in path for path in table.read().inputFiles())
