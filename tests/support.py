@@ -69,6 +69,12 @@ def column(frame, name, order=("ticker", "date")):
     return [row[name] for row in frame.orderBy(*order).collect()]
 
 
+def depth_of(tree, node=0):
+    """The number of splits on the longest path from a node to a leaf."""
+    children = (tree.left[node], tree.left[node] + 1) if tree.width[node] else ()
+    return max((1 + depth_of(tree, child) for child in children), default=0)
+
+
 def _as_table(result):
     """An Arrow table whose timestamps are plain UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

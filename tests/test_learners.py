@@ -21,7 +21,7 @@ from quotemill.ml.training import TrainingSet
 from quotemill.operators.batches import whole_tickers
 from quotemill.operators.features import FUTURE_GROWTH, LABEL
 from quotemill.operators.periods import TimeSplit
-from tests.support import INF, column, day
+from tests.support import INF, column, day, depth_of
 
 FEATURES = (
     "ticker STRING, date DATE, month INT, weekday INT, ticker_type STRING, growth_1d DOUBLE, rsi DOUBLE, "
@@ -112,7 +112,7 @@ def test_the_forest_bootstraps_and_varies_its_trees(models, rows):
     sizes = [tree.weights[0].sum() for tree in trees]
     assert len(set(sizes)) > 5 and np.mean(sizes) == pytest.approx(len(rows), rel=0.03)
     assert len({(tree.column[0], tree.first[0]) for tree in trees}) > 3
-    assert max(tree.depth for tree in trees) == 5
+    assert max(map(depth_of, trees)) == 5
 
 
 def test_the_partitioning_has_no_effect_on_a_model(data, models):
@@ -178,8 +178,20 @@ def test_boosting_stays_exact_while_the_weights_drift_far_apart(spark):
 
 
 def test_inputs_are_recognised_by_name():
-    columns = ["close", "ma_7", "sma10", "DGS1", "cdl_doji", "rsi", "growth_future_30d", "growth_5d", LABEL]
-    assert numeric_inputs(columns) == ["growth_5d", "rsi", "cdl_doji", "sma10", "DGS1"]
+    columns = ["close", "ma_7", "sma10", "mood", "rsi", "growth_future_30d", "growth_5d", LABEL]
+    assert numeric_inputs(columns) == ["growth_5d", "rsi", "sma10"]
+    with pytest.raises(ValueError, match="weather"):
+        numeric_inputs(columns, extra=["mood", "weather"])
+
+
+def test_a_callers_own_column_becomes_an_input(spark):
+    plain = spark.createDataFrame([("A", day(i), 1, 0, "US", 1.0, 1.0, i % 2) for i in range(8)], FEATURES)
+    features = plain.withColumns({"close": F.lit(1.0), FUTURE_GROWTH: F.lit(1.0), "mood": F.col(LABEL) * 2.5})
+    data = TrainingSet.prepare(features, TimeSplit(day(9000), day(9000)), extra_inputs=["mood"])
+    model = data.fit({"tree": DecisionTree()})["tree"]
+    assert scores(model, data.rows).tolist() == [0, 1] * 4
+    with pytest.raises(ValueError, match="mood"):
+        model.transform(plain)
 
 
 def test_cut_points_make_even_bins_and_keep_rare_values_apart(spark):
