@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import datetime as dt
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from quotemill.operators.trades import Strategy
 from quotemill.plans import (
     company_extracts,
     daily_loads,
@@ -17,9 +20,11 @@ from quotemill.plans import (
     exploration,
     loads,
     model_inputs,
+    model_selection,
     price_extracts,
     signals,
     training,
+    warehouse,
     watchlists,
     workflow,
 )
@@ -34,19 +39,36 @@ JOB_MODULES = (
     daily_loads,
     enrichment,
     exploration,
+    warehouse,
     watchlists,
     model_inputs,
     training,
+    model_selection,
     signals,
     stream_jobs,
 )
 
+
+def _strategies(text: str) -> dict[str, Strategy]:
+    return {name: Strategy(**terms) for name, terms in json.loads(text).items()}
+
+
+def _candidate(text: str) -> model_selection.Candidate:
+    name, *sizes = text.split(":")
+    return model_selection.Candidate(name, *map(int, sizes))
+
+
 # How a job's parameter is read from the command line, by its annotation.
 _OPTION_TYPES = {
     "str": {},
     "int": {"type": int},
+    "float": {"type": float},
     "dt.date": {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[str]": {"nargs": "*"},
+    "Sequence[float]": {"nargs": "+", "type": float},
+    "Sequence[Sequence[str]]": {"nargs": "*", "action": "append"},
+    "Sequence[Candidate]": {"nargs": "+", "type": _candidate, "metavar": "MODEL:DEPTH:ESTIMATORS"},
+    "Mapping[str, Strategy]": {"type": _strategies, "metavar": "JSON"},
 }
 
 
@@ -69,22 +91,44 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("data_dir", nargs="+", help="folders of input tables or warehouses, searched in order")
         command.add_argument("--master", help="a Spark master, such as local[*]; not needed under spark-submit")
         command.add_argument("--result", help="a new folder to save the result in, instead of showing its first rows")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            reading = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        for parameter in _own_parameters(job):
+            if dataclasses.is_dataclass(parameter.default):
+                for field in dataclasses.fields(parameter.default):
+                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
+            else:
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
+def _own_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, annotation: str, default: object) -> None:
+    is_required = default is inspect.Parameter.empty
+    presence = {"required": True} if is_required else {"default": default, "help": "default: %(default)s"}
+    command.add_argument("--" + name.replace("_", "-"), **presence, **_OPTION_TYPES[annotation.removesuffix(" | None")])
+
+
+def _arguments(job: Callable[..., DataFrame], options: dict[str, object]) -> dict[str, object]:
+    """Gather the options that are fields of one parameter, such as a strategy's, into that parameter."""
+    arguments = dict(options)
+    for parameter in _own_parameters(job):
+        if dataclasses.is_dataclass(parameter.default):
+            fields = {field.name: arguments.pop(field.name) for field in dataclasses.fields(parameter.default)}
+            arguments[parameter.name] = dataclasses.replace(parameter.default, **fields)
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, master, result_folder = options.pop("job"), options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    result = job(build_session(master), **_arguments(job, options))
     if result_folder:
         result.write.parquet(result_folder)
     else:

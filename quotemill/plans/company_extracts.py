@@ -8,55 +8,81 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import utc_day
 from quotemill.operators import companies
 from quotemill.operators.keys import latest
+from quotemill.schemas import COMPANY_COLUMNS, PAGE_RECENCY
 from quotemill.session import run_together, spread, stage
 from quotemill.sources import csv_files, csv_text, html_tables
-from quotemill.sources.inputs import Inputs
+from quotemill.sources.inputs import Folders, Inputs, open_folders
 from quotemill.sources.workspace import Workspace
 
 
-def _first_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return html_tables.first_tables(spread(Inputs(spark, data_dir).pages, "page_id"))
+def _first_tables(pages: DataFrame) -> DataFrame:
+    return html_tables.first_tables(spread(pages, "page_id"))
 
 
-def html_first_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def companies_on_pages(workspace: Workspace, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean company rows of member-list pages, with their page's columns and ``row_no``, and the usable pages.
+
+    Pages that lack a needed header are reported; rows without a symbol or founding year are quarantined.
+    """
+    tables = stage(
+        _first_tables(pages)
+        .withColumn("positions", companies.header_positions("header"))
+        .withColumn("usable", F.expr("forall(positions, position -> position IS NOT NULL) IS TRUE"))
+    )
+    origin = ["page_id", "url", "fetched_at"]
+    listings = companies.listings_from_tables(tables.where("usable"), origin)
+    run_together(
+        workspace.spark,
+        lambda: workspace.report("unusable_pages", tables.where("NOT usable").select("page_id", "url", "header")),
+        lambda: workspace.quarantine("page_rows", companies.rejected_listings(listings)),
+    )
+    return companies.clean_listings(listings, [*origin, "row_no"]), tables.where("usable")
+
+
+def on_latest_pages(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``rows`` that stand on the last of ``pages`` with their address."""
+    newest = latest(pages.select("url", *PAGE_RECENCY), ["url"], PAGE_RECENCY)
+    return rows.join(newest.select("page_id"), "page_id", "left_semi")
+
+
+def cached_companies(workspace: Workspace, files: DataFrame) -> DataFrame:
+    """The numbered records of all cached company files. Bad ones are quarantined."""
+    own = files.where(F.col("file_name") == csv_text.COMPANY_FILE).drop("file_name")
+    records = csv_text.staged(csv_text.parse_company_files(spread(own, "file_id")))
+    workspace.quarantine("company_records", csv_text.rejected(records))
+    return csv_text.accepted(records, numbered=True).drop("file_id")
+
+
+def html_first_table(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The first table of every stored page, as cells labelled with their headers."""
-    return html_tables.labelled_cells(_first_tables(spark, data_dir))
+    return html_tables.labelled_cells(_first_tables(Inputs(spark, data_dir).pages))
 
 
-def extract_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_companies(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Turn the stored member-list pages into clean company rows and export them.
 
     The current company CSV gets each address's latest usable page, and every fetch day gets a dated copy.
     Pages that lack a needed header are reported; rows without a symbol or founding year are quarantined.
     """
-    workspace = Workspace.at(spark, out_dir)
-    tables = stage(
-        _first_tables(spark, data_dir)
-        .withColumns({"positions": companies.header_positions("header"), "snapshot_date": utc_day("fetched_at")})
-        .withColumn("usable", F.expr("forall(positions, position -> position IS NOT NULL) IS TRUE"))
-    )
-    usable, origin = tables.where("usable"), ["page_id", "row_no", "snapshot_date"]
-    listings = companies.listings_from_tables(usable, ["page_id", "snapshot_date"])
-    clean = companies.clean_listings(listings, origin)
-    latest_pages = latest(usable, ["url"], ["fetched_at", "page_id"]).select("page_id")
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    rows, usable = companies_on_pages(workspace, inputs.pages)
+    clean = rows.withColumn("snapshot_date", utc_day("fetched_at"))
     run_together(
         spark,
-        lambda: workspace.report("unusable_pages", tables.where("NOT usable").select("page_id", "url", "header")),
-        lambda: workspace.quarantine("page_rows", companies.rejected_listings(listings)),
-        lambda: csv_files.write_companies(clean.join(latest_pages, "page_id", "left_semi"), workspace.exports),
+        lambda: csv_files.write_companies(on_latest_pages(clean, usable), workspace.exports),
         lambda: csv_files.write_company_snapshots(clean, workspace.exports),
     )
-    return clean
+    return clean.select("page_id", "row_no", "snapshot_date", *COMPANY_COLUMNS)
 
 
-def clean_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_companies(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Clean every scraped company row once, and quarantine those without a symbol or founding year."""
     listings = Inputs(spark, data_dir).listings
     Workspace.at(spark, out_dir).quarantine("listings", companies.rejected_listings(listings))
     return companies.clean_listings(listings).distinct()
 
 
-def company_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def company_snapshots(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Export the company list of every scrape day, and the last one as the current list; read the copies back."""
     exports = Workspace.at(spark, out_dir).exports
     listings = Inputs(spark, data_dir).listings
@@ -68,9 +94,7 @@ def company_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
     return csv_files.read_company_snapshots(spark, exports)
 
 
-def offline_extract_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def offline_extract_companies(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Read every watchlist's cached company file instead of scraping again, and quarantine bad records."""
-    files = Inputs(spark, data_dir).cache_files.where(F.col("file_name") == csv_text.COMPANY_FILE)
-    records = csv_text.parse_company_files(spread(files.drop("file_name"), "file_id"))
-    Workspace.at(spark, out_dir).quarantine("company_records", csv_text.rejected(records))
-    return csv_text.accepted(records).drop("file_id")
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    return cached_companies(workspace, inputs.cache_files).drop("line_no")

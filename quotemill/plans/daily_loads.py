@@ -1,11 +1,14 @@
-"""Loading the feed one fetch day at a time, with a log that lets a stopped run go on."""
+"""Loading the feed one fetch day at a time, with a log that lets a stopped run go on.
+
+Downloads can land days late. So the log records what each day held, and a run starts again at the first day that
+holds something else now. The days after it are loaded again too, so that an old download never beats a newer one.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,9 @@ from quotemill.operators.quotes import keyless_quotes, latest_quotes
 from quotemill.schemas import BAR_KEY
 from quotemill.session import run_together, stage
 from quotemill.sources.files import Files
-from quotemill.sources.inputs import Inputs
+from quotemill.sources.inputs import Folders, open_folders
+from quotemill.sources.table import Table
+from quotemill.sources.versions import Versions
 from quotemill.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -30,91 +35,108 @@ LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class LoadLog:
-    """One JSON entry per load day, kept in ``started`` while the load runs and in ``finished`` afterwards."""
+    """One JSON entry per finished load day. Every load publishes the whole log anew; the calendar bounds it."""
 
     spark: SparkSession
     path: str
 
-    def last_finished_day(self) -> dt.date | None:
-        names = Files(self.spark).names_in(f"{self.path}/finished")
-        return dt.date.fromisoformat(names[-1].removesuffix(".json")) if names else None
+    @property
+    def inserted(self) -> Table:
+        """The bars that these loads added, each with its day, so that a day that is loaded again counts the same."""
+        return Table(self.spark, f"{self.path}/inserted", "ticker STRING, date DATE, load_day DATE", BAR_KEY)
 
-    def start(self, day: dt.date, **counts: int) -> None:
-        """Record what a load will do. A retry keeps the first record, as it may find the bars loaded already."""
-        files, entry = Files(self.spark), f"{self.path}/started/{day}.json"
-        if not files.exists(entry):
-            draft = f"{self.path}/started/_{uuid.uuid4().hex}"
-            files.write(draft, json.dumps({"load_day": day.isoformat(), **counts}).encode())
-            files.move(draft, entry)
+    def entries(self) -> dict[dt.date, dict]:
+        lines = [line for file in self._current() for line in Files(self.spark).read(file).splitlines()]
+        return {dt.date.fromisoformat(entry["load_day"]): entry for entry in map(json.loads, lines)}
 
-    def finish(self, day: dt.date) -> None:
-        files = Files(self.spark)
-        files.make_folder(f"{self.path}/finished")
-        files.move(f"{self.path}/started/{day}.json", f"{self.path}/finished/{day}.json")
+    def finish(self, day: dt.date, **figures: int | str) -> None:
+        """Record a load. The days after it count as unfinished again."""
+        earlier = [entry for logged, entry in self.entries().items() if logged < day]
+        lines = map(json.dumps, [*earlier, {"load_day": day.isoformat(), **figures}])
+        with Versions(self.spark, self.path).new() as folder:
+            Files(self.spark).write(f"{folder}/log.json", "\n".join(lines).encode())
 
     def read(self) -> DataFrame:
         """The finished loads."""
-        Files(self.spark).make_folder(f"{self.path}/finished")
-        return self.spark.read.json(f"{self.path}/finished", schema=LOG_SCHEMA)
+        return self.spark.read.json(self._current(), schema=LOG_SCHEMA)
+
+    def _current(self) -> list[str]:
+        newest = next(Versions(self.spark, self.path).published(), None)
+        return [f"{newest}/log.json"] if newest else []
 
 
 def _rows_per_day(rows: DataFrame) -> dict[dt.date, int]:
     return dict(rows.groupBy("load_day").count().collect())
 
 
+def _due_days(contents: dict[dt.date, str], logged: dict[dt.date, dict]) -> list[dt.date]:
+    """The feed's days from the first one that was not loaded with the content that it has now."""
+    stale = [day for day, content in contents.items() if logged.get(day, {}).get("content") != content]
+    first = min(stale, default=dt.date.max)
+    if gone := [str(day) for day in logged if day > first and day not in contents]:
+        raise ValueError(f"The rows of {first} have changed, but the feed no longer holds the later days {gone}")
+    return sorted(day for day in contents if day >= first)
+
+
 def load_by_day(workspace: Workspace, quotes: DataFrame, max_loads: int | None = None) -> LoadLog:
-    """Upsert the fetch days after the last finished one into the price table, at most ``max_loads`` of them.
+    """Upsert the fetch days that are due into the price table, at most ``max_loads`` of them.
 
     One pass prepares the batches and figures of all these days, so that a day costs only its own batch.
     """
     table, load_log = workspace.prices, LoadLog(workspace.spark, workspace.path("load_log"))
-    if last_day := load_log.last_finished_day():
-        next_midnight = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), dt.UTC)
-        quotes = quotes.where(F.col("fetched_at") >= next_midnight)
     quotes = quotes.withColumn("load_day", utc_day("fetched_at"))
-    keyless_ids = F.count_distinct(F.when(~has_key(BAR_KEY), F.col("quote_id")))
-    rejected = dict(quotes.groupBy("load_day").agg(keyless_ids).collect())
-    days = sorted(rejected)[:max_loads]
+    summary = quotes.groupBy("load_day").agg(
+        F.expr("count(*) || ' rows, ' || sum(cast(xxhash64(quote_id) AS decimal(28))) AS content"),
+        F.count_distinct(F.when(~has_key(BAR_KEY), F.col("quote_id"))).alias("rejected"),
+    )
+    held = {row.load_day: row for row in summary.collect()}
+    days = _due_days({day: row.content for day, row in held.items()}, load_log.entries())[:max_loads]
     if not days:
         return load_log
 
-    due = quotes.where(F.col("load_day") <= days[-1])
-    stored, batches = table.read(), stage(latest_quotes(due, within=["load_day"]), partition_by=["load_day"])
+    midnight = dt.datetime.combine(days[0], dt.time(), dt.UTC)
+    due = quotes.where((F.col("fetched_at") >= midnight) & (F.col("load_day") <= days[-1]))
+    batches = stage(latest_quotes(due, within=["load_day"]), partition_by=["load_day"])
+    added_since = load_log.inserted.read().where(F.col("load_day") >= days[0])
+    stored = table.read().join(added_since, list(BAR_KEY), "left_anti")
     first_seen = batches.groupBy(*BAR_KEY).agg(F.min("load_day").alias("load_day"))
-    sizes, inserted, total, _ = run_together(
+    sizes, new_bars, total, _ = run_together(
         workspace.spark,
         lambda: _rows_per_day(batches),
-        lambda: _rows_per_day(first_seen.join(stored, list(BAR_KEY), "left_anti")),
+        lambda: stage(first_seen.join(stored, list(BAR_KEY), "left_anti")),
         stored.count,
         lambda: workspace.quarantine(f"quotes/from={days[0]}", keyless_quotes(due)),
     )
+    load_log.inserted.upsert(new_bars, check_key=False)
+    load_log.inserted.compact_if_due()
+    inserted = _rows_per_day(new_bars)
     for day in days:
         n_batch, n_new = sizes.get(day, 0), inserted.get(day, 0)
         total += n_new
-        load_log.start(
+        table.upsert(batches.where(F.col("load_day") == day), check_key=False)
+        load_log.finish(
             day,
+            content=held[day].content,
             batch_rows=n_batch,
-            rejected_rows=rejected[day],
+            rejected_rows=held[day].rejected,
             inserted_rows=n_new,
             replaced_rows=n_batch - n_new,
             total_rows=total,
         )
-        table.upsert(batches.where(F.col("load_day") == day), check_key=False)
-        load_log.finish(day)
-        log.info("Loaded %d bars fetched on %s", n_batch, day)
+        log.info("Loaded %d bars fetched on %s; the table has %d", n_batch, day, total)
     return load_log
 
 
 def resume_daily_loads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pause_after: int = 1
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, pause_after: int = 1
 ) -> DataFrame:
-    """Load the feed day by day, write the merged price table and return the log of what each load changed.
+    """Load the feed into the price table day by day, and return the log of what each load changed.
 
     The job stops after ``pause_after`` loads and then starts again from nothing but its log and table.
     """
-    inputs, workspace = Inputs(spark, data_dir), Workspace.at(spark, out_dir)
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
     workspace.prices.create_if_missing(inputs.prices)
     load_by_day(workspace, inputs.quotes, max_loads=pause_after)
     load_log = load_by_day(workspace, inputs.quotes)
-    log.info("The price table has %d bars", workspace.prices.compact())
+    workspace.prices.compact_if_due()
     return load_log.read()

@@ -16,100 +16,105 @@ from quotemill.operators.keys import union_by_name
 from quotemill.operators.periods import between_dates
 from quotemill.operators.quotes import clean_prices
 from quotemill.session import checkpoint
-from quotemill.sources.inputs import Inputs
+from quotemill.sources.inputs import Folders, Inputs
 
 RECENT_START = dt.date(2024, 10, 1)
 
 
-def _bars_since(spark: SparkSession, data_dir: str, start: dt.date) -> DataFrame:
+def _bars_since(spark: SparkSession, data_dir: Folders, start: dt.date) -> DataFrame:
     return between_dates(Inputs(spark, data_dir).prices, start)
 
 
-def yearly_avg_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_avg_by_ticker(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The mean close per year and ticker."""
     return price_stats.yearly_by_ticker(Inputs(spark, data_dir).prices)
 
 
 def yearly_avg_by_sector(
-    spark: SparkSession, data_dir: str, sectors: Sequence[str] = (), tickers: Sequence[str] = ()
+    spark: SparkSession, data_dir: Folders, sectors: Sequence[str] = (), tickers: Sequence[str] = ()
 ) -> DataFrame:
     """The mean close per year and sector, of all bars or only of some sectors and tickers."""
     inputs = Inputs(spark, data_dir)
     return price_stats.yearly_averages(inputs.prices, inputs.companies, sectors, tickers)
 
 
-def price_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_table_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The price table's size, date range and tickers, and how many of them are current."""
     return price_stats.table_summary(Inputs(spark, data_dir).prices)
 
 
-def price_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_faults(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each ticker's gaps and suspect bars, which silently distort indicators that count bars."""
     return price_stats.faults(Inputs(spark, data_dir).prices)
 
 
-def recent_bars_with_week(spark: SparkSession, data_dir: str, start: dt.date = RECENT_START) -> DataFrame:
+def recent_bars_with_week(spark: SparkSession, data_dir: Folders, start: dt.date = RECENT_START) -> DataFrame:
     """The bars since ``start`` with their ISO week number."""
     return clean_prices(_bars_since(spark, data_dir, start)).withColumn("week_number", iso_week("date"))
 
 
-def recent_price_means(spark: SparkSession, data_dir: str, start: dt.date = RECENT_START) -> DataFrame:
+def recent_price_means(spark: SparkSession, data_dir: Folders, start: dt.date = RECENT_START) -> DataFrame:
     """Each ticker's mean low, high and close since ``start``."""
     return price_stats.price_means(_bars_since(spark, data_dir, start), "ticker").drop("n_bars")
 
 
-def weekly_price_means(spark: SparkSession, data_dir: str, start: dt.date = RECENT_START) -> DataFrame:
+def weekly_price_means(spark: SparkSession, data_dir: Folders, start: dt.date = RECENT_START) -> DataFrame:
     """Each ticker's mean low, high and close per ISO week since ``start``."""
     week = iso_year("date").alias("iso_year"), iso_week("date").alias("week_number")
     return price_stats.price_means(_bars_since(spark, data_dir, start), "ticker", *week)
 
 
-def mean_close_histogram(spark: SparkSession, data_dir: str, start: dt.date = RECENT_START) -> DataFrame:
+def mean_close_histogram(spark: SparkSession, data_dir: Folders, start: dt.date = RECENT_START) -> DataFrame:
     """How the tickers' mean closes since ``start`` spread over ten bins."""
     return summaries.histogram(checkpoint(recent_price_means(spark, data_dir, start).select("avg_close")), "avg_close")
 
 
-def sector_coverage(spark: SparkSession, data_dir: str, start: dt.date = RECENT_START) -> DataFrame:
+def sector_coverage(spark: SparkSession, data_dir: Folders, start: dt.date = RECENT_START) -> DataFrame:
     """Per sector of the company list, how many tickers have a bar since ``start``."""
     tickers = _bars_since(spark, data_dir, start).select("ticker").distinct()
     listed = with_listed_sector(tickers, Inputs(spark, data_dir).companies)
     return summaries.value_counts(listed, "sector", "n_tickers")
 
 
-def recent_volatility_ranking(spark: SparkSession, data_dir: str, start: dt.date = RECENT_START) -> DataFrame:
+def recent_volatility_ranking(spark: SparkSession, data_dir: Folders, start: dt.date = RECENT_START) -> DataFrame:
     """Tickers ranked from calmest to most volatile since ``start``, overall and within their sector."""
     inputs = Inputs(spark, data_dir)
     return price_stats.volatility_ranking(inputs.prices, inputs.companies, start)
 
 
-def sector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_risk(spark: SparkSession, data_dir: Folders, index: str) -> DataFrame:
+    """Whether a ticker is safer to hold than ``index``: its beta, its correlation and the worst fall of each."""
+    return price_stats.risk_against_index(Inputs(spark, data_dir).prices, index)
+
+
+def sector_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of listed companies per sector."""
     return summaries.value_counts(Inputs(spark, data_dir).companies, "sector", "n_companies")
 
 
-def top_locations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_locations(spark: SparkSession, data_dir: Folders, count: int = 10) -> DataFrame:
     """The locations with the most listed companies."""
     return summaries.top_values(Inputs(spark, data_dir).companies, "location", count, "n_companies")
 
 
-def founded_year_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def founded_year_histogram(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How the companies' founding years spread over ten bins."""
     return summaries.histogram(Inputs(spark, data_dir).companies, "founded_year")
 
 
-def year_added_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_added_histogram(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How the years in which companies joined the list spread over ten bins."""
     years = Inputs(spark, data_dir).companies.select(leading_year("date_added").alias("year_added"))
     return summaries.histogram(years, "year_added")
 
 
-def founded_since(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+def founded_since(spark: SparkSession, data_dir: Folders, year: int = 2020) -> DataFrame:
     """The companies founded in or after ``year``."""
     return Inputs(spark, data_dir).companies.where(F.col("founded_year") >= year)
 
 
 def table_profile(
-    spark: SparkSession, data_dir: str, tables: Sequence[str] = ("tickers_prices", "tickers_info", "quote_feed")
+    spark: SparkSession, data_dir: Folders, tables: Sequence[str] = ("tickers_prices", "tickers_info", "quote_feed")
 ) -> DataFrame:
     """Every column of the named tables with its type and the number of values that it holds."""
     inputs = Inputs(spark, data_dir)
@@ -117,16 +122,16 @@ def table_profile(
     return union_by_name(*(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items()))
 
 
-def top_tickers_by_rows(spark: SparkSession, data_dir: str, count: int = 30) -> DataFrame:
+def top_tickers_by_rows(spark: SparkSession, data_dir: Folders, count: int = 30) -> DataFrame:
     """The tickers with the most downloaded rows."""
     return summaries.top_values(Inputs(spark, data_dir).quotes, "ticker", count, "n_rows")
 
 
-def approx_frequent_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_tickers(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The tickers that take up a large share of the downloaded rows, with estimated counts."""
     return sketches.frequent_tickers(Inputs(spark, data_dir).quotes)
 
 
-def approx_feed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_distincts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """About how many different tickers and bars each day's downloads hold, to size a load beforehand."""
     return sketches.daily_distincts(Inputs(spark, data_dir).quotes)

@@ -113,3 +113,17 @@ FOUNDED_SINCE = "SELECT * FROM tickers_info WHERE founded_year >= 2020"
 TABLE_PROFILE = " UNION ALL ".join(map(_profile, ("tickers_prices", "tickers_info", "quote_feed")))
 
 TOP_TICKERS_BY_ROWS = _top_values("quote_feed", "ticker", "n_rows", 30)
+
+MARKET_RISK = """
+WITH valid AS (SELECT date, ticker, close FROM tickers_prices WHERE close > 0 AND isfinite(close)),
+steps AS (
+    SELECT t.ticker, t.close / lag(t.close) OVER history - 1 AS own, i.close / lag(i.close) OVER history - 1 AS market,
+        t.close / max(t.close) OVER history - 1 AS own_fall, i.close / max(i.close) OVER history - 1 AS market_fall
+    FROM valid t JOIN valid i ON t.date = i.date AND i.ticker = '^ZQX'
+    WINDOW history AS (PARTITION BY t.ticker ORDER BY t.date)
+)
+SELECT ticker, count(own_fall) AS n_dates, if(count(DISTINCT market) > 1, regr_slope(own, market), NULL) AS beta,
+    if(count(DISTINCT market) > 1 AND count(DISTINCT own) > 1, corr(own, market), NULL) AS correlation,
+    100 * min(own_fall) AS max_drawdown, 100 * min(market_fall) AS index_drawdown
+FROM (SELECT DISTINCT ticker FROM tickers_prices) LEFT JOIN steps USING (ticker) GROUP BY ticker
+"""

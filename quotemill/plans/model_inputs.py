@@ -7,35 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.ml import inputs as model_input
 from quotemill.ml.training import report_split
 from quotemill.operators import features
-from quotemill.operators.periods import TimeSplit
-from quotemill.sources.inputs import Inputs
+from quotemill.operators.periods import DEFAULT_SHARES, SplitShares, TimeSplit
+from quotemill.session import stage
+from quotemill.sources.inputs import Folders, Inputs
 
 
-def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every stored bar with its model features and whether the close is higher 30 bars later."""
     inputs = Inputs(spark, data_dir)
     return features.model_features(inputs.prices, inputs.market_lists)
 
 
-def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_frame(spark: SparkSession, data_dir: Folders, shares: SplitShares = DEFAULT_SHARES) -> DataFrame:
     """The model input: cleaned numeric features, the indicators that are set, the label and a split by time."""
     prices = Inputs(spark, data_dir).prices
-    split = TimeSplit.of(prices)
+    split = TimeSplit.of(prices, shares)
     report_split(prices, split)
     return model_input.training_rows(model_features(spark, data_dir), split)
 
 
-def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_catalog(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The model inputs in order: the numeric features, then one indicator per category value."""
     return model_input.catalog(model_features(spark, data_dir)).drop("source", "level")
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary(spark: SparkSession, data_dir: Folders, shares: SplitShares = DEFAULT_SHARES) -> DataFrame:
     """Size, dates and label balance of the train, validation, test and combined subsets."""
     prices = Inputs(spark, data_dir).prices
-    return model_input.subset_summary(prices, TimeSplit.of(prices))
+    return model_input.subset_summary(prices, TimeSplit.of(prices, shares))
 
 
-def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_correlation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How strongly each model input, category indicators included, correlates with the label."""
-    return model_input.label_correlations(model_features(spark, data_dir))
+    rows = model_features(spark, data_dir)
+    needed = [*model_input.numeric_inputs(rows.columns), *model_input.CATEGORIES, features.LABEL]
+    return model_input.label_correlations(stage(rows.select(*needed)))

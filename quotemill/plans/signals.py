@@ -2,24 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Mapping
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.operators import accuracy, performance, picks, sketches, trades
 from quotemill.operators.features import FUTURE_GROWTH
-from quotemill.operators.periods import TRAILING_DAYS, TimeSplit, trailing_period
-from quotemill.session import checkpoint, run_together
+from quotemill.operators.keys import union_by_name
+from quotemill.operators.periods import (
+    DEFAULT_SHARES,
+    TRAILING_DAYS,
+    SplitShares,
+    TimeSplit,
+    between_dates,
+    date_bounds,
+    trailing_period,
+)
+from quotemill.operators.trades import DEFAULT_STRATEGY, Strategy
+from quotemill.session import checkpoint, run_together, stage
 from quotemill.sources import json_reports
-from quotemill.sources.inputs import Inputs
+from quotemill.sources.inputs import Folders, Inputs, open_folders
 from quotemill.sources.workspace import Workspace
 
+STRATEGIES = {
+    "default": DEFAULT_STRATEGY,
+    "cheap": Strategy(stake=1000, cost_rate=0.0002, thresholds=(0.4, 0.5, 0.6)),
+    "costly": Strategy(stake=250, cost_rate=0.01, thresholds=(0.5, 0.7, 0.9)),
+}
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _scored(spark: SparkSession, data_dir: Folders) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return trades.with_outcome(inputs.scores, trades.outcomes(inputs.prices))
 
 
+def _outcomes_since(inputs: Inputs, start: dt.date | None) -> DataFrame:
+    """Future growth only looks ahead, so earlier bars need not be read."""
+    return trades.outcomes(between_dates(inputs.prices, start) if start else inputs.prices)
+
+
 def publish_report(workspace: Workspace, report: DataFrame) -> DataFrame:
     """Compute a threshold report once, and write its JSON documents and each model's best threshold."""
     report = checkpoint(report)
@@ -31,7 +56,7 @@ def publish_report(workspace: Workspace, report: DataFrame) -> DataFrame:
     return report
 
 
-def prediction_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_ranks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every score with its rank among that model's scores of the day."""
     return picks.with_score_rank(Inputs(spark, data_dir).scores)
 
@@ -42,87 +67,124 @@ def _picks_with_close(inputs: Inputs, choose: Callable[[DataFrame], DataFrame])
     return chosen.select("model_name", "date", "score_rank", "ticker", "score", "close")
 
 
-def top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_picks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each model's three best-scored tickers per day, for its most recent days."""
     return _picks_with_close(Inputs(spark, data_dir), picks.top_picks)
 
 
-def bottom_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottom_picks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each model's worst-scored tickers per day, for its most recent days."""
     return _picks_with_close(Inputs(spark, data_dir), picks.bottom_picks)
 
 
-def trade_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_pnl(spark: SparkSession, data_dir: Folders, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """One priced trade for every score and threshold that it reaches."""
     figures = [FUTURE_GROWTH, "gross_pnl", "transaction_costs", "net_pnl", "trade_success"]
-    return trades.priced_trades(_scored(spark, data_dir)).select("model_name", "threshold", "date", "ticker", *figures)
+    priced = trades.priced_trades(_scored(spark, data_dir), strategy)
+    return priced.select("model_name", "threshold", "date", "ticker", *figures)
 
 
-def daily_pnl_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_pnl_curve(spark: SparkSession, data_dir: Folders, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Each model and threshold day by day: trades, profit, cumulative profit and drawdown."""
-    return performance.daily_curve(_scored(spark, data_dir))
+    return performance.daily_curve(_scored(spark, data_dir), strategy)
+
+
+def threshold_report(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strategy: Strategy = DEFAULT_STRATEGY
+) -> DataFrame:
+    """Rate each model's signals at every threshold, trade by trade, and write one JSON document per model."""
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    return publish_report(workspace, performance.threshold_report(_scored(spark, inputs.folders), strategy=strategy))
 
 
-def threshold_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rate each model's signals at six thresholds, trade by trade, and write one JSON document per model."""
-    return publish_report(Workspace.at(spark, out_dir), performance.threshold_report(_scored(spark, data_dir)))
+def compare_strategies(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strategies: Mapping[str, Strategy] = STRATEGIES
+) -> DataFrame:
+    """Rate every model under each named strategy, and find the cost rate at which its signals stop paying.
 
+    The scores are priced once for all strategies. Each strategy gets its own JSON document per model.
+    """
+    if not strategies:
+        raise ValueError("There are no strategies to compare")
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    scored = stage(_scored(spark, inputs.folders))
 
-def threshold_report_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    def rate(name: str) -> DataFrame:
+        report = stage(performance.strategy_report(scored, strategies[name]))
+        json_reports.write_reports(report, f"{workspace.reports}/strategy-{quote(name, safe='')}")
+        return report.select("model_name", F.lit(name).alias("strategy"), *report.columns[1:])
+
+    return union_by_name(*run_together(spark, *(partial(rate, name) for name in strategies)))
+
+
+def threshold_report_daily(spark: SparkSession, data_dir: Folders, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Rate the signals by date, so that capital, Sharpe ratio and drawdown reflect trades opened together."""
-    return performance.threshold_report(_scored(spark, data_dir), grain="day")
+    return performance.threshold_report(_scored(spark, data_dir), "day", strategy)
 
 
-def recent_period_report(spark: SparkSession, data_dir: str, days: int = TRAILING_DAYS) -> DataFrame:
+def recent_period_report(
+    spark: SparkSession, data_dir: Folders, days: int = TRAILING_DAYS, strategy: Strategy = DEFAULT_STRATEGY
+) -> DataFrame:
     """Rate only the signals of each model's last ``days`` days."""
     inputs = Inputs(spark, data_dir)
     recent = trailing_period(inputs.scores, days, per=performance.MODEL)
     models = inputs.scores.select(*performance.MODEL).distinct()
-    return performance.threshold_report(trades.with_outcome(recent, trades.outcomes(inputs.prices)), cases=models)
+    scored = trades.with_outcome(recent, _outcomes_since(inputs, date_bounds(recent)[0]))
+    return performance.threshold_report(scored, strategy=strategy, cases=models)
 
 
-def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_report(
+    spark: SparkSession, data_dir: Folders, strategy: Strategy = DEFAULT_STRATEGY, shares: SplitShares = DEFAULT_SHARES
+) -> DataFrame:
     """Rate the signals of the train, validation and test periods separately."""
-    return performance.split_report(_scored(spark, data_dir), TimeSplit.of(Inputs(spark, data_dir).prices))
+    split = TimeSplit.of(Inputs(spark, data_dir).prices, shares)
+    return performance.split_report(_scored(spark, data_dir), split, strategy=strategy)
 
 
-def score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_accuracy(spark: SparkSession, data_dir: Folders, shares: SplitShares = DEFAULT_SHARES) -> DataFrame:
     """Accuracy, Brier score and ROC AUC of each model in the train, validation and test periods."""
-    split = TimeSplit.of(Inputs(spark, data_dir).prices).column()
+    split = TimeSplit.of(Inputs(spark, data_dir).prices, shares).column()
     return accuracy.score_accuracy(_scored(spark, data_dir).withColumn("split", split), ["model_name", "split"])
 
 
-def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_threshold(spark: SparkSession, data_dir: Folders, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Each model's threshold with the highest Sharpe ratio."""
-    best = performance.best_thresholds(performance.threshold_report(_scored(spark, data_dir)))
+    best = performance.best_thresholds(performance.threshold_report(_scored(spark, data_dir), strategy=strategy))
     return best.select("model_name", "threshold", "sharpe_ratio", "total_trades", "total_return")
 
 
-def validated_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_threshold(
+    spark: SparkSession, data_dir: Folders, strategy: Strategy = DEFAULT_STRATEGY, shares: SplitShares = DEFAULT_SHARES
+) -> DataFrame:
     """Choose each model's threshold on the validation period, and show how it does in the test period."""
-    split = TimeSplit.of(Inputs(spark, data_dir).prices)
-    report = performance.split_report(_scored(spark, data_dir), split, ["validation", "test"])
+    inputs = Inputs(spark, data_dir)
+    split = TimeSplit.of(inputs.prices, shares)
+    scored = trades.with_outcome(inputs.scores, _outcomes_since(inputs, split.train_end))
+    report = performance.split_report(scored, split, ["validation", "test"], strategy)
     return performance.validated_thresholds(report)
 
 
-def metrics_json_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def metrics_json_round_trip(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strategy: Strategy = DEFAULT_STRATEGY
+) -> DataFrame:
     """Save each model's threshold report as a nested JSON document and load the documents back as rows."""
-    folder = Workspace.at(spark, out_dir).reports
-    json_reports.write_reports(performance.threshold_report(_scored(spark, data_dir)), folder)
-    return json_reports.read_reports(spark, folder)
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    report = performance.threshold_report(_scored(spark, inputs.folders), strategy=strategy)
+    json_reports.write_reports(report, workspace.reports)
+    return json_reports.read_reports(spark, workspace.reports)
 
 
-def sector_signal_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_signal_pnl(spark: SparkSession, data_dir: Folders, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Each model's trading results by threshold, sector and year."""
-    return performance.sector_totals(_scored(spark, data_dir), Inputs(spark, data_dir).companies)
+    return performance.sector_totals(_scored(spark, data_dir), Inputs(spark, data_dir).companies, strategy)
 
 
-def top_picks_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_picks_pnl(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Trading only each day's three best tickers against trading every scored one, per model and year."""
     inputs = Inputs(spark, data_dir)
     return picks.picks_against_all(inputs.scores, trades.outcomes(inputs.prices))
 
 
-def approx_capital_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_capital_estimate(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The capital that each model and threshold ties up, from an estimated 75th percentile of trades a day."""
     return sketches.capital_estimate(Inputs(spark, data_dir).scores)

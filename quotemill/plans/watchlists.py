@@ -8,24 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.tickers import INDEX_SECTOR
-from quotemill.operators import price_stats, watchlists
-from quotemill.sources.inputs import Inputs
+from quotemill.operators import performance, price_stats, trades, watchlists
+from quotemill.operators.trades import DEFAULT_STRATEGY, Strategy
+from quotemill.sources.inputs import Folders, Inputs
 
 
-def resolve_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_universe(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every watchlist's tickers, whether each is listed and how many bars are stored for it."""
     inputs = Inputs(spark, data_dir)
     return watchlists.resolve(inputs.watchlists, inputs.companies, inputs.prices)
 
 
-def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_tickers(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The requested tickers for which no download returned a row, and how many lists ask for each."""
     inputs = Inputs(spark, data_dir)
     return watchlists.unanswered(watchlists.universe(inputs.watchlists, inputs.companies), inputs.quotes)
 
 
 def yearly_avg_for_selection(
-    spark: SparkSession, data_dir: str, sectors: Sequence[str] = ("Technology", INDEX_SECTOR)
+    spark: SparkSession, data_dir: Folders, sectors: Sequence[str] = ("Technology", INDEX_SECTOR)
 ) -> DataFrame:
     """The yearly mean close of each watchlist's tickers in ``sectors``. An empty list filters by sector only."""
     inputs = Inputs(spark, data_dir)
@@ -34,7 +35,16 @@ def yearly_avg_for_selection(
     return answers.select("watchlist_id", "year", "ticker", "avg_price")
 
 
-def watchlist_vs_index(spark: SparkSession, data_dir: str, index: str = "^ZQX") -> DataFrame:
+def watchlist_vs_index(spark: SparkSession, data_dir: Folders, index: str) -> DataFrame:
     """Holding each watchlist's tickers in equal stakes against holding ``index``, over a year and a half."""
     inputs = Inputs(spark, data_dir)
     return watchlists.growth_against_index(inputs.watchlists, inputs.companies, inputs.prices, index)
+
+
+def watchlist_best_model(spark: SparkSession, data_dir: Folders, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
+    """Rank the models for each watchlist, each at the threshold that does best on the list's own tickers."""
+    inputs = Inputs(spark, data_dir)
+    scored = trades.with_outcome(inputs.scores, trades.outcomes(inputs.prices))
+    report = performance.watchlist_report(scored, inputs.watchlists, inputs.companies, strategy)
+    shown = ["threshold", "total_trades", "sharpe_ratio", "hit_rate", "total_return", "max_drawdown", "model_rank"]
+    return performance.best_models(report).select("watchlist_id", "model_name", *shown)

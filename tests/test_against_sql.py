@@ -6,19 +6,21 @@ import pkgutil
 import pytest
 
 from quotemill import plans, streaming
+from quotemill.plans import presets
 from quotemill.session import run_together
 from tests.support import assert_same_rows, run_sql
 
 
 def jobs_with_sql():
-    """Pair each statement ``NAME`` in a module ``x_sql`` with the job ``name`` in ``x``."""
+    """Pair each statement ``NAME`` in a module ``x_sql`` with the job ``name`` in ``x``, or with its preset."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
                 jobs = importlib.import_module(module.name.removesuffix("_sql"))
                 for name, statement in vars(importlib.import_module(module.name)).items():
                     if name.isupper() and not name.startswith("_"):
-                        yield pytest.param(getattr(jobs, name.lower()), statement, id=name.lower())
+                        job = getattr(presets, name.lower(), getattr(jobs, name.lower()))
+                        yield pytest.param(job, statement, id=name.lower())
 
 
 @pytest.mark.parametrize(("job", "statement"), list(jobs_with_sql()))
