@@ -9,7 +9,7 @@ from quotemill.functions.dates import utc_hour
 from quotemill.operators.companies import latest_companies, rejected_listings
 from quotemill.operators.features import TREND_COLUMNS, TREND_INDICATORS, TREND_MEMORY
 from quotemill.operators.indicators import of_last_bar
-from quotemill.operators.keys import has_key, latest
+from quotemill.operators.keys import has_key, latest, may_match
 from quotemill.operators.quotes import clean_prices, keyless_quotes, latest_quotes
 from quotemill.operators.ranking import first_per_group
 from quotemill.schemas import BAR_KEY, BARS, COMPANIES, COMPANY_KEY, LISTING_RECENCY, QUOTE_RECENCY
@@ -27,10 +27,7 @@ LATEST_INDICATORS = (
     "quoted BOOLEAN"
 )
 
-SEEN_KEY = ("id_block", "download_id", "hour_start")
-SEEN_QUOTES = (
-    "id_block BIGINT, download_id BIGINT, hour_start TIMESTAMP, seen BIGINT, keyless BIGINT, no_close BIGINT"
-)
+LOAD_COUNTS = "hour_start TIMESTAMP, n_rows BIGINT, n_downloads BIGINT, n_keyless BIGINT, n_missing_close BIGINT"
 
 
 def live_prices(quotes: DataFrame, workspace: Workspace, stored: DataFrame) -> LiveTable:
@@ -69,14 +66,15 @@ def live_indicators(quotes: DataFrame, workspace: Workspace, stored: DataFrame)
     """Every ticker's latest averages, MACD and RSI; ``quoted`` tells whether the stream has named it.
 
     Bars are never deleted, so one that is not among a ticker's last 100 can never matter again. The table
-    keeps just those, and a batch recomputes only its own tickers.
+    keeps just those, sorted by ticker, and a batch reads and recomputes only its own tickers.
     """
     table = workspace.table("latest_indicators", LATEST_INDICATORS, ["ticker"])
     history = stored.selectExpr("*", "timestamp(NULL) AS fetched_at", "bigint(NULL) AS quote_id")
-    table.create_if_missing(_latest_indicators(history, quoted=False))
+    table.create_if_missing(_latest_indicators(history, quoted=False).sortWithinPartitions("ticker"))
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        known = table.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
+        tickers = batch.select("ticker").distinct()
+        known = table.read().where(may_match(tickers, "ticker")).join(tickers, "ticker", "left_semi")
         versions = batch.select("ticker", *TAIL_FIELDS).unionByName(known.select("ticker", F.inline("tail")))
         return _latest_indicators(latest(versions, BAR_KEY, QUOTE_RECENCY), quoted=True)
 
@@ -98,30 +96,23 @@ def live_freshness(quotes: DataFrame, workspace: Workspace) -> LiveTable:
     return LiveTable(freshness, workspace.table("ticker_freshness", FRESHNESS, ["ticker"]))
 
 
-def live_seen_quotes(quotes: DataFrame, workspace: Workspace) -> LiveTable:
-    """Which quotes have arrived and which of them are faulty, as one bit each, for `hourly_load_counts`.
+def live_load_counts(quotes: DataFrame, workspace: Workspace) -> LiveTable:
+    """Rows, downloads and faulty rows per hour of fetch time. A batch writes only the hours that it changes.
 
-    Setting a bit twice changes nothing, so repeats count once however far apart they come. A download's
-    landing numbers lie close together, and 64 of them share a row of state.
+    Each row announces its quote and its download. Only the first announcement of either is counted, however late a
+    repeat comes, so their numbers stay in the state for good.
     """
-    bit = "shiftleft(1L, int(quote_id & 63))"
-    masks = (
-        quotes.withColumns({"id_block": F.shiftright("quote_id", 6), "hour_start": utc_hour("fetched_at")})
-        .groupBy(*SEEN_KEY)
-        .agg(
-            F.expr(f"bit_or({bit}) AS seen"),
-            F.expr(f"bit_or(if(date IS NULL OR ticker IS NULL, {bit}, 0)) AS keyless"),
-            F.expr(f"bit_or(if(close IS NULL OR isnan(close), {bit}, 0)) AS no_close"),
-        )
+    announced = quotes.select(
+        utc_hour("fetched_at").alias("hour_start"),
+        F.expr("stack(2, true, quote_id, false, download_id) AS (is_quote, number)"),
+        (~has_key(BAR_KEY)).alias("keyless"),
+        F.expr("close IS NULL OR isnan(close) AS no_close"),
     )
-    return LiveTable(masks, workspace.table("seen_quotes", SEEN_QUOTES, SEEN_KEY))
-
-
-def hourly_load_counts(seen_quotes: DataFrame) -> DataFrame:
-    """Rows, downloads and faulty rows per hour of fetch time."""
-    return seen_quotes.groupBy("hour_start").agg(
-        F.expr("sum(bit_count(seen)) AS n_rows"),
-        F.expr("count(DISTINCT download_id) AS n_downloads"),
-        F.expr("sum(bit_count(keyless)) AS n_keyless"),
-        F.expr("sum(bit_count(no_close)) AS n_missing_close"),
+    first_times = announced.dropDuplicates(["hour_start", "is_quote", "number"])
+    counts = first_times.groupBy("hour_start").agg(
+        F.expr("count_if(is_quote) AS n_rows"),
+        F.expr("count_if(NOT is_quote) AS n_downloads"),
+        F.expr("count_if(is_quote AND keyless) AS n_keyless"),
+        F.expr("count_if(is_quote AND no_close) AS n_missing_close"),
     )
+    return LiveTable(counts, workspace.table("load_counts", LOAD_COUNTS, ["hour_start"]))

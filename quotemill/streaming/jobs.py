@@ -1,60 +1,66 @@
-"""Jobs that replay a stored feed through one of the streams and return its final table."""
+"""Jobs that replay a stored feed through one of the streams and return its table.
+
+A later run with the same ``out_dir`` goes on with the rows that the feed has gained.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.inputs import Inputs
-from quotemill.sources.workspace import Workspace
+from quotemill.sources.inputs import Folders, open_folders
 from quotemill.streaming import feeds, scores
-from quotemill.streaming.live import replay
+from quotemill.streaming.live import Replay
 
 
-def stream_upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_prices(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Keep the price table current from the quote stream, without letting late downloads replace newer ones."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.at(spark, out_dir)
-    return replay(inputs, "quote_feed", workspace, lambda rows: feeds.live_prices(rows, workspace, inputs.prices))
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    replay = Replay(inputs, "quote_feed", workspace.path("replays", "upsert_prices"))
+    return replay.through(lambda rows: feeds.live_prices(rows, workspace, inputs.prices))
 
 
-def stream_upsert_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_companies(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Keep the company table current from the stream of scraped rows."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.at(spark, out_dir)
-    return replay(
-        inputs, "company_feed", workspace, lambda rows: feeds.live_companies(rows, workspace, inputs.companies)
-    )
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    replay = Replay(inputs, "company_feed", workspace.path("replays", "upsert_companies"))
+    return replay.through(lambda rows: feeds.live_companies(rows, workspace, inputs.companies))
 
 
-def stream_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_indicators(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Keep the quoted tickers' latest moving averages, MACD and RSI current as bars arrive or are corrected."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.at(spark, out_dir)
-    indicators = replay(
-        inputs, "quote_feed", workspace, lambda rows: feeds.live_indicators(rows, workspace, inputs.prices)
-    )
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    replay = Replay(inputs, "quote_feed", workspace.path("replays", "indicators"))
+    indicators = replay.through(lambda rows: feeds.live_indicators(rows, workspace, inputs.prices))
     return indicators.where("quoted").drop("tail", "quoted")
 
 
-def stream_ticker_freshness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ticker_freshness(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Track each ticker's date range, latest close and last download while quotes stream in."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.at(spark, out_dir)
-    return replay(inputs, "quote_feed", workspace, lambda rows: feeds.live_freshness(rows, workspace))
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    replay = Replay(inputs, "quote_feed", workspace.path("replays", "ticker_freshness"), state_partitions)
+    return replay.through(lambda rows: feeds.live_freshness(rows, workspace))
 
 
-def stream_load_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_load_counts(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Count downloads, rows and faulty rows per hour of fetch time while quotes stream in."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.at(spark, out_dir)
-    seen = replay(inputs, "quote_feed", workspace, lambda rows: feeds.live_seen_quotes(rows, workspace))
-    return feeds.hourly_load_counts(seen)
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    replay = Replay(inputs, "quote_feed", workspace.path("replays", "load_counts"), state_partitions)
+    return replay.through(lambda rows: feeds.live_load_counts(rows, workspace))
 
 
-def stream_trade_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trade_totals(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Keep running trade totals per model and threshold while scores stream in."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.at(spark, out_dir)
-    return replay(
-        inputs, "model_scores", workspace, lambda rows: scores.live_trade_totals(rows, workspace, inputs.prices)
-    )
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    replay = Replay(inputs, "model_scores", workspace.path("replays", "trade_totals"))
+    return scores.trade_totals(replay.through(lambda rows: scores.live_trade_sums(rows, workspace, inputs.prices)))
 
 
-def stream_daily_top_picks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_top_picks(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Keep each model's three best tickers for every day while scores stream in."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.at(spark, out_dir)
-    return replay(inputs, "model_scores", workspace, lambda rows: scores.live_daily_picks(rows, workspace))
+    inputs, workspace = open_folders(spark, data_dir, out_dir)
+    replay = Replay(inputs, "model_scores", workspace.path("replays", "daily_top_picks"))
+    return replay.through(lambda rows: scores.live_daily_picks(rows, workspace))

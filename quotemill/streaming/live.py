@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.schemas import INPUT_TABLES
-from quotemill.session import at_most, run_together
+from quotemill.session import configured, run_together
 from quotemill.sources.files import Files, parquet_writer
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import Table
 from quotemill.sources.versions import Versions
-from quotemill.sources.workspace import Workspace
 
 DELIVERIES = 3
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_SOURCES = "_sources.json"
 
 
 @dataclass(frozen=True)
@@ -31,63 +39,93 @@ class LiveTable:
     table: Table
     changes: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch
 
-    def writer(self) -> DataStreamWriter:
-        """The query, ready for a trigger and ``start()``. Its progress is saved beside the table."""
+    def catch_up(self, state_partitions: int | None = None) -> None:
+        """Start from the progress saved beside the table, process what has arrived since, and stop.
+
+        The table is compacted afterwards if that is due, never inside a batch. Any state is kept in RocksDB, in
+        ``state_partitions`` parts, by default one per core. The first start fixes that number for good.
+        """
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             self.table.upsert(self.changes(batch, batch_id), check_key=False)
 
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(apply)
-        return writer.option("checkpointLocation", f"{self.table.path}/progress")
-
-    def catch_up(self) -> None:
-        """Start from the saved progress, process what has arrived since, and stop."""
-        self.writer().trigger(availableNow=True).start().awaitTermination()
+        spark = self.stream.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": state_partitions or spark.sparkContext.defaultParallelism}
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+        with configured(spark, STATE_ON_DISK | partitions):
+            query = writer.start(checkpointLocation=f"{self.table.path}/progress")
+        query.awaitTermination()
+        self.table.compact_if_due()
 
 
 def read_inbox(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``folder``, as a stream with the schema of ``feed``."""
+    """The Parquet files that arrive anywhere below ``folder``, however old, as a stream with the schema of ``feed``."""
     Files(spark).make_folder(folder)
-    return spark.readStream.schema(INPUT_TABLES[feed]).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(INPUT_TABLES[feed]).option("maxFileAge", "36500d")
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def _deal_out(rows: DataFrame, path: str, deliveries: int) -> str:
-    """The folder in which ``rows`` wait, dealt into one subfolder per delivery unless that was done before."""
-    prepared = Versions(rows.sparkSession, path)
-    if not any(prepared.published()):
-        with prepared.new() as folder:
-            dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
-            parquet_writer(dealt).partitionBy("delivery").save(folder)
-    return prepared.current()
-
-
-def replay(
-    inputs: Inputs,
-    feed: str,
-    workspace: Workspace,
-    attach: Callable[[DataFrame], LiveTable],
-    deliveries: int = DELIVERIES,
-) -> DataFrame:
-    """Send a stored feed through a stream and return the table that results.
+@dataclass(frozen=True)
+class Replay:
+    """Sends the stored table ``feed`` through one stream, which has ``folder`` to itself.
 
-    The rows arrive unchanged but out of order, in several deliveries. The stream is started anew for each, as
-    a scheduled job would be. A replay that was stopped goes on with the deliveries that are left.
+    Every run takes the rows that the feed has gained since the last. They arrive unchanged but out of order, in
+    several ``deliveries``, and the stream is started anew for each, as a scheduled job would be.
     """
-    spark, rows = workspace.spark, inputs.declared(feed)
-    files, inbox = Files(spark), workspace.path("inbox", feed)
-    waiting, live = run_together(
-        spark,
-        lambda: _deal_out(rows, workspace.path("replay", feed), deliveries),
-        lambda: attach(read_inbox(spark, inbox, feed)),
-    )
-    left = [name for name in files.names_in(waiting) if name.startswith("delivery=")]
-
-    # Spark never merges the partitions of a stream's state, and each costs several files per batch.
-    useful_partitions = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    with at_most(spark, "spark.sql.shuffle.partitions", useful_partitions):
-        for name in left:
-            files.move(f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-            live.catch_up()
-        if not left:
-            live.catch_up()
-    return live.table.read()
+
+    inputs: Inputs
+    feed: str
+    folder: str
+    state_partitions: int | None = None
+    deliveries: int = DELIVERIES
+
+    def through(self, attach: Callable[[DataFrame], LiveTable]) -> DataFrame:
+        """Deliver what is new, and what a stopped run left, and return the table that results."""
+        spark = self.inputs.spark
+        rows = self.inputs.declared(self.feed)
+        _, live = run_together(
+            spark, lambda: self._deal_out(rows), lambda: attach(read_inbox(spark, self._inbox, self.feed))
+        )
+        waiting = self._waiting()
+        for delivery in waiting:
+            version, name = delivery.split("/")[-2:]
+            Files(spark).move(delivery, f"{self._inbox}/{version}-{name.replace('=', '-')}")
+            live.catch_up(self.state_partitions)
+        if not waiting:
+            live.catch_up(self.state_partitions)
+        return live.table.read()
+
+    @property
+    def _inbox(self) -> str:
+        return f"{self.folder}/inbox"
+
+    @property
+    def _dealt(self) -> Versions:
+        return Versions(self.inputs.spark, f"{self.folder}/dealt")
+
+    def _waiting(self) -> list[str]:
+        files = Files(self.inputs.spark)
+        names = ((version, name) for version in self._dealt.published() for name in files.names_in(version))
+        return sorted(f"{version}/{name}" for version, name in names if name.startswith("delivery="))
+
+    def _deal_out(self, rows: DataFrame) -> None:
+        """Prepare deliveries of the rows that no earlier one holds.
+
+        If the feed has only gained files, just those are read. If files were rewritten, its rows are compared.
+        """
+        files, reader = Files(self.inputs.spark), self.inputs.spark.read.schema(rows.schema)
+        last = next(self._dealt.published(), None)
+        known = json.loads(files.read(f"{last}/{_SOURCES}")) if last else {}
+        sources = {uri: files.stamp(uri) for uri in rows.inputFiles()}
+        if sources == known:
+            return
+        if not known.items() <= sources.items():
+            rows = rows.exceptAll(reader.parquet(self._inbox, *self._waiting(), recursiveFileLookup=True))
+        elif known:
+            added = sorted(map(unquote, sources.keys() - known.keys()))
+            rows = reader.parquet(*added, basePath="".join(added[0].rpartition(f"/{self.feed}.parquet/")[:2]))
+        files.make_folder(self._inbox)
+        with self._dealt.new() as folder:
+            dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % self.deliveries)
+            parquet_writer(dealt).partitionBy("delivery").save(folder)
+            files.write(f"{folder}/{_SOURCES}", json.dumps(sources).encode())

@@ -3,25 +3,72 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.operators import trades
+from quotemill.operators.features import FUTURE_GROWTH
+from quotemill.operators.keys import may_match
+from quotemill.operators.periods import between_dates, date_bounds
 from quotemill.operators.picks import MODEL_DAY, daily_top
-from quotemill.session import stage
+from quotemill.operators.trades import DEFAULT_STRATEGY, Strategy
+from quotemill.schemas import BAR_KEY
 from quotemill.sources.workspace import Workspace
 from quotemill.streaming.live import LiveTable
 
-TRADE_TOTALS = (
-    "model_name STRING, threshold DOUBLE, total_trades BIGINT, total_gross_pnl DOUBLE, total_net_pnl DOUBLE, "
-    "hit_rate DOUBLE, avg_trade_return DOUBLE"
+OUTCOMES = f"ticker STRING, date DATE, {FUTURE_GROWTH} DOUBLE"
+TRADE_SUMS = (
+    "model_name STRING, threshold DOUBLE, n_trades BIGINT, n_priced BIGINT, n_hits BIGINT, gross_pnl DOUBLE, "
+    "net_pnl DOUBLE, last_batch BIGINT"
 )
+# What one trade adds to each of the sums.
+_PER_TRADE = {
+    "n_trades": "1",
+    "n_priced": "int(net_pnl IS NOT NULL)",
+    "n_hits": "trade_success",
+    "gross_pnl": "coalesce(gross_pnl, 0)",
+    "net_pnl": "coalesce(net_pnl, 0)",
+}
 DAILY_PICKS = "model_name STRING, date DATE, score_rank INT, ticker STRING, score DOUBLE"
 
 
-def live_trade_totals(scores: DataFrame, workspace: Workspace, bars: DataFrame) -> LiveTable:
-    """Running totals per model and threshold. The bars' future growth is worked out once, not per batch."""
+def live_trade_sums(
+    scores: DataFrame, workspace: Workspace, bars: DataFrame, strategy: Strategy = DEFAULT_STRATEGY
+) -> LiveTable:
+    """Running sums per model and threshold, for `trade_totals`.
+
+    The bars' future growth is stored once, in date order, and a batch reads only that of its own dates and tickers.
+    A row remembers the last batch that it counts, so a batch that comes again adds nothing.
+    """
     key = ["model_name", "threshold"]
-    priced = trades.priced_trades(trades.with_outcome(scores, stage(trades.outcomes(bars))))
-    return LiveTable(trades.trade_totals(priced, key), workspace.table("trade_totals", TRADE_TOTALS, key))
+    table, outcomes = workspace.table("trade_sums", TRADE_SUMS, key), workspace.table("outcomes", OUTCOMES, BAR_KEY)
+    outcomes.create_if_missing(trades.outcomes(bars).repartitionByRange("date").sortWithinPartitions("date", "ticker"))
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        near = between_dates(outcomes.read(), *date_bounds(batch)).where(may_match(batch, "ticker"))
+        priced = trades.priced_trades(trades.with_outcome(batch, near), strategy)
+        added = priced.selectExpr(*key, *(f"{value} AS {name}" for name, value in _PER_TRADE.items()))
+        return (
+            added.unionByName(table.read(), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(*(F.sum(name).alias(name) for name in _PER_TRADE), F.max("last_batch").alias("counted"))
+            .where(f"counted IS DISTINCT FROM {batch_id}")
+            .withColumn("last_batch", F.lit(batch_id))
+        )
+
+    return LiveTable(scores, table, changes)
+
+
+def trade_totals(sums: DataFrame) -> DataFrame:
+    """Count, profit, hit rate in percent and mean profit, from the table of `live_trade_sums`."""
+    return sums.selectExpr(
+        "model_name",
+        "threshold",
+        "n_trades AS total_trades",
+        "gross_pnl AS total_gross_pnl",
+        "net_pnl AS total_net_pnl",
+        "100 * (n_hits / n_trades) AS hit_rate",
+        "try_divide(net_pnl, n_priced) AS avg_trade_return",
+    )
 
 
 def live_daily_picks(scores: DataFrame, workspace: Workspace) -> LiveTable:

@@ -6,10 +6,23 @@ import re
 
 import pytest
 
-from quotemill.operators import features, quotes
-from quotemill.operators.watchlists import restrict_to
-from quotemill.plans import enrichment, exploration, loads, model_inputs, price_extracts, signals, watchlists
+from quotemill.ml import inputs as model_input
+from quotemill.operators import features, quotes, trades
+from quotemill.operators.watchlists import latest_bars_of, restrict_to
+from quotemill.plans import (
+    company_extracts,
+    exploration,
+    loads,
+    model_inputs,
+    presets,
+    price_extracts,
+    signals,
+    watchlists,
+)
 from quotemill.sources.inputs import Inputs
+from quotemill.sources.workspace import Workspace
+from quotemill.streaming import feeds, scores
+from tests.support import day
 
 
 def plan_of(frame):
@@ -48,14 +61,70 @@ def test_repeated_quotes_are_dropped_before_any_shuffle_and_never_gathered_by_ti
 
 
 def test_filters_and_projections_reach_the_scan(spark, small_data):
-    assert "EqualTo(ticker,KVQR)" in plan_of(enrichment.ticker_history(spark, small_data))
+    assert "EqualTo(ticker,KVQR)" in plan_of(presets.ticker_history(spark, small_data))
     assert "GreaterThanOrEqual(date,2024-10-01)" in plan_of(exploration.recent_price_means(spark, small_data))
     trades = plan_of(signals.trade_pnl(spark, small_data))
     assert "GreaterThanOrEqual(score,0.5)" in trades and "struct<date:date,ticker:string,close:double>" in trades
 
 
-def test_unwatched_tickers_files_are_skipped(spark, small_data):
-    assert "dynamicpruningexpression(symbol" in plan_of(price_extracts.ingest_quote_files(spark, small_data))
+def last_arguments(monkeypatch, owner, name):
+    """A list that receives the last argument of every call."""
+    seen, original = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *arguments: seen.append(arguments[-1]) or original(*arguments))
+    return seen
+
+
+def test_unwatched_tickers_files_are_skipped_by_the_result_and_the_report(spark, small_data, monkeypatch):
+    reports = last_arguments(monkeypatch, Workspace, "report")
+    for rows in (presets.ingest_quote_files(spark, small_data), reports[0]):
+        assert "dynamicpruningexpression(symbol" in plan_of(rows)
+
+
+def test_a_small_universe_thins_the_quotes_before_they_are_sorted(spark, small_data):
+    inputs = Inputs(spark, small_data)
+    steps = operators(latest_bars_of(inputs.quotes, inputs.companies))
+    assert steps.index("BroadcastHashJoin") < steps.index("Sort") < steps.index("Exchange")
+
+
+@pytest.mark.parametrize("job", [signals.recent_period_report, signals.validated_threshold])
+def test_reports_on_late_periods_skip_the_early_bars(spark, small_data, monkeypatch, job):
+    priced = last_arguments(monkeypatch, trades, "outcomes")
+    job(spark, small_data)
+    assert "GreaterThanOrEqual(date," in plan_of(*priced)
+
+
+@pytest.mark.parametrize("job", [price_extracts.union_price_files, company_extracts.offline_extract_companies])
+def test_cached_files_are_parsed_once(spark, small_data, job):
+    assert "content" not in plan_of(job(spark, small_data))
+
+
+def test_correlations_do_not_derive_the_features_again(spark, small_data, monkeypatch):
+    correlated = last_arguments(monkeypatch, model_input, "label_correlations")
+    model_inputs.label_correlation(spark, small_data)
+    assert "Window" not in operators(*correlated)
+
+
+def test_only_cells_with_references_go_to_python(spark, small_data):
+    cells = company_extracts.html_first_table(spark, small_data)
+    assert operators(cells).count("ArrowEvalPython") == 1
+    assert re.search(r"decode\(array_distinct\(filter\(.*Contains\(.*&", plan_of(cells))
+
+
+def test_reading_a_live_table_passes_the_unchanged_rows_through(inputs, tmp_path):
+    live = feeds.live_prices(inputs.quotes, Workspace.at(inputs.spark, tmp_path), inputs.prices)
+    live.table.upsert(live.changes(inputs.quotes.limit(5), 0))
+    changed, _, unchanged = plan_of(live.table.read()).partition("\n\n")[0].partition("\n   +- ")
+    assert "LeftSemi" in changed and "LeftAnti" in unchanged and "Window" not in unchanged
+
+
+def test_a_small_batch_reads_only_its_own_part_of_the_stored_tables(inputs, tmp_path):
+    workspace = Workspace.at(inputs.spark, tmp_path)
+    batch = inputs.quotes.where("ticker = 'KVQR'")
+    plan = plan_of(feeds.live_indicators(batch, workspace, inputs.prices).changes(batch, 0))
+    assert re.search(r"EqualTo\(ticker,KVQR\).*\nReadSchema: struct<ticker:string,tail:", plan)
+    batch = inputs.spark.createDataFrame([("model", day(0), "KVQR", 0.9)], inputs.scores.schema)
+    plan = plan_of(scores.live_trade_sums(batch, workspace, inputs.prices).changes(batch, 0))
+    assert "LessThanOrEqual(date,2024-01-01), EqualTo(ticker,KVQR)" in plan
 
 
 @pytest.mark.parametrize(
@@ -64,7 +133,7 @@ def test_unwatched_tickers_files_are_skipped(spark, small_data):
         watchlists.resolve_universe,
         watchlists.missing_tickers,
         watchlists.yearly_avg_for_selection,
-        watchlists.watchlist_vs_index,
+        presets.watchlist_vs_index,
         loads.listing_changes,
         model_inputs.split_summary,
         signals.threshold_report_daily,

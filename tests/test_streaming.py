@@ -1,25 +1,51 @@
-"""A stream that crashes between writing a batch and saving its progress loses and doubles nothing."""
+"""Streams lose and double nothing: after a crash, on a feed that has grown, and with late or repeated rows."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill.operators.keys import union_by_name
 from quotemill.plans.company_extracts import clean_companies
+from quotemill.session import run_together
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import Table
 from quotemill.sources.workspace import Workspace
 from quotemill.streaming import feeds, jobs, jobs_sql
 from quotemill.streaming.live import DELIVERIES, read_inbox
-from tests.support import assert_same_rows, fail_on_call, run_sql
+from tests import awkward_tables
+from tests.support import assert_same_rows, fail_on_call, run_sql, write_tables
 
+STREAMS = [name for name in vars(jobs) if name.startswith("stream_")]
 
-@pytest.mark.parametrize("name", [name for name in vars(jobs) if name.startswith("stream_")])
+
+def assert_complete(spark, name, data, out):
+    assert_same_rows(getattr(jobs, name)(spark, data, out), run_sql(getattr(jobs_sql, name.upper()), data))
+
+
+@pytest.mark.parametrize("name", STREAMS)
 def test_restart_after_a_crash(spark, awkward_data, tmp_path, monkeypatch, name):
     fail_on_call(monkeypatch, Table, "upsert", 2, afterwards=True)
     with pytest.raises(StreamingQueryException, match="crash"):
         getattr(jobs, name)(spark, awkward_data, tmp_path)
-    resumed = getattr(jobs, name)(spark, awkward_data, tmp_path)
-    assert_same_rows(resumed, run_sql(getattr(jobs_sql, name.upper()), awkward_data))
+    assert_complete(spark, name, awkward_data, tmp_path)
+
+
+def test_all_streams_share_a_workspace_and_catch_up_with_feeds_that_were_rewritten(spark, tmp_path):
+    tables, out = awkward_tables.build(), tmp_path / "out"
+    parts = {feed: tables[feed][::2] for feed in ("quote_feed", "company_feed", "model_scores")}
+    for content in (tables | parts, tables):
+        data = write_tables(tmp_path / "data", **content)
+        run_together(spark, *(lambda name=name: assert_complete(spark, name, data, out) for name in STREAMS))
+    batches = [len(list(commits.glob("[0-9]*"))) for commits in out.glob("tables/*/progress/commits")]
+    assert batches == [2 * DELIVERIES] * len(STREAMS)
+
+
+def test_files_that_a_feed_gains_are_streamed_once(spark, awkward_data, tmp_path):
+    scores, data = Inputs(spark, awkward_data).scores, f"{tmp_path}/my data"
+    for part in ("day(date) < 20", "day(date) >= 20", None):
+        if part:
+            scores.where(part).write.parquet(f"{data}/model_scores.parquet", mode="append")
+        totals = jobs.stream_trade_totals(spark, [data, awkward_data], tmp_path / "out")
+    assert_same_rows(totals, run_sql(jobs_sql.STREAM_TRADE_TOTALS, awkward_data))
 
 
 def test_a_stream_quarantines_the_same_rows_as_the_batch_job(spark, awkward_data, tmp_path):
@@ -37,11 +63,11 @@ def test_a_stream_quarantines_the_same_rows_as_the_batch_job(spark, awkward_data
 def test_late_and_repeated_deliveries_change_nothing(spark, awkward_data, tmp_path):
     inputs, workspace, inbox = Inputs(spark, awkward_data), Workspace.at(spark, tmp_path), f"{tmp_path}/inbox"
     quotes = read_inbox(spark, inbox, "quote_feed")
-    prices, seen = feeds.live_prices(quotes, workspace, inputs.prices), feeds.live_seen_quotes(quotes, workspace)
+    prices, counts = feeds.live_prices(quotes, workspace, inputs.prices), feeds.live_load_counts(quotes, workspace)
     newest = inputs.quotes.orderBy("fetched_at", ascending=False).limit(500)
     for number, delivery in enumerate([newest, inputs.quotes]):
         delivery.write.parquet(f"{inbox}/{number}")
         prices.catch_up()
-        seen.catch_up()
+        counts.catch_up(state_partitions=2)
     assert_same_rows(prices.table.read(), run_sql(jobs_sql.STREAM_UPSERT_PRICES, awkward_data))
-    assert_same_rows(feeds.hourly_load_counts(seen.table.read()), run_sql(jobs_sql.STREAM_LOAD_COUNTS, awkward_data))
+    assert_same_rows(counts.table.read(), run_sql(jobs_sql.STREAM_LOAD_COUNTS, awkward_data))
