@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.joins import salted_join
+from quotemill.operators.joins import salted_join
 from quotemill.session import stage
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm import templates
-from quotemill.llm.joins import broadcast_if_small, join_lookup, row_key, with_row_key
+from quotemill.llm.joins import row_key, with_row_key
 from quotemill.llm.texts import map_texts, valid_text
+from quotemill.operators.joins import broadcast_if_small, join_lookup
 from quotemill.session import stage
 
 # The Bloom filter has about 2**10 bits per window, but never more than 2**28 bits, which is 32 MB.

@@ -1,18 +1,12 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joining verdicts back to the rows that they are about."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import as_column
 
-# A lookup table is broadcast only if it takes at most this many bytes as JSON. The setting overrides the default.
-BROADCAST_BYTES_SETTING, BROADCAST_BYTES = "spark.quotemill.broadcastBytes", 16 << 20
-SALTS = 1024
-
 
 def row_key(identifier: Column | str, content: Column | str) -> Column:
     """A short join key that tells rows apart even if their identifiers are null or repeated."""
@@ -22,35 +16,3 @@ def row_key(identifier: Column | str, content: Column | str) -> Column:
 def with_row_key(rows: DataFrame, identifier: str, content: str) -> DataFrame:
     """Each row as the struct ``row``, in which no name can clash, beside its ``key``."""
     return rows.select(F.struct("*").alias("row"), row_key(identifier, content).alias("key"))
-
-
-def _fits_a_broadcast(lookup: DataFrame) -> bool:
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    return (lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a staged table and hint a broadcast if it is within the bound."""
-    return F.broadcast(lookup) if _fits_a_broadcast(lookup) else lookup
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join that deals each key's ``rows`` into shares by the column ``spread_by``.
-
-    A ``lookup`` row is copied only to the shares that its key occupies, so rare keys are not multiplied.
-    ``rows`` is read twice.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join a staged ``lookup``: by broadcast if it is measured to be small, else by ``salted_join``."""
-    if _fits_a_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)

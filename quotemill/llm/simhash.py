@@ -24,9 +24,10 @@ from xxhash import xxh64_intdigest
 from quotemill.functions.columns import as_column
 from quotemill.llm.components import connected_components
 from quotemill.llm.hamming_links import hamming_links
-from quotemill.llm.joins import broadcast_if_small, join_lookup, row_key, salted_join, with_row_key
+from quotemill.llm.joins import row_key, with_row_key
 from quotemill.llm.pigeonhole import BITS, choose_partitions
 from quotemill.llm.texts import map_texts, pieces
+from quotemill.operators.joins import broadcast_if_small, join_lookup, salted_join
 from quotemill.operators.ranking import first_per_group
 from quotemill.session import stage
 

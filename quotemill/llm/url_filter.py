@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import as_column
-from quotemill.llm.joins import broadcast_if_small, row_key, with_row_key
+from quotemill.llm.joins import row_key, with_row_key
 from quotemill.llm.texts import valid_text
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.session import ship_package, stage
 
 RULE_COLUMNS = "host string, path string, verdict string"

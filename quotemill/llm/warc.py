@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.functions.columns import as_column
-from quotemill.llm.joins import broadcast_if_small, join_lookup, salted_join
 from quotemill.llm.texts import portions, valid_text
 from quotemill.llm.warc_format import CHUNK_BYTES, Gap, Record, encode_record, salvage, sha1_base32
+from quotemill.operators.joins import broadcast_if_small, join_lookup, salted_join
 from quotemill.session import ship_package, stage
 from quotemill.sources.files import Files
 
