@@ -45,7 +45,7 @@ def windows_of(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
 
 @dataclass(frozen=True)
 class HuffmanTree:
-    """Per symbol, the branches on its path and how many they are. Branches 2n and 2n + 1 leave the fork n."""
+    """Per symbol, a column of the branches on its path, and their number. Branches 2n and 2n + 1 leave fork n."""
 
     paths: np.ndarray
     depths: np.ndarray
@@ -64,7 +64,11 @@ class HuffmanTree:
             heapq.heappush(subtrees, (left_count + right_count, left + right))
         depths = [len(path) for path in paths]
         table = np.array([path + [0] * (max(depths) - len(path)) for path in paths])
-        return cls(table, np.array([*depths, 0], np.uint8), np.array(log_odds))
+        return cls(table.T.copy(), np.array([*depths, 0], np.uint8), np.array(log_odds))
+
+    @property
+    def symbols(self) -> int:
+        return self.paths.shape[1]
 
     def paths_to(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each depth, the places of the symbols that have it and their branches. Padding has no path."""
@@ -72,7 +76,7 @@ class HuffmanTree:
         order, ends = np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))
         for depth in np.flatnonzero(np.diff(ends)) + 1:
             places = order[ends[depth - 1] : ends[depth]]
-            yield places, self.paths[symbols.take(places), :depth]
+            yield places, self.paths[:depth].take(symbols.take(places), axis=1)
 
 
 class Layers(NamedTuple):
@@ -112,18 +116,20 @@ class _Activations(NamedTuple):
 
 
 def _forward(layers: Layers, windows: np.ndarray) -> _Activations:
-    """With one head, the projections of keys and values are part of ``query`` and ``from_context``."""
-    embedded = layers.embeddings.take(windows[:, :WINDOW], axis=0)
-    current = embedded[:, -STRIDE:].reshape(-1, WIDTH)
-    queries = (current @ layers.query).reshape(-1, STRIDE, WIDTH)
+    """With one head, the projections of keys and values are part of ``query`` and ``from_context``.
+
+    What depends on the current symbol alone is worked out once per symbol and then looked up.
+    """
+    embedded, symbols = layers.embeddings.take(windows[:, :WINDOW], axis=0), windows[:, -STRIDE - 1 : -1].ravel()
+    current = layers.embeddings.take(symbols, axis=0)
+    queries = (layers.embeddings @ layers.query).take(symbols, axis=0).reshape(-1, STRIDE, WIDTH)
     attention = queries @ embedded.mT
     np.exp(attention.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=attention), out=attention)
     attention *= _CAUSAL_MASK * np.exp(layers.distance_bias[_DISTANCES])
     attention /= (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)).reshape(-1, STRIDE, 1)
     context = (attention @ embedded).reshape(-1, WIDTH)
-    hidden = current @ layers.from_symbol
-    hidden += context @ layers.from_context
-    hidden += layers.hidden_bias
+    hidden = context @ layers.from_context
+    hidden += (layers.embeddings @ layers.from_symbol + layers.hidden_bias).take(symbols, axis=0)
     np.maximum(hidden, 0, out=hidden)
     return _Activations(embedded, current, queries, attention, context, hidden, hidden @ layers.to_state + current)
 
@@ -151,7 +157,7 @@ class Network:
         return network
 
     def layers(self) -> Layers:
-        return Layers.of(self.weights, len(self.tree.paths))
+        return Layers.of(self.weights, self.tree.symbols)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each window's last ``STRIDE`` symbols; 0 for padding."""
@@ -162,23 +168,23 @@ class Network:
             batch = windows[start : start + SCORING_WINDOWS]
             states = _forward(layers, batch).states
             for places, branches in self.tree.paths_to(batch[:, -STRIDE:].ravel()):
-                log_odds = np.einsum("bpw,pw->bp", against.take(branches.T, axis=0), states.take(places, axis=0))
-                odds = np.exp(np.minimum(log_odds + bias_against.take(branches.T), _MAX_EXPONENT))
-                result[start * STRIDE + places] = -np.log(np.prod(1 + odds, axis=0, dtype=np.float64))
+                log_odds = np.einsum("bpw,pw->bp", against.take(branches, axis=0), states.take(places, axis=0))
+                odds = np.exp(np.minimum(log_odds + bias_against.take(branches), _MAX_EXPONENT))
+                result[start * STRIDE + places] = -np.log((1 + odds).astype(np.float64).prod(axis=0))
         return result.reshape(-1, STRIDE)
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the sum of ``log_probabilities`` with respect to ``weights``."""
         layers, flat = self.layers(), np.zeros_like(self.weights)
-        slopes, seen = Layers.of(flat, len(self.tree.paths)), _forward(layers, windows)
+        slopes, seen = Layers.of(flat, self.tree.symbols), _forward(layers, windows)
         at_states = np.zeros_like(seen.states)
         for places, branches in self.tree.paths_to(windows[:, -STRIDE:].ravel()):
             forks, states = branches >> 1, seen.states.take(places, axis=0)
             vectors = layers.forks.take(forks, axis=0)
-            log_odds = np.einsum("pbw,pw->pb", vectors, states) + layers.fork_bias.take(forks)
+            log_odds = np.einsum("bpw,pw->bp", vectors, states) + layers.fork_bias.take(forks)
             surprise = (branches & 1 == 0) - (0.5 + 0.5 * np.tanh(0.5 * log_odds))
-            at_states[places] = np.einsum("pb,pbw->pw", surprise, vectors)
-            _add_rows(slopes.forks, forks, surprise[:, :, None] * states[:, None])
+            at_states[places] = np.einsum("bp,bpw->pw", surprise, vectors)
+            _add_rows(slopes.forks, forks, surprise[:, :, None] * states)
             np.add.at(slopes.fork_bias, forks.ravel(), surprise.ravel())
 
         at_hidden = at_states @ layers.to_state.T * (seen.hidden > 0)
@@ -203,8 +209,9 @@ class Network:
         random = np.random.default_rng(seed)
         order = np.concatenate([random.permutation(len(windows)) for _ in range(epochs)])
         batches = np.array_split(order, -(-len(order) // TRAINING_WINDOWS))
-        network = replace(self, weights=self.weights.copy())
-        mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        # An unpickled array has its own copy of its type, with which ``np.add.at`` is many times as slow.
+        network = replace(self, weights=self.weights.view(np.float32).copy())
+        mean, square = np.zeros_like(network.weights), np.zeros_like(network.weights)
         for step, batch in enumerate(batches, 1):
             slope = network.gradient(windows[batch])
             mean += 0.1 * (slope - mean)
