@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import as_column
-from quotemill.session import ship_package, stage
+from quotemill.llm.texts import prepare_workers
+from quotemill.session import stage
 
 SPLITTER_BYTES = 16
 
@@ -78,7 +79,7 @@ class ExactDedup:
             .withColumn("content", content)
             .select(identifier.alias("id"), carried.alias("carried"), "content", "rest")
         )
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         schema = ordered.select("id", "carried", F.array("id").alias("members"), "content").schema.toNullable()
         return _stitch(ordered.mapInArrow(_compare_neighbours, schema))
 

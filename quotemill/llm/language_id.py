@@ -25,9 +25,9 @@ from xxhash import xxh64_intdigest
 
 from quotemill.functions.columns import as_column
 from quotemill.llm.suffix_automaton import PADDING, CrossParser
-from quotemill.llm.texts import map_texts, pieces, portions, valid_text
+from quotemill.llm.texts import map_texts, pieces, portions, prepare_workers, valid_text
 from quotemill.operators.ranking import first_per_group
-from quotemill.session import ship_package, stage
+from quotemill.session import stage
 
 UNDETERMINED = "und"
 PASSAGE_BYTES = 128
@@ -73,7 +73,7 @@ class LanguageIdentifier:
         and the order of rows do not matter. It has at most ``bytes_per_language``, and at most an equal share of
         ``bytes_in_all``. That bounds the model, which takes about 200 bytes per sampled byte of Latin script.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         limit = bytes_per_language // PASSAGE_BYTES
         passages = stage(
             docs.select(as_column(language_column).cast("string").alias("lang"), valid_text(text_column).alias("text"))

@@ -18,10 +18,21 @@ from quotemill.functions.columns import as_column
 from quotemill.session import ship_package
 
 PORTION_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _SPACE = {str: re.compile(r"\s"), bytes: re.compile(rb"\s")}
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and bound the session's Arrow batches unless the caller has chosen a size.
+
+    Spark's default lets a batch of documents grow to 64 MB, of which the JVM and Python each hold several copies.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def valid_text(column: Column | str) -> Column:
     """A text that Python can decode: null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(as_column(column)), F.lit(""))
@@ -57,7 +68,7 @@ def map_texts(
     text: Column, function: Callable[[pa.Array], pa.Array | np.ndarray | list], result: str, size: int = PORTION_BYTES
 ) -> Column:
     """Apply ``function``, which gives one value of the SQL type ``result`` per text, to a column without nulls."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.functions.columns import as_column
-from quotemill.llm.texts import portions, valid_text
+from quotemill.llm.texts import portions, prepare_workers, valid_text
 from quotemill.llm.warc_format import CHUNK_BYTES, Gap, Record, encode_record, salvage, sha1_base32
 from quotemill.operators.joins import broadcast_if_small, join_lookup, salted_join
-from quotemill.session import ship_package, stage
+from quotemill.session import stage
 from quotemill.sources.files import Files
 
 ARCHIVE_BYTES = 1 << 30
@@ -88,7 +88,7 @@ class WarcWriter:
         key = F.struct(as_column(self.id_column).alias("id"), F.unhex(F.sha2(payload, 256)).alias("digest"))
         rows = pages.select(key.alias("key"), url.alias("url"), payload.alias("payload"))
         date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        ship_package(spark)
+        prepare_workers(spark)
         write_task = partial(_write_archives, files.uri(folder), date, self.archive_bytes)
         marked = rows.join(broadcast_if_small(self._copies(rows)), "key", "left")
         manifest = stage(marked.mapInArrow(write_task, from_arrow_schema(_MANIFEST)))
@@ -113,7 +113,7 @@ def scan_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RE
     any damage, even if records were saved from it. A record beyond ``max_record_bytes`` is a gap too. A revisit has
     no ``payload``, but the length and digest of the one that it stands for.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     archives = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("uri"))
     return archives.mapInArrow(partial(_scan_archives, max_record_bytes), from_arrow_schema(_SCAN))
 

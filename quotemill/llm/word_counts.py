@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.subwords import Words
-from quotemill.llm.texts import portions
-from quotemill.session import ship_package, stage
+from quotemill.llm.texts import portions, prepare_workers
+from quotemill.session import stage
 
 SMOOTHING = 0.5
 # Words are counted and encoded once per portion of this size, so larger portions save work but need more memory.
@@ -59,7 +59,7 @@ class WordCounts:
     @classmethod
     def of(cls, texts: DataFrame, frequent_bytes: int) -> WordCounts:
         """Count the words of ``text``. Rows with ``is_training`` are learned from; all decide what is frequent."""
-        ship_package(texts.sparkSession)
+        prepare_workers(texts.sparkSession)
         counted = texts.mapInArrow(_count_words, "word string, learned bigint, seen bigint")
         table = stage(counted.groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("seen").alias("seen")))
         band = F.floor(8 * F.log2("seen"))
