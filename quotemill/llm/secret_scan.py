@@ -22,7 +22,7 @@ from quotemill.functions.columns import as_column
 from quotemill.llm.secret_features import CANDIDATE_TYPE, Spelling, find_candidates
 from quotemill.llm.subwords import read_vocabulary
 from quotemill.llm.texts import map_texts, uniform_hash, valid_text
-from quotemill.session import stage
+from quotemill.session import fresh_folder, stage
 
 FINDING_COLUMNS = ("value", "before", "after", "path", "is_secret")
 # The forest sees this many of the most frequent path and neighbour words.
@@ -77,7 +77,10 @@ class SecretScanner:
         # The forest draws its bootstrap samples by position, so the rows get a fixed one.
         training = vectors.repartitionById(TRAINING_TASKS, F.hash("draw")).sortWithinPartitions("draw")
         forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
-        return replace(scanner, forest=forest.fit(training))
+        # A new forest holds on to its session, which cannot always be sent to executors. A saved one does not.
+        folder = fresh_folder(findings.sparkSession, "forest")
+        forest.fit(training).save(folder)
+        return replace(scanner, forest=RandomForestClassificationModel.load(folder))
 
     def judge(self, found: DataFrame) -> DataFrame:
         """Add to candidates or findings the ``probability`` that each is a real secret."""

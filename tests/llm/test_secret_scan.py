@@ -5,6 +5,7 @@ import string
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quotemill.llm.secret_features import Spelling, find_candidates
@@ -49,6 +50,11 @@ def test_false_alarms_are_removed_from_unseen_documents(spark, scanner):
     assert sorted(row.doc_id for row in found) == list(range(1000, 1300, 2))
 
 
+def test_a_scan_works_after_other_jobs_have_observed_metrics(spark, scanner):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(scanner.scan(documents(spark, labelled_rows([0]))).collect()) == 1
+
+
 def test_the_forest_does_not_depend_on_the_partitioning(spark, scanner):
     again = SecretScanner.fit(findings(spark, reversed(range(600))).repartition(5), max_examples=400, trees=20)
     assert_same_rows(*(each.judge(findings(spark, range(700, 730))) for each in (scanner, again)))
