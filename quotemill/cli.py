@@ -79,6 +79,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
