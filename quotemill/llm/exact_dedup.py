@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.columns import as_column
 from quotemill.llm.texts import prepare_workers
+from quotemill.operators.joins import salted_join
 from quotemill.session import stage
 
 SPLITTER_BYTES = 16
@@ -114,7 +115,8 @@ def _stitch(runs: DataFrame) -> DataFrame:
     totals = pieces.groupBy("content").agg(
         F.min_by("id", "run").alias("keep_id"), F.sum("size").alias("group_size"), F.min("run").alias("first_run")
     )
-    stitched = pieces.join(pieces.select("run", "content").join(totals, "content").drop("content"), "run")
+    per_run = salted_join(pieces.select("run", "content"), totals, ["content"], "run")
+    stitched = pieces.join(per_run.drop("content"), "run")
     return stitched.selectExpr("carried", "members", "keep_id", "group_size", "run = first_run AS leads").union(
         whole.selectExpr("carried", "members", "id", "size", "true")
     )
