@@ -42,6 +42,7 @@ LOCAL_SETTINGS = {
 }
 
 _setup_lock = threading.RLock()
+_settings_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
 
@@ -70,7 +71,7 @@ def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change session settings for the length of a short block. Such blocks run one at a time."""
-    with _setup_lock:
+    with _settings_lock:
         previous = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
