@@ -2,7 +2,8 @@
 
 Every document gets a hash-random key, and the keys of a source are cut into ranges. A source's budget is some
 whole epochs and a rest. Prefix sums, first over the ranges and then over the sorted documents of the range in
-which the rest runs out, find the very token at which to cut. Only that range's documents are shuffled.
+which the rest runs out, find the very token at which to cut. Only that range's documents are shuffled, and
+many tasks share their sort and their sums, even if all of them are repeats of one row.
 
 A token is a run of characters other than ASCII white space, so a null or blank text has none and is never taken.
 A null source is a source of its own. Repeated rows each count, and stand side by side in the random order.
@@ -25,6 +26,8 @@ from quotemill.session import stage
 # The first bits of a key name its range: 4,096 ranges per source.
 RANGE_BITS = 12
 
+_RANDOM_ORDER = ("key", "variant", "serial")
+
 
 def token_count(text: Column) -> Column:
     """How many tokens a text has."""
@@ -36,6 +39,28 @@ def first_tokens(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, count.cast("int")), "")
 
 
+def _sum_before(amount: str, groups: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(earlier) - F.col(amount)
+
+
+def _sorted_slices(rows: DataFrame) -> DataFrame:
+    """Cut the random order into numbered slices of similar length. ``serial`` lets a cut fall between equal rows."""
+    ties = {"variant": F.xxhash64(F.col("carried").cast("string")), "serial": F.monotonically_increasing_id()}
+    ranged = stage(rows.withColumns(ties)).repartitionByRange("origin", *_RANDOM_ORDER)
+    # Range bounds are drawn anew by every evaluation, so all readers need one fixed copy.
+    return stage(ranged.withColumn("slice", F.spark_partition_id()))
+
+
+def _with_tokens_before(rows: DataFrame) -> DataFrame:
+    """Add the tokens that come ``before`` each row in its source: those of earlier slices, and of its own."""
+    sliced = _sorted_slices(rows)
+    totals = sliced.groupBy("origin", "slice").agg(F.sum("size").alias("tokens"))
+    offsets = totals.select("origin", "slice", _sum_before("tokens", ["origin"], ["slice"]).alias("offset"))
+    before = F.col("offset") + _sum_before("size", ["origin", "slice"], _RANDOM_ORDER)
+    return sliced.join(offsets, ["origin", "slice"]).select(*rows.columns, before.alias("before"))
+
+
 @dataclass(frozen=True)
 class Mixture:
     """What to mix.
@@ -99,10 +124,8 @@ class Mixture:
     def _with_taken(self, rows: DataFrame) -> DataFrame:
         placed = join_lookup(rows, self._cuts(rows), ["origin"], "key")
         outside = placed.where("key_range != cut_range").selectExpr("*", "if(key_range < cut_range, size, 0) AS extra")
-        order = Window.partitionBy("origin").orderBy("key", F.col("carried").cast("string"))
-        before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-        extra = F.greatest(F.lit(0), F.least("size", F.col("rest") - before))
-        inside = placed.where("key_range = cut_range").withColumn("extra", extra)
+        ordered = _with_tokens_before(placed.where("key_range = cut_range"))
+        inside = ordered.selectExpr("*", "greatest(0, least(size, rest - before)) AS extra").drop("before")
         return outside.unionByName(inside).withColumn("taken", F.expr("epochs * size + extra"))
 
     def _cuts(self, rows: DataFrame) -> DataFrame:
@@ -113,9 +136,8 @@ class Mixture:
             "bigint(round(target)) div greatest(source_size, 1) AS epochs",
             "bigint(round(target)) % greatest(source_size, 1) AS rest",
         )
-        before = F.sum("tokens").over(Window.partitionBy("origin").orderBy("key_range")) - F.col("tokens")
         return stage(
-            ranges.withColumn("before", before)
+            ranges.withColumn("before", _sum_before("tokens", ["origin"], ["key_range"]))
             .join(sources, "origin")
             .where("before <= rest")
             .groupBy("origin", "source_size", "target", "epochs")

@@ -64,6 +64,20 @@ def test_the_mix_holds_the_texts_that_were_allocated(odd_docs):
     assert epochs == {None: {1, 2}, "web": {1, 2}, "books": {1}}
 
 
+def test_a_cut_among_the_repeats_of_one_row_is_shared_by_all_tasks(scattered, monkeypatch):
+    sorted_slices, seen = mixing._sorted_slices, []
+
+    def watched(rows):
+        seen.append(sorted_slices(rows))
+        return seen[-1]
+
+    monkeypatch.setattr(mixing, "_sorted_slices", watched)
+    repeats = documents(scattered, [(1, prose(1, 10), None, "web")] * 1_000)
+    allocated = Mixture([1], budget=16_253).allocate(repeats)
+    assert Counter(row.taken for row in allocated.collect()) == {20: 625, 13: 1, 10: 374}
+    assert max(Counter(row.slice for row in seen[0].collect()).values()) < 400
+
+
 def test_a_budget_beyond_the_supply_takes_all_that_there_is(spark):
     docs = documents(spark, [(1, prose(1, 10), None, "a"), (2, prose(2, 4), None, "b"), (3, None, None, "c")])
     allocated = Mixture([1], budget=1_000).allocate(docs)
