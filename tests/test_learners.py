@@ -13,6 +13,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from quotemill.ml.blocks import premerged
+from quotemill.ml.budget import TREE_BYTES_SETTING, broadcast_groups
 from quotemill.ml.classifiers import AdaBoost, DecisionTree, RandomForest
 from quotemill.ml.coding import BINS, cut_points
 from quotemill.ml.inputs import CATEGORIES, numeric_inputs
@@ -21,6 +22,7 @@ from quotemill.ml.training import TrainingSet
 from quotemill.operators.batches import whole_tickers
 from quotemill.operators.features import FUTURE_GROWTH, LABEL
 from quotemill.operators.periods import TimeSplit
+from quotemill.session import configured
 from tests.support import INF, column, day, depth_of
 
 FEATURES = (
@@ -123,6 +125,20 @@ def test_the_partitioning_has_no_effect_on_a_model(data, models):
     assert scores(reseeded, data.rows) != pytest.approx(scores(models["forest"], data.rows))
 
 
+def test_trees_are_grouped_within_the_bound_for_a_broadcast(spark):
+    with configured(spark, {TREE_BYTES_SETTING: 10}):
+        assert list(broadcast_groups(spark, [4, 6, 1, 12, 3, 3], int)) == [[4, 6], [1], [12], [3, 3]]
+
+
+def test_a_forest_that_is_grown_and_applied_in_parts_gives_the_same_scores(spark, data, models):
+    whole = models["forest"]
+    bound = sum(tree.nbytes for tree in whole.ensemble.trees) // 3
+    with configured(spark, {TREE_BYTES_SETTING: bound}), data.fitting_rows() as fitting:
+        scored = ALL["forest"].fit(fitting).transform(data.rows)
+    assert set(scored.inputFiles()).isdisjoint(data.rows.inputFiles())
+    assert column(scored, "score") == scores(whole, data.rows).tolist()
+
+
 def test_lost_blocks_are_rebuilt(data, models):
     with data.fitting_rows() as fitting:
         fitting.blocks.unpersist(blocking=True)
