@@ -18,8 +18,9 @@ from xxhash import xxh64_intdigest
 from quotemill.llm.texts import pieces
 
 # A token's code is a hash of its spelling, with its kind in the lowest bits. A forename is a name that another
-# follows, as in "Mary Ann". Templates leave it out, so that names of any length fill the same slot.
-WORD, PRONOUN, FORENAME, NAME, NUMBER, UNIT = range(6)
+# follows, as in "Mary Ann". Templates leave it out, so that names of any length fill the same slot. A numeral is
+# a number word. It is open if a space or a hyphen follows, so that the number may go on, as in "twenty-five".
+WORD, PRONOUN, FORENAME, NAME, NUMBER, UNIT, NUMERAL, OPEN_NUMERAL = range(8)
 KIND_MASK = 7
 SLOT_KINDS = (NAME, NUMBER, UNIT)
 MAX_WIDTH = 64
@@ -55,12 +56,13 @@ COMMON_WORDS = (
 _KINDS = (
     dict.fromkeys(COMMON_WORDS, WORD)
     | dict.fromkeys(PRONOUNS, PRONOUN)
-    | dict.fromkeys(NUMBER_WORDS, NUMBER)
+    | dict.fromkeys(NUMBER_WORDS, NUMERAL)
     | dict.fromkeys([*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_SYMBOLS], UNIT)
 )
 # Thai, kana and Han, which are written without spaces: each character is a token.
 _UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,/:]\d+)*+|[{_UNSPACED}]")
+_TOKEN_AND_FOLLOWER = re.compile(f"({_TOKEN.pattern})(?=(.?))")
 _MULTIPLIERS = np.array([xxh64_intdigest(str(place)) | 1 for place in range(MAX_WIDTH)], np.uint64)
 
 WINDOW_TYPE = "struct<hash: bigint, first: int, last: int, start: int, end: int, slots: array<bigint>>"
@@ -80,11 +82,14 @@ class Window(NamedTuple):
     slots: list[int] | None
 
 
-def _code(token: str, ends_word: bool) -> bytes:
+def _code(token: str, follower: str) -> bytes:
+    """``follower`` is the character after the token, or empty before white space."""
     spelling = unicodedata.normalize("NFKC", token).casefold()
     kind = NUMBER if token[0].isdecimal() else _KINDS.get(spelling)
     if kind is None:
-        kind = WORD if not token[0].isupper() or token.isupper() else FORENAME if ends_word else NAME
+        kind = WORD if not token[0].isupper() or token.isupper() else NAME if follower else FORENAME
+    elif kind == NUMERAL and follower in ("", "-"):
+        kind = OPEN_NUMERAL
     return (xxh64_intdigest(spelling.encode()) >> 1 & ~KIND_MASK | kind).to_bytes(8, "little")
 
 
@@ -92,8 +97,8 @@ def _code(token: str, ends_word: bool) -> bytes:
 def _word_codes(word: str) -> bytes:
     """The codes of the tokens in a stretch without white space, which is most often a single plain word."""
     if word.isascii() and word.isalpha():
-        return _code(word, True)
-    return b"".join([_code(token, word.endswith(token)) for token in _TOKEN.findall(word)])
+        return _code(word, "")
+    return b"".join([_code(token, follower) for token, follower in _TOKEN_AND_FOLLOWER.findall(word)])
 
 
 def _codes(text: str) -> np.ndarray:
@@ -104,6 +109,19 @@ def _codes(text: str) -> np.ndarray:
     return codes
 
 
+def _join_numerals(codes: np.ndarray, kinds: np.ndarray) -> None:
+    """Turn each run of numerals into one number, in place. Its last token stands for it, as that of a name does."""
+    goes_on_at, value = None, 0
+    for place in (kinds >= NUMERAL).nonzero()[0].tolist():
+        if place == goes_on_at:
+            kinds[place - 1] = FORENAME
+        else:
+            value = 0
+        value = (31 * value + int(codes[place] - kinds[place])) % (1 << 63)
+        goes_on_at = place + 1 if kinds[place] == OPEN_NUMERAL else None
+        codes[place], kinds[place] = value | NUMBER, NUMBER
+
+
 def count_tokens(text: str) -> int:
     return sum(1 for _ in _TOKEN.finditer(text))
 
@@ -116,8 +134,10 @@ def windows(text: str, widths: Sequence[int], select: Callable[[np.ndarray], np.
     """
     codes = _codes(text)
     kinds = codes & KIND_MASK
-    places = np.flatnonzero(kinds != FORENAME)
-    as_written, template = codes - kinds, np.where(kinds == WORD, codes, kinds)[places]
+    as_written = codes - kinds
+    _join_numerals(codes, kinds)
+    places = (kinds != FORENAME).nonzero()[0]
+    template = np.where(kinds == WORD, codes, kinds)[places]
     found = []
     for width in widths:
         found += [(value, first, first + width - 1, None) for first, value in _hashes(as_written, width, select)]

@@ -11,6 +11,7 @@ QUESTION = (
     "{2} of the school mornings, how much farther than {0} does {1} travel with {5} bag?"
 )
 ITEM = QUESTION.format("Tom", "Ann", 3, 12, "miles", "her")
+SUM = "A box holds {0} apples and {1} pears, and {0} apples are sold. What is left?"
 BENCHMARK = [
     (1, ITEM),
     (1, ITEM),
@@ -18,6 +19,7 @@ BENCHMARK = [
     (3, "1 1 2 3 5 8 13 21 34 55 89 144 233 377"),
     (4, "Yes or no?"),
     (5, None),
+    (6, SUM.format("twenty-five", "thirty-five")),
 ]
 LEAKS = {
     "as written": ITEM,
@@ -25,6 +27,8 @@ LEAKS = {
     "in lower case": ITEM.lower(),
     "with other values": QUESTION.format("Priyanka", "Olu", "seven", "1,250.5", "km", "his"),
     "with longer names": QUESTION.format("Mary Lou Jones", "Jo Smith", 4, 4, "meters", "their"),
+    "with digits for numbers of two words": SUM.format(7, 9),
+    "with numbers of more words": SUM.format("two hundred sixty-one", "twelve"),
     "in part": " ".join(ITEM.split()[5:22]),
     "with a word put in": ITEM.replace("the bus", "the yellow bus"),
     "a short item": "WHICH GROSSE RIVER FLOWS THROUGH VIENNA",
@@ -36,6 +40,8 @@ CLEAN = {
     "two names for one": QUESTION.format("Lee", "Kim", 5, 9, "km", "her").replace("Lee", "Max", 1),
     "two numbers for one": QUESTION.format("Lee", "Kim", 5, 9, "km", "her").replace("5", "6", 1),
     "two units for one": QUESTION.format("Lee", "Kim", 5, 9, "km", "her").replace("km", "hours", 1),
+    "two numbers that end alike for one": SUM.format("forty-two", 9).replace("forty", "sixty", 1),
+    "a list for one number": SUM.format("one, two", "three, four"),
     "other numbers": "2 4 6 8 10 12 14 16 18 20 22 24 26 28",
     "an item that is too short to count": "Yes or no?",
 }
