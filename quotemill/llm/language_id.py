@@ -111,8 +111,11 @@ class LanguageIdentifier:
         """The whole rows in one of ``languages``, by default any learned one.
 
         Texts without letters go, and so do those whose phrases are shorter on average than ``min_phrase_bytes``,
-        such as texts in an unknown script.
+        such as texts in an unknown script. If no language was learned or asked for, nothing speaks against a text
+        with letters, so it stays.
         """
+        if not self.languages and languages is None:
+            return docs.where(valid_text(text_column).rlike(_LETTER.pattern))
         wanted = F.col("found.lang_pred").isin(*(self.languages if languages is None else languages))
         judged = docs.select(F.struct("*").alias("row"), self._judge(docs, text_column).alias("found"))
         return judged.where(wanted & (F.col("found.phrase_bytes") >= min_phrase_bytes)).select("row.*")

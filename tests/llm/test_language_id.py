@@ -63,7 +63,12 @@ def test_odd_rows(odd_docs):
 def test_nothing_to_learn_from(spark, no_docs):
     model, docs = LanguageIdentifier.fit(no_docs), documents(spark, [(1, "words")])
     assert_same_rows(model.predict(docs), [(1, "und", 0.0, 0.0)])
-    assert model.predict(no_docs).isEmpty() and model.drop_unrecognised(docs).isEmpty()
+    assert model.predict(no_docs).isEmpty() and model.drop_unrecognised(docs, ("north",)).isEmpty()
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = documents(spark, [(1, "words"), (2, "письмо"), (3, "12 + 34"), (4, None)])
+    assert_same_rows(LanguageIdentifier.fit(docs).drop_unrecognised(docs).select("doc_id"), [(1,), (2,)])
 
 
 def test_the_sample_bound_holds_for_all_languages_together(spark):
