@@ -45,6 +45,13 @@ CONFIRMED_DIFFERENCES, REPORTED_DIFFERENCES = 0.1, 0.3
 WINNING_REDUCTION = 0.25
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+?(?=[vV]\d)|[^\W\d_]+")
+# The end of a text that denies the statement after it, as in "is no longer released under the".
+_DENIAL = re.compile(
+    r"(?:\b(?:not|cannot|never|no\s+longer)|n['’]t)\s+"
+    r"(?:(?:licen[cs]ed|released|distributed|available|covered|subject|be|under|by|to|terms|of|the|an?)\s+)+\Z",
+    re.IGNORECASE,
+)
+_DENIAL_CHARS = 80
 _PARAMETERS = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_LAZY2, window_log=17, hash_log=12, chain_log=12, search_log=4, min_match=4
 )
@@ -84,7 +91,8 @@ class LicenseScan:
     def findings(self, docs: DataFrame) -> DataFrame:
         """One row per statement: its characters from ``start`` up to ``end``, its licence and how its wording differs.
 
-        A statement that is not ``confirmed`` is close to a template but may mean something else.
+        A statement that is not ``confirmed`` is close to a template but may mean something else, or it follows an
+        English denial such as "not licensed under".
         """
         found = map_texts(valid_text(self.text_column), self._scan, f"array<{_FINDING_TYPE}>")
         rows = docs.select(as_column(self.id_column).alias("id"), found.alias("found"))
@@ -103,7 +111,8 @@ class LicenseScan:
         for finding in sorted(found, key=_merit, reverse=True):
             if not any(claimed[finding.start : finding.end]):
                 claimed[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
-                kept.append(finding)
+                denial = _DENIAL.search(text, max(finding.start - _DENIAL_CHARS, 0), finding.start)
+                kept.append(finding._replace(confirmed=False) if denial else finding)
         return sorted(kept)
 
     def _scan(self, texts: pa.Array) -> list[list[Finding]]:

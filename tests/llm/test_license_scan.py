@@ -36,6 +36,21 @@ def test_changed_terms_are_reported_but_not_confirmed():
     assert scan(license_templates.APACHE_NOTICE.replace("2.0", "1.1")) == [("Apache-2.0", False)]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This is not licensed under the terms of the MIT License.", [("MIT", False)]),
+        ("It isn't under the MIT License but under Apache-2.0.", [("MIT", False), ("Apache-2.0", True)]),
+        ("NO LONGER\nAVAILABLE UNDER CC BY 4.0", [("CC-BY-4.0", False)]),
+        ("You may not use it except under the MIT License.", [("MIT", True)]),
+        ("It is not only released under the MIT License.", [("MIT", True)]),
+        ("Like it or not\nAll rights reserved", [("LicenseRef-All-Rights-Reserved", True)]),
+    ],
+)
+def test_a_denied_statement_is_not_confirmed(text, expected):
+    assert scan(text) == expected
+
+
 def test_harmless_differences_are_confirmed_and_listed():
     (found,) = LicenseScan().scan_text(BSD_3_TEXT.replace("the copyright holder", "Example Works"))
     assert (found.license_id, found.confirmed, found.added_words) == ("BSD-3-Clause", True, ["example", "works"])
