@@ -7,10 +7,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from quotemill.schemas import INPUT_TABLES
+from quotemill.schemas import INPUT_TABLES, OPTIONAL_COLUMNS
 from quotemill.session import configured, run_together
 from quotemill.sources.files import Files, parquet_writer
 from quotemill.sources.inputs import Inputs
@@ -26,6 +27,16 @@ STATE_ON_DISK = {
 }
 
 _SOURCES = "_sources.json"
+# Per type, a value that no feed holds. As a column's default, it tells a file without the column from one with nulls.
+_ABSENT = {
+    "string": "'<absent from this file>'",
+    "double": "-7.654321E307D",
+    "bigint": "-7654321987654321987L",
+    "int": "-2147483147",
+    "date": "DATE '7654-03-21'",
+    "timestamp": "TIMESTAMP '7654-03-21 00:00:00Z'",
+}
+_DEFAULT = "EXISTS_DEFAULT"
 
 
 @dataclass(frozen=True)
@@ -59,10 +70,29 @@ class LiveTable:
 
 
 def read_inbox(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``folder``, however old, as a stream with the schema of ``feed``."""
+    """The Parquet files that arrive anywhere below ``folder``, however old, as a stream with the schema of ``feed``.
+
+    A batch fails, and changes no table, if one of its files lacks a column that the stream reads. Put a sound file
+    in its place, under the same name, and start again.
+    """
     Files(spark).make_folder(folder)
-    reader = spark.readStream.schema(INPUT_TABLES[feed]).option("maxFileAge", "36500d")
-    return reader.parquet(folder, recursiveFileLookup=True)
+    schema = StructType([_with_default(field) for field in StructType.fromDDL(INPUT_TABLES[feed])])
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.parquet(folder, recursiveFileLookup=True).select(*map(_required, schema))
+
+
+def _with_default(field: StructField) -> StructField:
+    absent = None if field.name in OPTIONAL_COLUMNS else _ABSENT.get(field.dataType.simpleString())
+    return StructField(field.name, field.dataType, metadata={_DEFAULT: absent} if absent else None)
+
+
+def _required(field: StructField) -> Column:
+    """The column, or an error that names the file from which it is absent."""
+    column = F.col(field.name)
+    if _DEFAULT not in field.metadata:
+        return column
+    error = F.raise_error(F.format_string(f"%s lacks the column {field.name}", "_metadata.file_path"))
+    return F.when(column == F.expr(field.metadata[_DEFAULT]), error).otherwise(column).alias(field.name)
 
 
 @dataclass(frozen=True)

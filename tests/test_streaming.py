@@ -1,5 +1,6 @@
 """Streams lose and double nothing: after a crash, on a feed that has grown, and with late or repeated rows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -71,3 +72,20 @@ def test_late_and_repeated_deliveries_change_nothing(spark, awkward_data, tmp_pa
         counts.catch_up(state_partitions=2)
     assert_same_rows(prices.table.read(), run_sql(jobs_sql.STREAM_UPSERT_PRICES, awkward_data))
     assert_same_rows(counts.table.read(), run_sql(jobs_sql.STREAM_LOAD_COUNTS, awkward_data))
+
+
+@pytest.mark.parametrize("absent", ["close", "volume", "ticker", "date", "fetched_at"])
+def test_an_inbox_file_without_a_column_stops_the_stream_until_it_is_replaced(spark, awkward_data, tmp_path, absent):
+    stored, quotes = Inputs(spark, awkward_data).prices, pq.read_table(f"{awkward_data}/quote_feed.parquet")
+    stream = read_inbox(spark, f"{tmp_path}/inbox", "quote_feed")
+    prices = feeds.live_prices(stream, Workspace.at(spark, tmp_path), stored)
+    before = prices.table.read().toArrow()
+
+    pq.write_table(quotes.drop_columns(absent), tmp_path / "inbox" / "download.parquet")
+    with pytest.raises(StreamingQueryException, match=f"download.parquet lacks the column {absent}"):
+        prices.catch_up()
+    assert_same_rows(prices.table.read(), before)
+
+    pq.write_table(quotes, tmp_path / "inbox" / "download.parquet")
+    prices.catch_up()
+    assert_same_rows(prices.table.read(), run_sql(jobs_sql.STREAM_UPSERT_PRICES, awkward_data))
