@@ -131,14 +131,19 @@ TICKER_TYPE = """CASE
     WHEN ticker IN (SELECT ticker FROM market_lists WHERE market = 'INDIA') THEN 'INDIA'
     WHEN ticker LIKE '___-___%' THEN 'CRYPTO' ELSE 'ERROR' END"""
 _GROWTH = ", ".join(f"close / nullif(lag(close, {n}) OVER history, 0) AS growth_{n}d" for n in (1, 3, 7, 30, 90, 365))
+# The mean of 10 closes exceeds that of 20 if they add up to more than the 10 before. Differences keep a tie exact.
 FEATURES = f"""(
     WITH filled AS (SELECT *, last_value(close IGNORE NULLS) OVER {HISTORY} AS known FROM {PRICES}),
-    returns AS (SELECT *, known / nullif(lag(known) OVER {HISTORY}, 0) - 1 AS daily_returns FROM filled)
+    returns AS (
+        SELECT *, known / nullif(lag(known) OVER {HISTORY}, 0) - 1 AS daily_returns,
+            close - lag(close, 10) OVER {HISTORY} AS rise
+        FROM filled
+    )
     SELECT {BAR}, {TICKER_TYPE} AS ticker_type,
         year(date)::INT AS year, month(date)::INT AS month, (isodow(date) - 1)::INT AS weekday, {_GROWTH},
         lead(close, 30) OVER history / nullif(close, 0) AS growth_future_30d,
         {full_span("avg", "close", 10)} AS sma10, {full_span("avg", "close", 20)} AS sma20,
-        if(sma10 - sma20 > 1e-14 * abs(sma20), 1, 0) AS growing_moving_average,
+        if({full_span("sum", "rise", 10)} > 0, 1, 0) AS growing_moving_average,
         (high - low) / nullif(close, 0) AS high_minus_low_relative, daily_returns,
         sqrt(252) * {full_span("stddev_samp", "daily_returns", 30)} AS volatility,
         if(growth_future_30d > 1, 1, 0) AS is_positive_growth_30d_future,
