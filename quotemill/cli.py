@@ -9,6 +9,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -72,11 +73,11 @@ _OPTION_TYPES = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take a session and a data folder."""
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``modules`` that take a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -85,10 +86,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quotemill", description=__doc__)
+def _parser(program: str, modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -124,8 +125,11 @@ def _arguments(job: Callable[..., DataFrame], options: dict[str, object]) -> dic
     return arguments
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, program: str = "quotemill", modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    """Run the job of ``modules`` that the arguments name."""
+    options = vars(_parser(program, modules).parse_args(arguments))
     job, master, result_folder = options.pop("job"), options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
