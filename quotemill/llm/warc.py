@@ -35,7 +35,7 @@ ARCHIVE_BYTES = 1 << 30
 MAX_RECORD_BYTES = 256 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_MANIFEST = pa.schema({"archive": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
+_MANIFEST = pa.schema({"archive": pa.string(), "records": pa.int64(), "bytes": pa.int64(), "draft": pa.string()})
 _SCAN = pa.schema(
     {
         "archive": pa.string(),
@@ -77,7 +77,8 @@ class WarcWriter:
     def write(self, pages: DataFrame, folder: str, captured_at: dt.datetime | None = None) -> DataFrame:
         """Fill an empty ``folder`` with archives, mark it ``_SUCCESS``, and return their names, records and bytes.
 
-        An archive gets its name only when it is complete, and a task that runs again writes the same archives.
+        Tasks write hidden drafts, and only those of the attempts that Spark accepted get their names. So a lost or
+        repeated task doubles and loses no page, even if its rows come in another order the second time.
         """
         spark, files = pages.sparkSession, Files(pages.sparkSession)
         if files.names_in(folder):
@@ -92,8 +93,9 @@ class WarcWriter:
         write_task = partial(_write_archives, files.uri(folder), date, self.archive_bytes)
         marked = rows.join(broadcast_if_small(self._copies(rows)), "key", "left")
         manifest = stage(marked.mapInArrow(write_task, from_arrow_schema(_MANIFEST)))
+        published = stage(manifest.mapInArrow(partial(_publish, files.uri(folder)), manifest.drop("draft").schema))
         files.write(f"{folder}/_SUCCESS", b"")
-        return manifest
+        return published
 
     def _copies(self, rows: DataFrame) -> DataFrame:
         """The keys of the pages to revisit, with their ``original``. Only digests are shuffled to find them."""
@@ -175,14 +177,23 @@ def _write_archives(uri: str, date: str, limit: int, batches: Iterator[pa.Record
     )
     for number, first in enumerate(members):
         name, records, size = f"{prefix}-{number:04d}.warc.gz", 0, 0
-        draft = f"{folder}/_{task.taskAttemptId()}-{name}"
-        with system.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as archive:
+        draft = f"_{task.taskAttemptId()}-{name}"
+        with system.open_output_stream(f"{folder}/{draft}", compression=None, buffer_size=CHUNK_BYTES) as archive:
             for member in chain([first], members):
                 records, size = records + 1, size + archive.write(member)
                 if size >= limit:
                     break
-        system.move(draft, f"{folder}/{name}")
-        yield pa.record_batch([[name], [records], [size]], _MANIFEST)
+        yield pa.record_batch([[name], [records], [size], [draft]], _MANIFEST)
+
+
+def _publish(uri: str, manifests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each draft its name, unless an earlier attempt of this task has done so."""
+    system, folder = _file_system(uri)
+    for manifest in manifests:
+        for draft, name in zip(manifest["draft"].to_pylist(), manifest["archive"].to_pylist()):
+            if not system.get_file_info(f"{folder}/{name}").is_file:
+                system.move(f"{folder}/{draft}", f"{folder}/{name}")
+        yield manifest.drop_columns("draft")
 
 
 def _read_chunks(archive: pa.NativeFile, offset: int) -> Iterator[bytes]:
