@@ -3,7 +3,8 @@
 Documents and items are cut into windows of tokens, both as written and as templates with typed placeholders, and
 the windows are joined by hash. Matches that lie on one diagonal form a passage. A passage that matches only as a
 template must also fill the slots consistently: equal values of the item stay equal, and different names stay
-different. A Bloom filter of the items' windows keeps nearly all of the corpus out of the join.
+different. A Bloom filter of the items' windows keeps nearly all of the corpus out of the join. A stock phrase that
+many items share is looked up only where another part of an item has matched, so it pairs no document with all of them.
 
 A null or empty text, in a document or an item, matches nothing. Identifiers may be null, and repeated rows are
 reported once and dropped together.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from quotemill.llm import templates
 from quotemill.llm.joins import row_key, with_row_key
 from quotemill.llm.texts import map_texts, valid_text
-from quotemill.operators.joins import broadcast_if_small, join_lookup
+from quotemill.operators.joins import broadcast_if_small, join_lookup, salted_join
 from quotemill.session import stage
 
 # The Bloom filter has about 2**10 bits per window, but never more than 2**28 bits, which is 32 MB.
@@ -107,11 +108,32 @@ class Decontamination:
         return rows.join(broadcast_if_small(contaminated), "key", "left_anti").select("row.*")
 
     def _leaks(self, docs: DataFrame) -> DataFrame:
-        index = self._item_windows()
-        matches = join_lookup(self._candidate_windows(docs, index), index, ["hash"], "key")
-        needed = F.least(F.lit(self.min_tokens), F.ceil(F.col("item_tokens") * self.min_coverage))
+        needed = self._needed_tokens()
         refilled = (F.col("matched_tokens") >= needed) & (_slot_conflicts() <= self.max_conflicts)
-        return _passages(matches).where((F.col("copied_tokens") >= needed) | refilled)
+        return _passages(self._matches(docs)).where((F.col("copied_tokens") >= needed) | refilled)
+
+    def _needed_tokens(self) -> Column:
+        return F.least(F.lit(self.min_tokens), F.ceil(F.col("item_tokens") * self.min_coverage))
+
+    def _matches(self, docs: DataFrame) -> DataFrame:
+        """All equal windows of each document and item that have more than stock windows in common."""
+        index = self._mark_stock_windows(self._item_windows())
+        telling, stock = (index.where(F.col("is_stock") == flag).drop("is_stock") for flag in (False, True))
+        windows = self._candidate_windows(docs, index)
+        anchors = join_lookup(windows, telling, ["hash"], "key")
+        wanted = join_lookup(anchors.select("key", "item").distinct(), stock, ["item"], "key")
+        return anchors.unionByName(wanted.join(windows, ["key", "hash"]))
+
+    def _mark_stock_windows(self, index: DataFrame) -> DataFrame:
+        """Mark each item's most widely shared windows, as many as together still cover too little for a leak."""
+        shared = index.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1")
+        by_uses = Window.partitionBy("item").orderBy(F.desc_nulls_last("uses"), "item_first", "hash")
+        # At most two windows start at a token, so any beyond this place would cover enough.
+        eligible = F.col("uses").isNotNull() & (F.row_number().over(by_uses) <= 2 * self.min_tokens)
+        spans = F.collect_list(F.when(F.col("eligible"), F.sequence("item_first", "item_last"))).over(by_uses)
+        is_stock = F.col("eligible") & (F.size(F.array_distinct(F.flatten(spans))) < self._needed_tokens())
+        counted = salted_join(index, shared, ["hash"], "item", "left").withColumn("eligible", eligible)
+        return stage(counted.select(*index.columns, is_stock.alias("is_stock")))
 
     def _item_windows(self) -> DataFrame:
         width, shortest = self.window_tokens, self.min_item_tokens

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.llm import jobs
 from quotemill.llm.decontamination import Decontamination
@@ -96,3 +97,20 @@ def test_odd_rows(scattered, odd_docs):
 def test_empty_tables(spark, no_docs):
     assert benchmark(spark, BENCHMARK).leaks(no_docs).isEmpty()
     assert benchmark(spark, []).drop_contaminated(documents(spark, [(1, ITEM)])).count() == 1
+
+
+def test_a_phrase_that_all_items_share_pairs_no_document_with_all_of_them(scattered, monkeypatch):
+    stock = "which of the following is the best answer to this question"
+    items = [(number, f"{stock} {prose(number, 20, 'south')}") for number in range(60)]
+    barely = " ".join(items[8][1].split()[:13])
+    rows = [(-1, items[7][1]), (-2, barely), *((number, f"{stock} {prose(number, 20)}") for number in range(60))]
+    operator, docs = benchmark(scattered, items), documents(scattered, rows)
+    assert_same_rows(operator._matches(docs).select("key.id").distinct(), [(-1,), (-2,)])
+    leaks = operator.leaks(docs).toArrow()
+    assert_same_rows(leaks.select(["doc_id", "item_id", "matched_tokens"]), [(-1, 7, 31), (-2, 8, 13)])
+
+    def mark_none(_, index):
+        return index.withColumn("is_stock", F.lit(False))
+
+    monkeypatch.setattr(Decontamination, "_mark_stock_windows", mark_none)
+    assert_same_rows(operator.leaks(docs), leaks)
