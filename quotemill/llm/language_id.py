@@ -19,11 +19,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quotemill.functions.columns import as_column
+from quotemill.llm.model_files import load_arrays, save_arrays
 from quotemill.llm.suffix_automaton import PADDING, CrossParser
 from quotemill.llm.texts import map_texts, pieces, portions, prepare_workers, valid_text
 from quotemill.operators.ranking import first_per_group
@@ -91,6 +92,22 @@ class LanguageIdentifier:
             samples[language] += passage
         return cls.from_samples(samples)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that later runs can judge texts that have no labels."""
+        columns, idle = [parser.columns for parser in self.parsers], [parser.idle for parser in self.parsers]
+        tables = {f"table_{number}": parser.table for number, parser in enumerate(self.parsers)}
+        save_arrays(spark, path, languages=self.languages, bits=self.phrase_bits, columns=columns, idle=idle, **tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """Read what ``save`` wrote."""
+        saved = load_arrays(spark, path)
+        parsers = (
+            CrossParser(saved["columns"][number], saved[f"table_{number}"], idle)
+            for number, idle in enumerate(saved["idle"].tolist())
+        )
+        return cls(tuple(saved["languages"].tolist()), tuple(parsers), saved["bits"])
+
     def predict(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Per row: its identifier, ``lang_pred``, ``score`` and ``phrase_bytes``.
 

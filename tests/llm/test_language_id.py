@@ -76,3 +76,11 @@ def test_the_sample_bound_holds_for_all_languages_together(spark):
     assert max(LanguageIdentifier.fit(docs, bytes_in_all=1024).phrase_bits) <= np.log2(256 + 256)
     with pytest.raises(ValueError, match="4 languages"):
         LanguageIdentifier.fit(docs, bytes_in_all=256)
+
+
+@pytest.mark.parametrize("languages", [list(SYLLABLES), []], ids=["three languages", "none"])
+def test_a_saved_model_predicts_alike(spark, tmp_path, languages):
+    model = LanguageIdentifier.from_samples({name: letters_of(prose(0, 300, name)) for name in languages})
+    model.save(spark, f"{tmp_path}/model.npz")
+    texts = ["", "письмо", *(prose(1, 12, language) for language in SYLLABLES)]
+    assert LanguageIdentifier.load(spark, f"{tmp_path}/model.npz").identify(texts) == model.identify(texts)
