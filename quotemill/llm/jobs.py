@@ -12,10 +12,11 @@ from quotemill.llm.language_id import LanguageIdentifier
 from quotemill.llm.license_scan import LicenseScan
 from quotemill.llm.lm_scoring import LmScoring
 from quotemill.llm.mixing import Mixture
+from quotemill.llm.secret_scan import SecretScanner
 from quotemill.llm.simhash import SimHashDedup
 from quotemill.llm.url_filter import RULE_COLUMNS, UrlFilter
 from quotemill.session import fresh_folder
-from quotemill.sources.inputs import Inputs
+from quotemill.sources.inputs import Folders, Inputs
 
 EXACT_COPIES = ExactDedup(keep="largest")
 NEAR_COPIES = SimHashDedup(shingle_words=3, max_distance=2)
@@ -28,7 +29,7 @@ URL_RULES = (
 )
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     return Inputs(spark, data_dir).as_stored(name)
 
 
@@ -37,50 +38,55 @@ def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every passage of a document that repeats a benchmark item, as it is or with other numbers, names or units."""
     return Decontamination(_table(spark, data_dir, "benchmark")).leaks(_table(spark, data_dir, "documents"))
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
     return MIXTURE.allocate(_table(spark, data_dir, "documents"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each page's host as written, its path, and the longest of ``URL_RULES`` that fits. Other pages are allowed."""
     rules = spark.createDataFrame(list(URL_RULES), RULE_COLUMNS)
     return UrlFilter(rules, bare_hosts=False).judge(_table(spark, data_dir, "pages"))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group under links of at most two bits."""
     return NEAR_COPIES.groups(_table(spark, data_dir, "documents"))
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_duplicates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest identifier stays."""
     return EXACT_COPIES.groups(_table(spark, data_dir, "documents"))
 
 
-def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def languages(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each document's predicted language. A third of the documents are held out of training, to measure accuracy."""
     docs = _table(spark, data_dir, "documents")
     predicted = LanguageIdentifier.fit(docs.where(~_held_out(3))).predict(docs)
     return predicted.select("doc_id", _held_out(3).alias("held_out"), "lang_pred", "score", "phrase_bytes")
 
 
-def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def secrets(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Every credential in the documents, judged by a forest that learns from the labelled table ``secret_findings``."""
+    return SecretScanner.fit(_table(spark, data_dir, "secret_findings")).scan(_table(spark, data_dir, "documents"))
+
+
+def license_statements(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every licence statement in the documents, with its span and its differences from the standard wording."""
     return LicenseScan().findings(_table(spark, data_dir, "documents"))
 
 
-def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def lm_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each document's log10 probability under a self-attention and a unigram model. A fifth is held out of both."""
     return LmScoring().score(_table(spark, data_dir, "documents"), _held_out(5))
 
 
-def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warc_round_trip(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Archive all pages, with revisits for repeated payloads, and list what is read back. Any damage is an error."""
     folder = out_dir or fresh_folder(spark, "warc")
     warc.WarcWriter().write(_table(spark, data_dir, "pages"), folder)

@@ -13,15 +13,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import as_column
+from quotemill.llm.joins import row_key
+from quotemill.llm.model_files import load_arrays, save_arrays
 from quotemill.llm.secret_features import CANDIDATE_TYPE, Spelling, find_candidates
 from quotemill.llm.subwords import read_vocabulary
 from quotemill.llm.texts import map_texts, uniform_hash, valid_text
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.session import fresh_folder, stage
 
 FINDING_COLUMNS = ("value", "before", "after", "path", "is_secret")
@@ -82,6 +86,20 @@ class SecretScanner:
         forest.fit(training).save(folder)
         return replace(scanner, forest=RandomForestClassificationModel.load(folder))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the scanner to a new folder. It holds none of the values that it was trained on."""
+        if self.forest is not None:
+            self.forest.save(f"{folder}/forest")
+        words = {"dictionary": sorted(self.spelling.words), "context": self.context_words}
+        save_arrays(spark, f"{folder}/words.npz", has_forest=self.forest is not None, **words)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SecretScanner:
+        """Read what ``save`` wrote."""
+        saved = load_arrays(spark, f"{folder}/words.npz")
+        forest = RandomForestClassificationModel.load(f"{folder}/forest") if saved["has_forest"] else None
+        return cls(Spelling.of(saved["dictionary"].tolist()), saved["context"].tolist(), forest)
+
     def judge(self, found: DataFrame) -> DataFrame:
         """Add to candidates or findings the ``probability`` that each is a real secret."""
         if self.forest is None:
@@ -104,6 +122,26 @@ class SecretScanner:
         secrets = judged.where(F.col("probability") >= threshold)
         return secrets.select(as_column(id_column), "start", "end", "kind", preview, "probability")
 
+    def redact(
+        self,
+        docs: DataFrame,
+        threshold: float = 0.5,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        path_column: str = "source",
+    ) -> DataFrame:
+        """All rows, whole, with each secret replaced by its kind in square brackets. Other texts are unchanged."""
+        key = row_key(id_column, F.struct(as_column(path_column), as_column(text_column)))
+        rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+        text, path = F.col("row")[text_column], F.col("row")[path_column]
+        found = self.scan(rows.select("key", text.alias("text"), path.alias("path")), threshold, "key", "text", "path")
+        spans = stage(found.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, end, kind))) AS spans")))
+        affected = F.col("spans").isNotNull()
+        masked = F.arrow_udf(_masked, "string")(F.when(affected, valid_text(text)), "spans")
+        columns = {name: F.col("row")[name] for name in docs.columns} | {text_column: F.coalesce(masked, text)}
+        marked = rows.join(broadcast_if_small(spans), "key", "left")
+        return marked.select(*(value.alias(name) for name, value in columns.items()))
+
     def _features(self, found: DataFrame) -> Column:
         shared = found.sparkSession.sparkContext.broadcast(self.spelling)
         spelled = map_texts(
@@ -117,6 +155,19 @@ class SecretScanner:
         return array_to_vector(F.concat(spelled, F.transform(F.array(_context()), flags)[0])).alias("features")
 
 
+def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without the characters of its ordered spans; null if it has none."""
+
+    def mask(text: str, own_spans: list[dict]) -> str:
+        parts, done = [], 0
+        for span in own_spans:
+            parts += [text[done : span["start"]], f"[{span['kind']}]"]
+            done = span["end"]
+        return "".join([*parts, text[done:]])
+
+    return pa.array([own and mask(text, own) for text, own in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
+
 def _context() -> Column:
     """The words of the path, the three before a candidate and the two after it, each marked with where it stands."""
 

@@ -1,6 +1,7 @@
 """All credentials here are random strings that are made up for the test."""
 
 import random
+import runpy
 import string
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.secret_features import Spelling, find_candidates
 from quotemill.llm.secret_scan import SecretScanner, candidates
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, whole, with_clashing_columns
 from tests.support import assert_same_rows
 
 WORDS = ("your", "example", "value", "here", "change", "please", "insert", "default", "service", "account")
@@ -96,3 +97,30 @@ def test_empty_tables_and_one_sided_labels(spark, scanner, no_docs):
     docs = documents(spark, labelled_rows(range(6)))
     assert SecretScanner.fit(findings(spark, []), WORDS).scan(docs).count() == 6
     assert SecretScanner.fit(findings(spark, [1, 3, 5]), WORDS, trees=2).scan(docs).isEmpty()
+
+
+def test_redaction_masks_the_secrets_and_changes_nothing_else(scattered, scanner, no_docs):
+    frame = 'größe 😀 token = "{}" and token = "your_example_value" and password={}'
+    secrets = [drawn(random.Random(seed), 16) for seed in range(2)]
+
+    def rows(*values):
+        return [*ODD_ROWS, *[(None, frame.format(*values), None, "deploy/prod.env")] * 2]
+
+    redacted = scanner.redact(with_clashing_columns(documents(scattered, rows(*secrets))))
+    assert_same_rows(redacted, whole(rows("[assignment]", "[assignment]")))
+    assert scanner.redact(no_docs).isEmpty()
+
+
+def test_a_saved_scanner_judges_alike(spark, scanner, tmp_path):
+    for number, original in enumerate([scanner, SecretScanner(Spelling.of([]), [])]):
+        original.save(spark, f"{tmp_path}/{number}")
+        loaded = SecretScanner.load(spark, f"{tmp_path}/{number}")
+        assert_same_rows(*(each.judge(findings(spark, range(700, 712))) for each in (original, loaded)))
+
+
+def test_the_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    findings(spark, range(300)).write.parquet(f"{tmp_path}/labels/secret_findings.parquet")
+    documents(spark, labelled_rows(range(1000, 1012))).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr("sys.argv", ["", "secrets", str(tmp_path), f"{tmp_path}/labels", "--result", f"{tmp_path}/out"])
+    runpy.run_module("quotemill.llm")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("doc_id"), [(n,) for n in range(1000, 1012, 2)])
