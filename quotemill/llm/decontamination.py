@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,17 +50,19 @@ class _BloomFilter:
             .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS word"))
             .toArrow()
         )
-        words = np.zeros(size // 64, np.int64)
+        words = np.zeros(size // 64, "<i8")
         words[filled["place"].to_numpy()] = filled["word"].to_numpy()
         return cls(words)
 
     def select(self, hashes: np.ndarray) -> np.ndarray:
         """The places of the hashes that may be in the set."""
-        places = np.arange(len(hashes))
-        for shift in _PROBE_SHIFTS:
-            bits = hashes[places] >> shift & 64 * len(self.words) - 1
-            places = places[self.words[bits >> 6] >> (bits & 63) & 1 == 1]
-        return places
+        first, second = _PROBE_SHIFTS
+        places = self._is_set(hashes >> first).nonzero()[0]
+        return places[self._is_set(hashes[places] >> second)]
+
+    def _is_set(self, bits: np.ndarray) -> np.ndarray:
+        octets = self.words.view(np.uint8)
+        return (octets.take(bits >> 3 & len(octets) - 1) >> (bits.astype(np.uint8) & 7) & 1).view(bool)
 
 
 @dataclass(frozen=True)
@@ -158,11 +161,14 @@ class Decontamination:
     def _candidate_windows(self, docs: DataFrame, index: DataFrame) -> DataFrame:
         widths = index.agg(F.collect_set(F.least("item_tokens", F.lit(self.window_tokens)))).first()[0]
         known = docs.sparkSession.sparkContext.broadcast(_BloomFilter.of(index.select("hash")))
-        found = map_texts(
-            valid_text(self.text_column),
-            lambda texts: [templates.windows(text, widths, known.value.select) for text in texts.to_pylist()],
-            _WINDOWS,
-        )
+
+        def scan(texts: pa.Array) -> list[list[templates.Window]]:
+            windows: list[list[templates.Window]] = [[]] * len(texts)
+            for number in templates.suspects(texts, widths, known.value.select):
+                windows[number] = templates.windows(texts[number].as_py(), widths, known.value.select)
+            return windows
+
+        found = map_texts(valid_text(self.text_column), scan, _WINDOWS)
         keyed = docs.select(row_key(self.id_column, self.text_column).alias("key"), found.alias("found"))
         return stage(keyed.select("key", F.inline("found")).distinct())
 

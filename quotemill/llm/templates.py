@@ -13,9 +13,11 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from quotemill.llm.texts import pieces
+from quotemill.llm.texts import pieces, ranges
 
 # A token's code is a hash of its spelling, with its kind in the lowest bits. A forename is a name that another
 # follows, as in "Mary Ann". Templates leave it out, so that names of any length fill the same slot. A numeral is
@@ -62,8 +64,10 @@ _KINDS = (
 # Thai, kana and Han, which are written without spaces: each character is a token.
 _UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,/:]\d+)*+|[{_UNSPACED}]")
-_TOKEN_AND_FOLLOWER = re.compile(f"({_TOKEN.pattern})(?=(.?))")
+_TOKEN_AND_FOLLOWER = re.compile(rf"({_TOKEN.pattern})(?=(\S?))")
 _MULTIPLIERS = np.array([xxh64_intdigest(str(place)) | 1 for place in range(MAX_WIDTH)], np.uint64)
+# A plain word that follows each text when many are read in a row, so that no name or number runs on into the next.
+_DIVIDER = "and"
 
 WINDOW_TYPE = "struct<hash: bigint, first: int, last: int, start: int, end: int, slots: array<bigint>>"
 
@@ -95,7 +99,7 @@ def _code(token: str, follower: str) -> bytes:
 
 @lru_cache(maxsize=1 << 18)
 def _word_codes(word: str) -> bytes:
-    """The codes of the tokens in a stretch without white space, which is most often a single plain word."""
+    """The codes of the tokens in a short stretch of text, which is most often a single plain word."""
     if word.isascii() and word.isalpha():
         return _code(word, "")
     return b"".join([_code(token, follower) for token, follower in _TOKEN_AND_FOLLOWER.findall(word)])
@@ -103,10 +107,29 @@ def _word_codes(word: str) -> bytes:
 
 def _codes(text: str) -> np.ndarray:
     packed = (b"".join(map(_word_codes, piece.split())) for piece in pieces(text))
-    codes = np.frombuffer(bytearray().join(packed), "<u8")
-    kinds = np.append(codes & KIND_MASK, np.uint64(WORD))
-    codes[(kinds[:-1] == FORENAME) & (kinds[1:] != FORENAME) & (kinds[1:] != NAME)] += NAME - FORENAME
-    return codes
+    return np.frombuffer(bytearray().join(packed), "<u8")
+
+
+def _codes_in_a_row(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all texts, and where those of each text end. Each distinct word is coded once."""
+    words = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts.cast(pa.string()), _DIVIDER, " "))
+    encoded = words.flatten().dictionary_encode()
+    packed = list(map(_word_codes, encoded.dictionary.to_numpy(zero_copy_only=False)))
+    lengths, numbers = np.fromiter(map(len, packed), np.intp) // 8, encoded.indices.to_numpy()
+    counts = lengths.take(numbers)
+    codes = np.frombuffer(b"".join(packed), "<u8").take(ranges((np.cumsum(lengths) - lengths).take(numbers), counts))
+    return codes, np.cumsum(np.add.reduceat(counts, words.offsets.to_numpy()[:-1]))
+
+
+def _canonicalise(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens as written, their template, and the place of each of its symbols. ``codes`` get their final kinds."""
+    kinds = codes.astype(np.uint8) & KIND_MASK
+    as_written, following = codes - kinds, np.append(kinds, np.uint8(WORD))[1:]
+    last_names = ((kinds == FORENAME) & (following != FORENAME) & (following != NAME)).nonzero()[0]
+    codes[last_names], kinds[last_names] = as_written[last_names] | NAME, NAME
+    _join_numerals(codes, kinds)
+    places = (kinds != FORENAME).nonzero()[0]
+    return as_written, np.where(kinds == WORD, codes, kinds).take(places), places
 
 
 def _join_numerals(codes: np.ndarray, kinds: np.ndarray) -> None:
@@ -126,6 +149,15 @@ def count_tokens(text: str) -> int:
     return sum(1 for _ in _TOKEN.finditer(text))
 
 
+def suspects(texts: pa.Array, widths: Sequence[int], select: Callable[[np.ndarray], np.ndarray]) -> set[int]:
+    """The numbers of all texts for which ``windows`` finds anything, and perhaps a few more, at far less cost."""
+    codes, ends = _codes_in_a_row(texts)
+    as_written, template, places = _canonicalise(codes)
+    firsts = [first for width in widths for first, _ in _hashes(as_written, width, select)]
+    firsts += [places[first] for width in widths for first, _ in _hashes(template, width, select)]
+    return set(np.searchsorted(ends, firsts, side="right").tolist())
+
+
 def windows(text: str, widths: Sequence[int], select: Callable[[np.ndarray], np.ndarray] | None = None) -> list[Window]:
     """The windows of each width, or those at the places that ``select`` picks from an array of their hashes.
 
@@ -133,11 +165,7 @@ def windows(text: str, widths: Sequence[int], select: Callable[[np.ndarray], np.
     every table of numbers and every list of names would match every other.
     """
     codes = _codes(text)
-    kinds = codes & KIND_MASK
-    as_written = codes - kinds
-    _join_numerals(codes, kinds)
-    places = (kinds != FORENAME).nonzero()[0]
-    template = np.where(kinds == WORD, codes, kinds)[places]
+    as_written, template, places = _canonicalise(codes)
     found = []
     for width in widths:
         found += [(value, first, first + width - 1, None) for first, value in _hashes(as_written, width, select)]

@@ -1,7 +1,11 @@
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quotemill.llm import jobs
+from quotemill.llm import jobs, templates
 from quotemill.llm.decontamination import Decontamination
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, whole
 from tests.support import assert_same_rows, read_table
@@ -46,6 +50,7 @@ CLEAN = {
     "other numbers": "2 4 6 8 10 12 14 16 18 20 22 24 26 28",
     "an item that is too short to count": "Yes or no?",
 }
+FRAGMENTS = ["Ann", "Lee ", "two", "forty ", "km ", "walks ", "she ", "3.5", "商", "-", ",", " ", "\xa0", "\x1f", "\n"]
 
 
 def embedded(passage):
@@ -114,3 +119,12 @@ def test_a_phrase_that_all_items_share_pairs_no_document_with_all_of_them(scatte
 
     monkeypatch.setattr(Decontamination, "_mark_stock_windows", mark_none)
     assert_same_rows(operator.leaks(docs), leaks)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
+def test_the_quick_pass_over_many_texts_misses_no_window_of_any(texts):
+    for number, text in enumerate(texts):
+        for window in templates.windows(text, [1, 3]):
+            found = templates.suspects(pa.array(texts), [1, 3], lambda hashes: np.flatnonzero(hashes == window.hash))
+            assert number in found
