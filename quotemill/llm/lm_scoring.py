@@ -1,8 +1,8 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus itself.
 
 The model's vocabulary, its Huffman tree and its starting distribution come from exact subword counts of all
-training texts. Its weights are then trained in Spark tasks on hash-drawn documents: first in one task of bounded
-size, and then on a share of the corpus, in as many tasks as that takes, whose weights are averaged.
+training texts. Its weights are trained on all of them too: the texts are dealt by hash to as many copies of the
+network as they fill, and the copies are averaged. A short warm-up gives the copies the common start that this needs.
 
 A null text is scored as an empty one, which is just its end. Every row is scored and counted on its own, also if
 it is repeated or its identifier is null. Without training texts, all subwords are equally likely.
@@ -29,6 +29,8 @@ from quotemill.llm.word_counts import PARTIAL_SCORE_FIELDS, PORTION_BYTES, SMOOT
 FIRST_RATE, LATER_RATE = 0.03, 0.015
 # A corpus that is smaller than one task's share is gone through up to this many times.
 MAX_EPOCHS = 8
+# On a large corpus, one partition trains this many copies in turn and adds them up before they are shuffled.
+COPIES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -108,14 +110,14 @@ class LmScoring:
     """How the model is trained.
 
     ``vocabulary_file`` is a ``.tiktoken`` rank file. One task trains on about ``task_tokens`` subwords. After the
-    first, the share ``training_share`` of all training texts is gone through once; 1 takes them all, at about four
-    times the cost of scoring them. ``frequent_bytes`` bounds the word counts that are broadcast.
+    warm-up, every training text is gone through once, at about four times the cost of scoring it. A caller who wants
+    only a rough model can lower ``training_share``. ``frequent_bytes`` bounds the word counts that are broadcast.
     """
 
     vocabulary_file: str | None = None
     own_symbols: int = 2047
     task_tokens: int = 1_000_000
-    training_share: float = 0.02
+    training_share: float = 1.0
     frequent_bytes: int = 8 << 20
     id_column: str = "doc_id"
     text_column: str = "text"
@@ -171,8 +173,8 @@ class LmScoring:
         subword_counts = _count_subwords(counts.table, tokenizer)
         model, tokens = SubwordModel.untrained(subword_counts, self.own_symbols), max(int(subword_counts.sum()), 1)
         epochs = min(max(self.task_tokens // tokens, 1), MAX_EPOCHS)
-        first = _deal(training, share=self.task_tokens / tokens, tasks=1, seed=1)
-        model = _train(first, model, tokenizer, epochs, FIRST_RATE)
+        warm_up = _deal(training, share=self.task_tokens / tokens, tasks=1, seed=1)
+        model = _train(warm_up, model, tokenizer, epochs, FIRST_RATE)
         tasks = max(math.ceil(tokens * self.training_share / self.task_tokens), 1)
         model = _train(_deal(training, self.training_share, tasks, seed=2), model, tokenizer, 1, LATER_RATE)
         return LanguageModel(tokenizer, model), counts
@@ -195,10 +197,16 @@ def _count_subwords(words: DataFrame, tokenizer: SubwordTokenizer) -> np.ndarray
 
 
 def _deal(rows: DataFrame, share: float, tasks: int, seed: int) -> DataFrame:
-    """Draw a share of the rows by hash and deal them to tasks. A repeated row is drawn once, so none is flooded."""
+    """Deal rows to tasks by hash: all of them if ``share`` is 1. Repeats of a row are dealt apart, and flood none."""
     draw = uniform_hash(F.lit(seed), "id", "text")
-    drawn = rows.where(draw < share).select(draw.alias("draw"), "text").distinct()
-    return drawn.withColumn("task", F.floor(F.col("draw") / share * tasks).cast("int")).repartitionById(tasks, "task")
+    distinct = rows.where(draw < share if share < 1 else F.lit(True)).groupBy(draw.alias("draw"), "text").count()
+    repeats = distinct.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    own_draw = F.when(F.col("repeat") == 1, F.col("draw")).otherwise(uniform_hash("draw", "repeat"))
+    drawn = repeats.select(own_draw.alias("draw"), "text").where(F.col("draw") < share)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = min(tasks, cores * math.ceil(tasks / (cores * COPIES_PER_PARTITION)))
+    task = F.floor(F.col("draw") / share * tasks).cast("int")
+    return drawn.withColumn("task", task).repartitionById(partitions, "task")
 
 
 def _train(

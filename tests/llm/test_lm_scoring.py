@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm import jobs
+from quotemill.llm import jobs, lm_scoring
 from quotemill.llm.attention import PAD, STRIDE, WINDOW, Network, windows_of
 from quotemill.llm.lm_scoring import LanguageModel, LmScoring, SubwordModel
 from quotemill.llm.subwords import SubwordTokenizer, Words, read_vocabulary
@@ -115,6 +115,16 @@ def test_odd_rows_with_most_words_joined_and_several_training_tasks(odd_docs):
     assert -math.inf < by_id[5] < -len(LONG_TEXT.split()) and max(by_id.values()) < 0
 
 
+def test_the_network_is_trained_on_every_training_row_and_repeats_are_spread(spark, monkeypatch):
+    passes, train = [], lm_scoring._train
+    monkeypatch.setattr(lm_scoring, "_train", lambda dealt, *others: passes.append(dealt) or train(dealt, *others))
+    rows = [(number, prose(number, 20)) for number in range(100)] + [(7, prose(7, 20))] * 100
+    LmScoring(task_tokens=2_000).score(documents(spark, [*rows, (-1, prose(-1, 20))]), F.col("doc_id") < 0)
+    dealt = passes[-1].collect()
+    assert Counter(row.text for row in dealt) == Counter(text for _, text in rows)
+    assert len({row.task for row in dealt if row.text == prose(7, 20)}) > 1
+
+
 def test_nothing_to_learn_from(spark, no_docs):
     assert LmScoring().score(no_docs).isEmpty()
     (row,) = LmScoring().score(documents(spark, [(1, "the")]), F.lit(True)).collect()
