@@ -20,7 +20,7 @@ from quotemill.operators.periods import SPLITS, SplitShares, subset
 from quotemill.operators.rolling import TICKER_HISTORY
 from quotemill.operators.trades import DEFAULT_STRATEGY, Strategy
 from quotemill.plans.signals import publish_report
-from quotemill.plans.training import fit_and_save, score_all, training_set
+from quotemill.plans.training import fit_and_save, scores_of, training_set
 from quotemill.session import run_together, stage
 from quotemill.sources.inputs import Folders, open_folders
 
@@ -87,16 +87,15 @@ def tune_models(
     workspace.prices.create_if_missing(inputs.prices)
     data = training_set(workspace.prices.read(), inputs.market_lists, shares)
 
-    trials = score_all(data, TrainingSet.of(data.rows, subset(data.rows, "train")).fit(classifiers))
-    trials = subset(trials, "train_valid")
-    workspace.report("candidate_scores", trials)
-    tried = _areas_under_curve(trials)
+    trials = data.fitted_on(subset(data.rows, "train")).fit(classifiers)
+    workspace.report("candidate_scores", scores_of(subset(data.rows, "train_valid"), trials))
+    tried = _areas_under_curve(workspace.reported("candidate_scores"))
     ranked = sorted(candidates, key=lambda each: -(tried.get((each.label, "validation")) or 0))
     winners = {f"{each.model_name}-tuned": each for each in reversed(ranked)}
 
-    refits = score_all(data, fit_and_save(workspace, data, {name: each.classifier() for name, each in winners.items()}))
-    workspace.report("tuned_scores", refits)
-    tested = _areas_under_curve(subset(refits, "test"))
+    refits = fit_and_save(workspace, data, {name: each.classifier() for name, each in winners.items()})
+    workspace.report("tuned_scores", scores_of(data.rows, refits))
+    tested = _areas_under_curve(subset(workspace.reported("tuned_scores"), "test"))
     test_auc = {each: tested.get((name, "test")) for name, each in winners.items()}
 
     sizes = _counted(data.rows).agg(*(F.count_if(F.col("split") == name) for name in SPLITS)).first()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.ml.classifiers import ModelSettings
+from quotemill.ml.model import Model
 from quotemill.operators.trades import Strategy
 from quotemill.plans import common_sql as sql
 from quotemill.plans import exploration, signals, signals_sql, watchlists
@@ -40,6 +41,14 @@ def test_tuning_picks_by_validation_and_reports_the_auc_of_the_written_scores(sp
     assert json.loads(next(tmp_path.glob("models/ada*/*/model.json")).read_text())["parameters"]["max_stumps"] == 3
 
 
+def test_candidates_score_only_the_bars_that_they_are_judged_on(spark, awkward_data, monkeypatch):
+    scored, transform = [], Model.transform
+    monkeypatch.setattr(Model, "transform", lambda model, rows: scored.append(rows) or transform(model, rows))
+    tune_models(spark, awkward_data, candidates=[Candidate("DecisionTree", 1, 1)])
+    splits = [{row.split for row in rows.select("split").collect()} for rows in scored]
+    assert splits == [{"train", "validation"}, {"train", "validation", "test"}]
+
+
 def test_walking_forward_learns_only_from_what_was_known(spark, awkward_data, tmp_path):
     settings = ModelSettings(n_estimators=8)
     scored = walk_forward_backtest(spark, awkward_data, tmp_path, settings=settings)
