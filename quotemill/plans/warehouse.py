@@ -80,7 +80,7 @@ def warehouse_analysis(
             spark,
             lambda: warehouse.prices.create_if_missing(prices),
             lambda: warehouse.companies.create_if_missing(companies),
-            lambda: enrichment.rebuild_enriched(warehouse, prices, companies),
+            lambda: enrichment.rebuild_enriched(warehouse, prices.repartition("ticker"), companies),
         )
     before = stage(_answers(warehouse, "before"))
     workflow.daily_refresh(spark, data_dir, warehouse.root)
