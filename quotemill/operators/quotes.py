@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.columns import quoted
 from quotemill.functions.dates import utc_day
 from quotemill.functions.numbers import nan_as_null
-from quotemill.operators.keys import changed_fields, has_key, latest, union_by_name
+from quotemill.operators.keys import changed_fields, has_key, latest, union_by_name, within_key_ranges
 from quotemill.operators.summaries import first_rows
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PRICE_COLUMNS, QUOTE_RECENCY
 from quotemill.session import stage
@@ -98,7 +98,7 @@ def revisions(stored: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def load_effects(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Per ticker: the bars in ``batch``, those that ``stored`` lacks and those that it holds with other values."""
-    known = clean_prices(stored).withColumn("is_stored", F.lit(True))
+    known = clean_prices(within_key_ranges(stored, batch, BAR_KEY)).withColumn("is_stored", F.lit(True))
     differs = F.size(changed_fields("old", "new", BAR_VALUES)) > 0
     pairs = batch.alias("new").join(known.alias("old"), list(BAR_KEY), "left")
     return pairs.groupBy("ticker").agg(

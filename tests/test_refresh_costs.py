@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill.operators import features
-from quotemill.schemas import BARS
+from quotemill.operators import features, quotes
+from quotemill.operators.keys import within_key_ranges
+from quotemill.schemas import BAR_KEY, BARS
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.workspace import Workspace
 from tests.support import assert_same_rows, day
@@ -34,3 +35,13 @@ def test_changes_are_applied_within_the_shuffle_of_the_indicators(prices, small_
 def test_versions_are_compressed_with_zstd(prices, tmp_path):
     footers = [pq.read_metadata(file) for file in tmp_path.glob("tables/*/*/*.parquet")]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_a_batch_is_compared_only_with_the_stored_bars_of_its_dates(prices):
+    batch = bars(prices.spark, 1.0, ("A", 49), ("A", 50), ("A", 51), ("B", 3), ("B", 5), ("D", 1))
+    compared = within_key_ranges(prices.read(), batch, BAR_KEY).select(*BAR_KEY)
+    assert_same_rows(compared, [("A", day(49)), ("A", day(50)), ("B", day(3)), ("B", day(4)), ("B", day(5))])
+    differing, effects = prices.differing(batch), quotes.load_effects(batch, prices.read())
+    assert "BroadcastHashJoin" in operators(differing) and "BroadcastHashJoin" in operators(effects)
+    assert_same_rows(differing.select(*BAR_KEY), [("A", day(50)), ("A", day(51)), ("D", day(1))])
+    assert_same_rows(effects, [("A", 3, 1, 1), ("B", 2, 0, 0), ("D", 1, 1, 0)])
