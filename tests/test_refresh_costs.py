@@ -6,6 +6,7 @@ import pytest
 from quotemill.operators import features, quotes
 from quotemill.operators.keys import within_key_ranges
 from quotemill.schemas import BAR_KEY, BARS
+from quotemill.session import spread
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.workspace import Workspace
 from tests.support import assert_same_rows, day
@@ -45,3 +46,16 @@ def test_a_batch_is_compared_only_with_the_stored_bars_of_its_dates(prices):
     assert "BroadcastHashJoin" in operators(differing) and "BroadcastHashJoin" in operators(effects)
     assert_same_rows(differing.select(*BAR_KEY), [("A", day(50)), ("A", day(51)), ("D", day(1))])
     assert_same_rows(effects, [("A", 3, 1, 1), ("B", 2, 0, 0), ("D", 1, 1, 0)])
+
+
+def test_spreading_a_table_of_many_files_does_not_merge_it(prices):
+    context = prices.spark.sparkContext
+    cores = context.defaultParallelism
+    prices.upsert(bars(prices.spark, 1.0, *(("E", n) for n in range(cores))), check_key=False)
+    merged, jobs = prices.read_clustered(), context.statusTracker().getJobIdsForGroup
+    context.setLocalProperty("spark.jobGroup.id", "spreading")
+    try:
+        spread(merged, "ticker")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs("spreading") == []
