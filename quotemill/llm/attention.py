@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,9 @@ WINDOW, STRIDE = 16, 8
 WIDTH, HIDDEN = 16, 32
 # Fills a window before the start and after the end of a text. It picks the last embedding.
 PAD = -1
-SCORING_WINDOWS, TRAINING_WINDOWS = 2048, 128
+TRAINING_WINDOWS = 128
+# Scoring works out states in blocks that fit a core's cache, and then groups 16 MB of them by the symbol to predict.
+BLOCK_WINDOWS, GROUPED_WINDOWS = 224, 1 << 15
 
 _DISTANCES = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
 _CAUSAL_MASK = (_DISTANCES >= 0).astype(np.float32)
@@ -70,13 +73,15 @@ class HuffmanTree:
     def symbols(self) -> int:
         return self.paths.shape[1]
 
-    def paths_to(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth, the places of the symbols that have it and their branches. Padding has no path."""
+    def levels_to(self, symbols: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
+        """The order of the symbols by depth, per level how many of their paths have ended, and the others' branches.
+
+        The branches are given in a row, one level after another, counted from the leaves. Padding has no path.
+        """
         depths = self.depths.take(symbols)
-        order, ends = np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))
-        for depth in np.flatnonzero(np.diff(ends)) + 1:
-            places = order[ends[depth - 1] : ends[depth]]
-            yield places, self.paths[:depth].take(symbols.take(places), axis=1)
+        order, ended = depths.argsort(kind="stable"), np.bincount(depths, minlength=2).cumsum()[:-1].tolist()
+        ordered = symbols.take(order).astype(np.intp)
+        return order, ended, np.concatenate([level.take(ordered[count:]) for level, count in zip(self.paths, ended)])
 
 
 class Layers(NamedTuple):
@@ -107,6 +112,7 @@ class Layers(NamedTuple):
 
 class _Activations(NamedTuple):
     embedded: np.ndarray
+    keys: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -116,27 +122,118 @@ class _Activations(NamedTuple):
 
 
 def _forward(layers: Layers, windows: np.ndarray) -> _Activations:
-    """With one head, the projections of keys and values are part of ``query`` and ``from_context``.
-
-    What depends on the current symbol alone is worked out once per symbol and then looked up.
-    """
-    embedded, symbols = layers.embeddings.take(windows[:, :WINDOW], axis=0), windows[:, -STRIDE - 1 : -1].ravel()
-    current = layers.embeddings.take(symbols, axis=0)
-    queries = (layers.embeddings @ layers.query).take(symbols, axis=0).reshape(-1, STRIDE, WIDTH)
-    attention = queries @ embedded.mT
+    """With one head, the projections of keys and values are part of ``query`` and ``from_context``."""
+    embedded = layers.embeddings.take(windows[:, :WINDOW], axis=0)
+    keys, current = _transposed(embedded), embedded[:, -STRIDE:].reshape(-1, WIDTH)
+    queries = (current @ layers.query).reshape(-1, STRIDE, WIDTH)
+    attention = queries @ keys
     np.exp(attention.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=attention), out=attention)
     attention *= _CAUSAL_MASK * np.exp(layers.distance_bias[_DISTANCES])
-    attention /= (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)).reshape(-1, STRIDE, 1)
+    totals = attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)
+    attention /= _widened(totals.reshape(-1, STRIDE), WINDOW)
     context = (attention @ embedded).reshape(-1, WIDTH)
+    from_symbol = (current @ layers.from_symbol).reshape(-1, STRIDE, HIDDEN)
+    from_symbol += layers.hidden_bias[None].repeat(STRIDE, axis=0)
     hidden = context @ layers.from_context
-    hidden += (layers.embeddings @ layers.from_symbol + layers.hidden_bias).take(symbols, axis=0)
-    np.maximum(hidden, 0, out=hidden)
-    return _Activations(embedded, current, queries, attention, context, hidden, hidden @ layers.to_state + current)
+    hidden += from_symbol.reshape(-1, HIDDEN)
+    states = hidden.clip(0, np.inf, out=hidden) @ layers.to_state
+    states += current
+    return _Activations(embedded, keys, current, queries, attention, context, hidden, states)
+
+
+def _path_log_probabilities(tree: HuffmanTree, layers: Layers, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The log probability of each symbol, given its state. A path's forks are fetched once for all that take it."""
+    by_depth = tree.depths.argsort(kind="stable")
+    ranks = by_depth.argsort().astype(np.uint16).take(symbols)
+    order, counts = ranks.argsort(kind="stable"), np.bincount(ranks, minlength=len(by_depth))
+    present = np.flatnonzero(counts * tree.depths[by_depth])
+    distinct, ends, counts = by_depth[present], counts.cumsum()[present], counts[present]
+    result, depths, starts = np.zeros(len(symbols), states.dtype), tree.depths[distinct], ends - counts
+    against = np.stack([-layers.forks, layers.forks], axis=1).reshape(-1, WIDTH)
+    bias_against = np.stack([-layers.fork_bias, layers.fork_bias], axis=1).ravel()
+    for depth in np.unique(depths):
+        own = np.flatnonzero(depths == depth)
+        places, branches = order[starts[own[0]] : ends[own[-1]]], tree.paths[:depth, distinct[own]]
+        own_states, log_odds = states.take(places, axis=0), np.empty((depth, len(places)), states.dtype)
+        for vectors, (start, end) in zip(against[branches.T], pairwise([0, *counts[own].cumsum().tolist()])):
+            np.einsum("bw,pw->bp", vectors, own_states[start:end], out=log_odds[:, start:end])
+        log_odds += bias_against.take(branches).repeat(counts[own], axis=1)
+        odds = np.exp(log_odds.clip(-np.inf, _MAX_EXPONENT, out=log_odds), out=log_odds)
+        odds += 1
+        result[places] = -np.log(odds.prod(axis=0, dtype=np.float64))
+    return result
+
+
+def _path_slopes(
+    tree: HuffmanTree, layers: Layers, slopes: Layers, states: np.ndarray, symbols: np.ndarray
+) -> np.ndarray:
+    """Add the gradient of ``_path_log_probabilities`` at the forks to ``slopes``, and return that at the states."""
+    order, ended, branches = tree.levels_to(symbols)
+    forks, states = branches >> 1, states.take(order, axis=0)
+    vectors, arriving = layers.forks.take(forks, axis=0), np.concatenate([states[count:] for count in ended])
+    log_odds = np.einsum("bw,bw->b", vectors, arriving) + layers.fork_bias.take(forks)
+    surprise = (branches & 1 == 0).astype(states.dtype) - (0.5 + 0.5 * np.tanh(0.5 * log_odds))
+    np.add.at(slopes.fork_bias, forks, surprise)
+    surprise = _widened(surprise, WIDTH)
+    vectors *= surprise
+    at_states, start = np.zeros_like(states), 0
+    for count in ended:
+        end = start + len(states) - count
+        at_states[count:] += vectors[start:end]
+        start = end
+    arriving *= surprise
+    del vectors, surprise
+    _add_rows(slopes.forks, forks, arriving)
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return at_states.take(ranks, axis=0)
+
+
+def _backward(tree: HuffmanTree, layers: Layers, slopes: Layers, windows: np.ndarray) -> None:
+    """Put the gradient of the windows' log probability into ``slopes``, which must hold zeros."""
+    seen = _forward(layers, windows)
+    at_states = _path_slopes(tree, layers, slopes, seen.states, windows[:, -STRIDE:].ravel())
+
+    at_hidden = at_states @ _transposed(layers.to_state)
+    at_hidden *= (seen.hidden > 0).astype(at_hidden.dtype)
+    slopes.to_state[:], slopes.hidden_bias[:] = seen.hidden.T @ at_states, np.einsum("ph->h", at_hidden)
+    slopes.from_symbol[:], slopes.from_context[:] = seen.current.T @ at_hidden, seen.context.T @ at_hidden
+    at_current = at_states + at_hidden @ _transposed(layers.from_symbol)
+
+    at_context = (at_hidden @ _transposed(layers.from_context)).reshape(seen.queries.shape)
+    at_logits = at_context @ seen.keys
+    at_logits *= seen.attention
+    at_logits -= seen.attention * _widened(at_logits.sum(axis=2), WINDOW)
+    at_queries = (at_logits @ seen.embedded).reshape(-1, WIDTH)
+    slopes.query[:] = seen.current.T @ at_queries
+    np.add.at(slopes.distance_bias, _DISTANCES.ravel(), at_logits.sum(axis=0).ravel())
+    at_current += at_queries @ _transposed(layers.query)
+
+    at_embedded = seen.attention.mT @ at_context
+    at_embedded += at_logits.mT @ seen.queries
+    at_embedded[:, -STRIDE:] += at_current.reshape(seen.queries.shape)
+    _add_rows(slopes.embeddings, windows[:, :WINDOW], at_embedded)
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy, because small matrices are multiplied by one much faster than by a transposed view."""
+    return matrices.mT.copy()
+
+
+def _widened(values: np.ndarray, width: int) -> np.ndarray:
+    """Each value as a row of ``width``, because broadcasting along short rows is slow."""
+    return values.repeat(width).reshape(*values.shape, width)
+
+
+@lru_cache(maxsize=2)
+def _pair_places(rows: int) -> np.ndarray:
+    return np.arange(rows * WIDTH // 2).reshape(rows, -1)
 
 
 def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``target[rows] += values``, counting every repeat of a row."""
-    np.add.at(target.ravel(), (rows.reshape(-1, 1).astype(np.intp) * WIDTH + np.arange(WIDTH)).ravel(), values.ravel())
+    """``target[rows] += values``, counting every repeat of a row. Neighbours go in pairs, as complex numbers."""
+    pair, places = np.result_type(target, np.complex64), _pair_places(len(target)).take(rows, axis=0)
+    np.add.at(target.view(pair).ravel(), places.ravel(), values.view(pair).ravel())
 
 
 @dataclass(frozen=True)
@@ -161,47 +258,21 @@ class Network:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each window's last ``STRIDE`` symbols; 0 for padding."""
-        layers, result = self.layers(), np.zeros(len(windows) * STRIDE, self.weights.dtype)
-        against = np.stack([-layers.forks, layers.forks], axis=1).reshape(-1, WIDTH)
-        bias_against = np.stack([-layers.fork_bias, layers.fork_bias], axis=1).ravel()
-        for start in range(0, len(windows), SCORING_WINDOWS):
-            batch = windows[start : start + SCORING_WINDOWS]
-            states = _forward(layers, batch).states
-            for places, branches in self.tree.paths_to(batch[:, -STRIDE:].ravel()):
-                log_odds = np.einsum("bpw,pw->bp", against.take(branches, axis=0), states.take(places, axis=0))
-                odds = np.exp(np.minimum(log_odds + bias_against.take(branches), _MAX_EXPONENT))
-                result[start * STRIDE + places] = -np.log((1 + odds).astype(np.float64).prod(axis=0))
-        return result.reshape(-1, STRIDE)
+        layers, result = self.layers(), np.zeros((len(windows), STRIDE), self.weights.dtype)
+        for start in range(0, len(windows), GROUPED_WINDOWS):
+            group = windows[start : start + GROUPED_WINDOWS]
+            states = np.empty((len(group) * STRIDE, WIDTH), self.weights.dtype)
+            for first in range(0, len(group), BLOCK_WINDOWS):
+                last = first + BLOCK_WINDOWS
+                states[first * STRIDE : last * STRIDE] = _forward(layers, group[first:last]).states
+            scores = _path_log_probabilities(self.tree, layers, states, group[:, -STRIDE:].ravel())
+            result[start : start + GROUPED_WINDOWS] = scores.reshape(-1, STRIDE)
+        return result
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the sum of ``log_probabilities`` with respect to ``weights``."""
-        layers, flat = self.layers(), np.zeros_like(self.weights)
-        slopes, seen = Layers.of(flat, self.tree.symbols), _forward(layers, windows)
-        at_states = np.zeros_like(seen.states)
-        for places, branches in self.tree.paths_to(windows[:, -STRIDE:].ravel()):
-            forks, states = branches >> 1, seen.states.take(places, axis=0)
-            vectors = layers.forks.take(forks, axis=0)
-            log_odds = np.einsum("bpw,pw->bp", vectors, states) + layers.fork_bias.take(forks)
-            surprise = (branches & 1 == 0) - (0.5 + 0.5 * np.tanh(0.5 * log_odds))
-            at_states[places] = np.einsum("bp,bpw->pw", surprise, vectors)
-            _add_rows(slopes.forks, forks, surprise[:, :, None] * states)
-            np.add.at(slopes.fork_bias, forks.ravel(), surprise.ravel())
-
-        at_hidden = at_states @ layers.to_state.T * (seen.hidden > 0)
-        slopes.to_state[:], slopes.hidden_bias[:] = seen.hidden.T @ at_states, at_hidden.sum(axis=0)
-        slopes.from_symbol[:], slopes.from_context[:] = seen.current.T @ at_hidden, seen.context.T @ at_hidden
-
-        at_context = (at_hidden @ layers.from_context.T).reshape(seen.queries.shape)
-        at_logits = seen.attention * (at_context @ seen.embedded.mT)
-        at_logits -= seen.attention * at_logits.sum(axis=2, keepdims=True)
-        at_queries = (at_logits @ seen.embedded).reshape(-1, WIDTH)
-        slopes.query[:] = seen.current.T @ at_queries
-        np.add.at(slopes.distance_bias, _DISTANCES, at_logits.sum(axis=0))
-
-        at_embedded = seen.attention.mT @ at_context + at_logits.mT @ seen.queries
-        at_current = at_states + at_hidden @ layers.from_symbol.T + at_queries @ layers.query.T
-        at_embedded[:, -STRIDE:] += at_current.reshape(seen.queries.shape)
-        _add_rows(slopes.embeddings, windows[:, :WINDOW], at_embedded)
+        flat = np.zeros_like(self.weights)
+        _backward(self.tree, self.layers(), Layers.of(flat, self.tree.symbols), windows)
         return flat
 
     def trained(self, windows: np.ndarray, epochs: int, learning_rate: float, seed: int) -> Network:
@@ -211,11 +282,22 @@ class Network:
         batches = np.array_split(order, -(-len(order) // TRAINING_WINDOWS))
         # An unpickled array has its own copy of its type, with which ``np.add.at`` is many times as slow.
         network = replace(self, weights=self.weights.view(np.float32).copy())
-        mean, square = np.zeros_like(network.weights), np.zeros_like(network.weights)
+        slope, mean, square, change = np.zeros((4, len(network.weights)), np.float32)
+        layers, slopes = network.layers(), Layers.of(slope, self.tree.symbols)
         for step, batch in enumerate(batches, 1):
-            slope = network.gradient(windows[batch])
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
+            slope.fill(0)
+            _backward(self.tree, layers, slopes, windows.take(batch, axis=0))
+            _move_towards(square, np.square(slope, out=change), 0.01)
+            _move_towards(mean, slope, 0.1)
             rate = learning_rate * min(step / 20, 1 - step / (len(batches) + 1))
-            network.weights[:] += rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-3)
+            np.multiply(mean, rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step), out=change)
+            change /= np.add(np.sqrt(square, out=slope), 1e-3, out=slope)
+            network.weights[:] += change
         return network
+
+
+def _move_towards(average: np.ndarray, latest: np.ndarray, share: float) -> None:
+    """Update a moving average in place. ``latest`` is overwritten."""
+    latest -= average
+    latest *= share
+    average += latest

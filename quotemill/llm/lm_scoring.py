@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.columns import as_column
 from quotemill.llm.attention import HuffmanTree, Network, windows_of
 from quotemill.llm.model_files import load_arrays, save_arrays
-from quotemill.llm.subwords import SubwordTokenizer, Words, read_vocabulary
+from quotemill.llm.subwords import Lexicon, SubwordTokenizer, Words, read_vocabulary
 from quotemill.llm.texts import map_texts, uniform_hash, valid_text
 from quotemill.llm.word_counts import PARTIAL_SCORE_FIELDS, PORTION_BYTES, SMOOTHING, WordCounts
 
@@ -135,13 +135,15 @@ class LmScoring:
         """
         rows = self._rows(docs, held_out)
         learned, counts = self._learn(rows)
-        shared = docs.sparkSession.sparkContext.broadcast((learned.tokenizer, learned.model, counts.frequent))
+        lexicon = Lexicon.of(learned.tokenizer, counts.frequent.words)
+        shared = docs.sparkSession.sparkContext.broadcast((lexicon, learned.model, counts.frequent))
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            tokenizer, model, frequent = shared.value
+            lexicon, model, frequent = shared.value
             words = Words.of(texts)
-            scores = {"score": model.log10_probabilities(*tokenizer.encode(words))}
-            return pa.record_batch(scores | frequent.partial_scores(words)).to_struct_array()
+            places = frequent.places_of(words)
+            scores = {"score": model.log10_probabilities(*lexicon.encode(words, places))}
+            return pa.record_batch(scores | frequent.partial_scores(words, places)).to_struct_array()
 
         scores = map_texts(F.col("text"), score_texts, f"struct<score: double, {PARTIAL_SCORE_FIELDS}>", PORTION_BYTES)
         partial = rows.select("id", "is_training", scores.alias("scores")).select("id", "is_training", "scores.*")
@@ -220,10 +222,26 @@ def _train(
         ids, lengths = tokenizer.encode(Words.of(rows.sort_by("draw")["text"].combine_chunks()))
         windows, _ = windows_of(model.symbols.take(ids), lengths)
         weights = model.network.trained(windows, epochs, rate, seed=rows["task"][0].as_py()).weights
-        return pa.table({"place": np.arange(len(weights)), "weight": weights, "windows": [len(windows)] * len(weights)})
+        places = np.arange(len(weights))
+        return pa.table({"place": places, "weight": weights, "windows": np.full_like(places, len(windows))})
 
     copies = dealt.groupBy("task").applyInArrow(train_copy, "place bigint, weight float, windows bigint")
-    # Decimal sums do not depend on the order in which the copies arrive.
-    mean = F.expr("float(sum(cast(weight AS decimal(14, 9)) * windows) / sum(windows)) AS weight")
-    weights = copies.groupBy("place").agg(mean).toArrow().sort_by("place")["weight"].to_numpy()
+    weights = _average(copies).toArrow().sort_by("place")["weight"].to_numpy()
     return replace(model, network=replace(model.network, weights=weights)) if len(weights) else model
+
+
+def _average(copies: DataFrame) -> DataFrame:
+    """Per ``place``, the mean of ``weight`` to nine decimals, with each copy counting by its ``windows``.
+
+    Sums of whole billionths do not depend on the order in which the copies arrive, and cost far less than decimal
+    sums. The last six digits are summed apart, so that neither sum overflows on a large corpus.
+    """
+    billionths = F.expr("bigint(double(weight) * 1e9 + signum(weight) / 2)")
+    rounded = copies.withColumn("billionths", billionths)
+    sums = rounded.groupBy("place").agg(
+        F.expr("sum((billionths div 1000000) * windows) AS high"),
+        F.expr("sum((billionths % 1000000) * windows) AS low"),
+        F.expr("sum(windows) AS windows"),
+    )
+    total = F.expr("high * 1e-3BD + low * 1e-9BD").cast("decimal(38, 9)")
+    return sums.select("place", (total / F.col("windows")).cast("float").alias("weight"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import base64
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 
@@ -72,8 +72,10 @@ class SubwordTokenizer:
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in a row, and how many each has."""
+        if not len(words):
+            return np.zeros(0, np.int32), np.zeros(0, np.intp)
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), " ")[0].as_py()
-        ids = np.array(self._encoding.encode_ordinary(f" {joined}"), np.int32)
+        ids = np.fromiter(self._encoding.encode_ordinary(f" {joined}"), np.int32)
         starts = np.flatnonzero(self._starts_word[ids])
         ids[starts[pc.binary_length(words).to_numpy() == 0]] = self.end
         return ids, np.diff(starts, append=len(ids))
@@ -81,5 +83,31 @@ class SubwordTokenizer:
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. Each distinct word is encoded once."""
         ids, lengths = self.encode_words(words.distinct)
-        starts = np.cumsum(lengths) - lengths
-        return ids.take(ranges(starts.take(words.codes), lengths.take(words.codes))), words.sum_per_text(lengths)
+        return _spell(words, ids, np.cumsum(lengths) - lengths, lengths)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The ids of a list of common words, so that only the other words of a text have to be encoded."""
+
+    tokenizer: SubwordTokenizer
+    ids: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, tokenizer: SubwordTokenizer, common: pa.Array) -> Lexicon:
+        # A copy does the encoding, or its tables would be broadcast along with the tokenizer.
+        return cls(tokenizer, *replace(tokenizer).encode_words(common))
+
+    def encode(self, words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the tokenizer's ``encode`` gives. ``places`` has each distinct word's place in the list, or -1."""
+        is_other = places < 0
+        ids, lengths = self.tokenizer.encode_words(words.distinct.filter(is_other))
+        ids, lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        places = np.where(is_other, len(self.lengths) + np.cumsum(is_other) - 1, places)
+        return _spell(words, ids, (np.cumsum(lengths) - lengths).take(places), lengths.take(places))
+
+
+def _spell(words: Words, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts and how many each has, from the range that each distinct word has in ``ids``."""
+    return ids.take(ranges(starts.take(words.codes), lengths.take(words.codes))), words.sum_per_text(lengths)

@@ -33,9 +33,12 @@ class FrequentWords:
     words: pa.Array
     counts: np.ndarray
 
-    def partial_scores(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
+    def places_of(self, words: Words) -> np.ndarray:
+        """Each distinct word's place among the frequent ones, or -1."""
+        return pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
+
+    def partial_scores(self, words: Words, places: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
         """Per text: the sums over its frequent words, and the ``rare_words`` that are still to be added."""
-        places = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
         counts, is_rare = np.append(self.counts, 0)[places], places < 0
         rare = np.flatnonzero(is_rare.take(words.codes))
         rare_words = words.distinct.take(words.codes[rare])

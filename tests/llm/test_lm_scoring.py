@@ -1,3 +1,4 @@
+import cProfile
 import math
 import zlib
 from collections import Counter
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm import jobs, lm_scoring
+from quotemill.llm import attention, jobs, lm_scoring, subwords
 from quotemill.llm.attention import PAD, STRIDE, WINDOW, Network, windows_of
 from quotemill.llm.lm_scoring import LanguageModel, LmScoring, SubwordModel
 from quotemill.llm.subwords import SubwordTokenizer, Words, read_vocabulary
@@ -66,6 +67,45 @@ def test_the_gradient_equals_finite_differences(network):
         assert change / 2 == pytest.approx(gradient @ direction, rel=1e-4)
 
 
+def test_a_training_step_scatters_no_more_often_when_paths_have_many_lengths():
+    def scatters(counts):
+        windows, _ = windows_of(np.arange(16), np.array([16]))
+        with cProfile.Profile() as profile:
+            Network.untrained(counts).trained(windows, 1, 0.01, seed=0)
+        return sum(entry.callcount for entry in profile.getstats() if "'at' of 'numpy.ufunc'" in str(entry.code))
+
+    assert 0 < scatters(2.0 ** np.arange(16)) == scatters(np.ones(16))
+
+
+def test_training_in_place_takes_the_steps_of_plain_adam(network):
+    size, start = 3 * attention.TRAINING_WINDOWS * STRIDE - 5, network.weights.astype(np.float32)
+    windows, _ = windows_of(np.random.default_rng(3).integers(7, size=size), np.array([size]))
+    weights, mean, square = start, 0, 0
+    for step, batch in enumerate(np.split(np.random.default_rng(4).permutation(len(windows)), 3), 1):
+        slope = replace(network, weights=weights).gradient(windows[batch])
+        mean, square = mean + 0.1 * (slope - mean), square + 0.01 * (slope * slope - square)
+        rate = 0.03 * (step / 20) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        weights = weights + rate * mean / (np.sqrt(square) + 1e-3)
+    assert np.array_equal(replace(network, weights=start).trained(windows, 1, 0.03, seed=4).weights, weights)
+
+
+def test_scores_do_not_depend_on_how_windows_are_cut_into_blocks(network, monkeypatch):
+    windows, _ = windows_of(np.random.default_rng(5).integers(7, size=300), np.array([1, 170, 129]))
+    at_once = network.log_probabilities(windows)
+    monkeypatch.setattr(attention, "BLOCK_WINDOWS", 3)
+    monkeypatch.setattr(attention, "GROUPED_WINDOWS", 13)
+    assert network.log_probabilities(windows) == pytest.approx(at_once, rel=1e-12)
+
+
+def test_copies_are_averaged_as_decimals_would_be_also_over_very_many_windows(spark):
+    weights = [2**-10, -(2**-10), 0.0, 1e-10, 9999.5, *np.random.default_rng(6).normal(0, 1, 200).tolist()]
+    rows = [(place, weight, 10**11) for place, weight in enumerate(weights)]
+    rows += [(place, weight, 3 * 10**10 + 7) for place, weight in enumerate(weights, 4)]
+    copies = spark.createDataFrame(rows, "place bigint, weight float, windows bigint")
+    mean = F.expr("float(sum(cast(weight AS decimal(14, 9)) * windows) / sum(windows))")
+    assert dict(lm_scoring._average(copies).collect()) == dict(copies.groupBy("place").agg(mean).collect())
+
+
 def test_the_probabilities_of_all_next_subwords_add_up_to_one(network):
     model = replace(SubwordModel.untrained(np.array([9.0, 0, 4, 7, 1, 0, 3, 2, 8, 5]), 6), network=network)
     continued = model.log10_probabilities(np.array([[3, 1, last] for last in range(10)]).ravel(), np.full(10, 3))
@@ -81,6 +121,17 @@ def test_subwords_spell_the_whole_text():
         assert b"".join(tokenizer.subwords[i] for i in own) == b"".join(b" " + w for w in text.encode().lower().split())
 
 
+@pytest.mark.parametrize("common", [[], ["größe", "unused", "a"], ["x" * 99, "", "商", "a", "größe"]])
+def test_a_lexicon_gives_the_same_ids_and_encodes_only_the_other_words(common, monkeypatch):
+    tokenizer, words = SubwordTokenizer(read_vocabulary()), Words.of(pa.array(["A Größe a 商", "", "x" * 99]))
+    expected, lexicon = tokenizer.encode(words), subwords.Lexicon.of(tokenizer, pa.array(common, pa.string()))
+    encoded, encode = [], SubwordTokenizer.encode_words
+    monkeypatch.setattr(SubwordTokenizer, "encode_words", lambda self, new: encoded.extend(new) or encode(self, new))
+    places = np.array([common.index(word) if word in common else -1 for word in words.distinct.to_pylist()])
+    assert all(map(np.array_equal, lexicon.encode(words, places), expected))
+    assert {word.as_py() for word in encoded} == set(words.distinct.to_pylist()) - set(common)
+
+
 def test_the_job_counts_exactly_and_learns_to_predict_held_out_texts(spark, small_data):
     rows = [(row["doc_id"], row["text"]) for row in read_table(small_data, "documents")]
     scores = jobs.lm_scores(spark, small_data).toArrow()
