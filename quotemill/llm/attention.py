@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
-from itertools import pairwise
+from functools import cached_property, lru_cache
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +30,13 @@ PAD = -1
 TRAINING_WINDOWS = 128
 # Scoring works out states in blocks that fit a core's cache, and then groups 16 MB of them by the symbol to predict.
 BLOCK_WINDOWS, GROUPED_WINDOWS = 224, 1 << 15
+# Paths are followed and weights are updated in such blocks too. Sums keep their order, so no result depends on them.
+BLOCK_STATES, BLOCK_WEIGHTS = 3200, 36_000
+ROUTED_BATCHES = 32
 
 _DISTANCES = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
 _CAUSAL_MASK = (_DISTANCES >= 0).astype(np.float32)
-_MAX_EXPONENT = np.float32(30)
+_MAX_EXPONENT, _HALF = np.float32(30), np.array(0.5, np.float32)
 
 
 def windows_of(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +50,20 @@ def windows_of(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     return sliding_window_view(padded, WINDOW + 1)[places], firsts
 
 
+class Routes(NamedTuple):
+    """The paths to some symbols. Padding has none.
+
+    ``order`` sorts the symbols by depth, ``ranks`` undoes that, and ``ended`` tells per level how many paths do not
+    reach it. The forks and turns of the others are given in a row, one level after another, counted from the leaves.
+    """
+
+    order: np.ndarray
+    ranks: np.ndarray
+    ended: list[int]
+    forks: np.ndarray
+    turns_left: np.ndarray
+
+
 @dataclass(frozen=True)
 class HuffmanTree:
     """Per symbol, a column of the branches on its path, and their number. Branches 2n and 2n + 1 leave fork n."""
@@ -73,15 +91,17 @@ class HuffmanTree:
     def symbols(self) -> int:
         return self.paths.shape[1]
 
-    def levels_to(self, symbols: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
-        """The order of the symbols by depth, per level how many of their paths have ended, and the others' branches.
+    @cached_property
+    def _levels(self) -> list[np.ndarray]:
+        return list(self.paths.astype(np.uint16))
 
-        The branches are given in a row, one level after another, counted from the leaves. Padding has no path.
-        """
+    def routes_to(self, symbols: np.ndarray) -> Routes:
         depths = self.depths.take(symbols)
         order, ended = depths.argsort(kind="stable"), np.bincount(depths, minlength=2).cumsum()[:-1].tolist()
-        ordered = symbols.take(order).astype(np.intp)
-        return order, ended, np.concatenate([level.take(ordered[count:]) for level, count in zip(self.paths, ended)])
+        ordered, ranks = symbols.take(order).astype(np.intp), np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        branches = np.concatenate([level.take(ordered[count:]) for level, count in zip(self._levels, ended)])
+        return Routes(order, ranks, ended, branches >> 1, branches & 1 == 0)
 
 
 class Layers(NamedTuple):
@@ -126,19 +146,75 @@ def _forward(layers: Layers, windows: np.ndarray) -> _Activations:
     embedded = layers.embeddings.take(windows[:, :WINDOW], axis=0)
     keys, current = _transposed(embedded), embedded[:, -STRIDE:].reshape(-1, WIDTH)
     queries = (current @ layers.query).reshape(-1, STRIDE, WIDTH)
-    attention = queries @ keys
-    np.exp(attention.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=attention), out=attention)
-    attention *= _CAUSAL_MASK * np.exp(layers.distance_bias[_DISTANCES])
+    attention = _bounded_exp(queries @ keys)
+    context = _attend(attention, _by_distance(layers), embedded)
+    hidden = _hidden(layers, context, _from_symbols(layers, current))
+    states = hidden @ layers.to_state
+    states += current
+    return _Activations(embedded, keys, current, queries, attention, context, hidden, states)
+
+
+def _bounded_exp(logits: np.ndarray) -> np.ndarray:
+    return np.exp(logits.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=logits), out=logits)
+
+
+def _by_distance(layers: Layers) -> np.ndarray:
+    return _CAUSAL_MASK * np.exp(layers.distance_bias[_DISTANCES])
+
+
+def _attend(attention: np.ndarray, by_distance: np.ndarray, embedded: np.ndarray) -> np.ndarray:
+    """Turn ``attention`` into shares in place, and return the context of each prediction."""
+    attention *= by_distance
     totals = attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)
     attention /= _widened(totals.reshape(-1, STRIDE), WINDOW)
-    context = (attention @ embedded).reshape(-1, WIDTH)
+    return (attention @ embedded).reshape(-1, WIDTH)
+
+
+def _from_symbols(layers: Layers, current: np.ndarray) -> np.ndarray:
+    """What the hidden layer gets apart from the context, for a multiple of ``STRIDE`` embeddings."""
     from_symbol = (current @ layers.from_symbol).reshape(-1, STRIDE, HIDDEN)
     from_symbol += layers.hidden_bias[None].repeat(STRIDE, axis=0)
+    return from_symbol.reshape(-1, HIDDEN)
+
+
+def _hidden(layers: Layers, context: np.ndarray, from_symbols: np.ndarray) -> np.ndarray:
     hidden = context @ layers.from_context
-    hidden += from_symbol.reshape(-1, HIDDEN)
-    states = hidden.clip(0, np.inf, out=hidden) @ layers.to_state
-    states += current
-    return _Activations(embedded, keys, current, queries, attention, context, hidden, states)
+    hidden += from_symbols
+    return hidden.clip(0, np.inf, out=hidden)
+
+
+def _states(layers: Layers, windows: np.ndarray) -> np.ndarray:
+    """The states of ``_forward`` for many windows. What depends on one symbol alone is worked out once."""
+    # The embedding of padding fills the rows up, and so stays the last.
+    rows = np.pad(layers.embeddings, ((0, -len(layers.embeddings) % STRIDE), (0, 0)), mode="edge")
+    queries, from_symbols, by_distance = rows @ layers.query, _from_symbols(layers, rows), _by_distance(layers)
+    states = _aligned_rows(len(windows) * STRIDE, rows.dtype)
+    for first in range(0, len(windows), BLOCK_WINDOWS):
+        seen = windows[first : first + BLOCK_WINDOWS, :WINDOW].astype(np.intp)
+        embedded, current = rows.take(seen, axis=0), seen[:, -STRIDE:].copy()
+        context = _attend(_bounded_exp(queries.take(current, axis=0) @ _transposed(embedded)), by_distance, embedded)
+        own = states[first * STRIDE :][: len(context)]
+        np.matmul(_hidden(layers, context, from_symbols.take(current.ravel(), axis=0)), layers.to_state, out=own)
+        own = own.reshape(-1, STRIDE, WIDTH)
+        own += embedded[:, -STRIDE:]
+    return states
+
+
+def _aligned_rows(count: int, dtype: np.dtype) -> np.ndarray:
+    """Room for rows that start on cache lines, so that fetching one does not read its neighbours too."""
+    flat = np.empty((count + 1) * WIDTH, dtype)
+    return flat[-flat.ctypes.data // flat.itemsize % WIDTH :][: count * WIDTH].reshape(count, WIDTH)
+
+
+def _blocks(sizes: list[int]) -> Iterator[slice]:
+    """Runs of neighbours whose sizes add up to at most ``BLOCK_STATES``. A larger one is a run of its own."""
+    first = total = 0
+    for place, size in enumerate(sizes):
+        if total and total + size > BLOCK_STATES:
+            yield slice(first, place)
+            first, total = place, 0
+        total += size
+    yield slice(first, len(sizes))
 
 
 def _path_log_probabilities(tree: HuffmanTree, layers: Layers, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -151,10 +227,10 @@ def _path_log_probabilities(tree: HuffmanTree, layers: Layers, states: np.ndarra
     result, depths, starts = np.zeros(len(symbols), states.dtype), tree.depths[distinct], ends - counts
     against = np.stack([-layers.forks, layers.forks], axis=1).reshape(-1, WIDTH)
     bias_against = np.stack([-layers.fork_bias, layers.fork_bias], axis=1).ravel()
-    for depth in np.unique(depths):
-        own = np.flatnonzero(depths == depth)
-        places, branches = order[starts[own[0]] : ends[own[-1]]], tree.paths[:depth, distinct[own]]
-        own_states, log_odds = states.take(places, axis=0), np.empty((depth, len(places)), states.dtype)
+    equally_deep = (np.flatnonzero(depths == depth) for depth in np.unique(depths))
+    for own in (alike[block] for alike in equally_deep for block in _blocks(counts[alike].tolist())):
+        places, branches = order[starts[own[0]] : ends[own[-1]]], tree.paths[: depths[own[0]], distinct[own]]
+        own_states, log_odds = states.take(places, axis=0), np.empty((len(branches), len(places)), states.dtype)
         for vectors, (start, end) in zip(against[branches.T], pairwise([0, *counts[own].cumsum().tolist()])):
             np.einsum("bw,pw->bp", vectors, own_states[start:end], out=log_odds[:, start:end])
         log_odds += bias_against.take(branches).repeat(counts[own], axis=1)
@@ -164,54 +240,63 @@ def _path_log_probabilities(tree: HuffmanTree, layers: Layers, states: np.ndarra
     return result
 
 
-def _path_slopes(
-    tree: HuffmanTree, layers: Layers, slopes: Layers, states: np.ndarray, symbols: np.ndarray
-) -> np.ndarray:
-    """Add the gradient of ``_path_log_probabilities`` at the forks to ``slopes``, and return that at the states."""
-    order, ended, branches = tree.levels_to(symbols)
-    forks, states = branches >> 1, states.take(order, axis=0)
-    vectors, arriving = layers.forks.take(forks, axis=0), np.concatenate([states[count:] for count in ended])
-    log_odds = np.einsum("bw,bw->b", vectors, arriving) + layers.fork_bias.take(forks)
-    surprise = (branches & 1 == 0).astype(states.dtype) - (0.5 + 0.5 * np.tanh(0.5 * log_odds))
-    np.add.at(slopes.fork_bias, forks, surprise)
-    surprise = _widened(surprise, WIDTH)
-    vectors *= surprise
-    at_states, start = np.zeros_like(states), 0
-    for count in ended:
-        end = start + len(states) - count
-        at_states[count:] += vectors[start:end]
-        start = end
-    arriving *= surprise
-    del vectors, surprise
-    _add_rows(slopes.forks, forks, arriving)
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
-    return at_states.take(ranks, axis=0)
-
-
-def _backward(tree: HuffmanTree, layers: Layers, slopes: Layers, windows: np.ndarray) -> None:
-    """Put the gradient of the windows' log probability into ``slopes``, which must hold zeros."""
-    seen = _forward(layers, windows)
-    at_states = _path_slopes(tree, layers, slopes, seen.states, windows[:, -STRIDE:].ravel())
-
-    at_hidden = at_states @ _transposed(layers.to_state)
-    at_hidden *= (seen.hidden > 0).astype(at_hidden.dtype)
-    slopes.to_state[:], slopes.hidden_bias[:] = seen.hidden.T @ at_states, np.einsum("ph->h", at_hidden)
-    slopes.from_symbol[:], slopes.from_context[:] = seen.current.T @ at_hidden, seen.context.T @ at_hidden
-    at_current = at_states + at_hidden @ _transposed(layers.from_symbol)
-
-    at_context = (at_hidden @ _transposed(layers.from_context)).reshape(seen.queries.shape)
-    at_logits = at_context @ seen.keys
-    at_logits *= seen.attention
-    at_logits -= seen.attention * _widened(at_logits.sum(axis=2), WINDOW)
-    at_queries = (at_logits @ seen.embedded).reshape(-1, WIDTH)
-    slopes.query[:] = seen.current.T @ at_queries
+def _path_slopes(routes: Routes, layers: Layers, slopes: Layers, states: np.ndarray) -> np.ndarray:
+    """Add the gradient of ``_path_log_probabilities`` at the forks to ``slopes``, and return that at the states.
+
+    ``states`` is overwritten.
+    """
+    forks, ordered, at_states = routes.forks.astype(np.intp), states.take(routes.order, axis=0), states
+    biases, surprises, rows = layers.fork_bias.take(forks), routes.turns_left.astype(states.dtype), slice(0, 0)
+    at_states.fill(0)
+    for levels in _blocks([len(states) - count for count in routes.ended]):
+        arriving = np.concatenate([ordered[count:] for count in routes.ended[levels]])
+        rows = slice(rows.stop, rows.stop + len(arriving))
+        vectors, surprise, start = layers.forks.take(forks[rows], axis=0), surprises[rows], 0
+        surprise -= _HALF + _HALF * np.tanh(_HALF * (np.einsum("bw,bw->b", vectors, arriving) + biases[rows]))
+        surprise = _widened(surprise, WIDTH)
+        vectors *= surprise
+        for count in routes.ended[levels]:
+            unfinished = at_states[count:]
+            unfinished += vectors[start : start + len(unfinished)]
+            start += len(unfinished)
+        arriving *= surprise
+        del vectors, surprise
+        _add_rows(slopes.forks, forks[rows], arriving)
+        del arriving
+    np.add.at(slopes.fork_bias, forks, surprises)
+    return at_states.take(routes.ranks, axis=0, out=ordered, mode="clip")
+
+
+def _backward(routes: Routes, layers: Layers, slopes: Layers, windows: np.ndarray) -> None:
+    """Put the gradient of the windows' log probability into ``slopes``, which must hold zeros.
+
+    Gradients overwrite the activations that are no longer needed, so that a step stays within a core's cache.
+    """
+    embedded, keys, current, queries, attention, context, hidden, states = _forward(layers, windows)
+    at_states = _path_slopes(routes, layers, slopes, states)
+
+    slopes.to_state[:], is_active = hidden.T @ at_states, hidden > 0
+    at_hidden = np.matmul(at_states, _transposed(layers.to_state), out=hidden)
+    at_hidden *= is_active
+    slopes.hidden_bias[:] = np.einsum("ph->h", at_hidden)
+    slopes.from_symbol[:], slopes.from_context[:] = current.T @ at_hidden, context.T @ at_hidden
+    at_current = np.matmul(at_hidden, _transposed(layers.from_symbol), out=states)
+    at_current += at_states
+
+    at_context = np.matmul(at_hidden, _transposed(layers.from_context), out=context).reshape(queries.shape)
+    at_logits = at_context @ keys
+    at_logits *= attention
+    expected = _widened(at_logits.sum(axis=2), WINDOW)
+    at_logits -= np.multiply(attention, expected, out=expected)
+    del expected
+    at_queries = np.matmul(at_logits, embedded, out=at_states.reshape(queries.shape)).reshape(-1, WIDTH)
+    slopes.query[:] = current.T @ at_queries
     np.add.at(slopes.distance_bias, _DISTANCES.ravel(), at_logits.sum(axis=0).ravel())
-    at_current += at_queries @ _transposed(layers.query)
+    at_current += np.matmul(at_queries, _transposed(layers.query), out=current)
 
-    at_embedded = seen.attention.mT @ at_context
-    at_embedded += at_logits.mT @ seen.queries
-    at_embedded[:, -STRIDE:] += at_current.reshape(seen.queries.shape)
+    at_embedded = np.matmul(attention.mT, at_context, out=embedded)
+    at_embedded += np.matmul(at_logits.mT, queries, out=keys.reshape(embedded.shape))
+    at_embedded[:, -STRIDE:] += at_current.reshape(queries.shape)
     _add_rows(slopes.embeddings, windows[:, :WINDOW], at_embedded)
 
 
@@ -261,18 +346,14 @@ class Network:
         layers, result = self.layers(), np.zeros((len(windows), STRIDE), self.weights.dtype)
         for start in range(0, len(windows), GROUPED_WINDOWS):
             group = windows[start : start + GROUPED_WINDOWS]
-            states = np.empty((len(group) * STRIDE, WIDTH), self.weights.dtype)
-            for first in range(0, len(group), BLOCK_WINDOWS):
-                last = first + BLOCK_WINDOWS
-                states[first * STRIDE : last * STRIDE] = _forward(layers, group[first:last]).states
-            scores = _path_log_probabilities(self.tree, layers, states, group[:, -STRIDE:].ravel())
+            scores = _path_log_probabilities(self.tree, layers, _states(layers, group), group[:, -STRIDE:].ravel())
             result[start : start + GROUPED_WINDOWS] = scores.reshape(-1, STRIDE)
         return result
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the sum of ``log_probabilities`` with respect to ``weights``."""
-        flat = np.zeros_like(self.weights)
-        _backward(self.tree, self.layers(), Layers.of(flat, self.tree.symbols), windows)
+        flat, routes = np.zeros_like(self.weights), self.tree.routes_to(windows[:, -STRIDE:].ravel())
+        _backward(routes, self.layers(), Layers.of(flat, self.tree.symbols), windows)
         return flat
 
     def trained(self, windows: np.ndarray, epochs: int, learning_rate: float, seed: int) -> Network:
@@ -282,20 +363,36 @@ class Network:
         batches = np.array_split(order, -(-len(order) // TRAINING_WINDOWS))
         # An unpickled array has its own copy of its type, with which ``np.add.at`` is many times as slow.
         network = replace(self, weights=self.weights.view(np.float32).copy())
-        slope, mean, square, change = np.zeros((4, len(network.weights)), np.float32)
+        slope, mean, square = np.zeros((3, len(network.weights)), np.float32)
         layers, slopes = network.layers(), Layers.of(slope, self.tree.symbols)
-        for step, batch in enumerate(batches, 1):
-            slope.fill(0)
-            _backward(self.tree, layers, slopes, windows.take(batch, axis=0))
-            _move_towards(square, np.square(slope, out=change), 0.01)
-            _move_towards(mean, slope, 0.1)
+        cuts = range(BLOCK_WEIGHTS, len(slope), BLOCK_WEIGHTS)
+        blocks = list(zip(*(np.split(values, cuts) for values in (network.weights, slope, mean, square))))
+        for step, (batch, routes) in enumerate(_routed(self.tree, windows, batches), 1):
+            _backward(routes, layers, slopes, batch)
             rate = learning_rate * min(step / 20, 1 - step / (len(batches) + 1))
-            np.multiply(mean, rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step), out=change)
-            change /= np.add(np.sqrt(square, out=slope), 1e-3, out=slope)
-            network.weights[:] += change
+            for block in blocks:
+                _adam_step(*block, rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step))
         return network
 
 
+def _routed(tree: HuffmanTree, windows: np.ndarray, batches: list[np.ndarray]) -> Iterator[tuple[np.ndarray, Routes]]:
+    """Each batch's windows and routes. Many are prepared in a row, because a step evicts the tree from the cache."""
+    for several in batched(batches, ROUTED_BATCHES):
+        taken = [windows.take(batch, axis=0) for batch in several]
+        yield from [(own, tree.routes_to(own[:, -STRIDE:].ravel())) for own in taken]
+
+
+def _adam_step(weights: np.ndarray, slope: np.ndarray, mean: np.ndarray, square: np.ndarray, rate: float) -> None:
+    """Update the weights and the moving averages in place, and leave zeros in ``slope``."""
+    change = np.square(slope)
+    _move_towards(square, change, 0.01)
+    _move_towards(mean, slope, 0.1)
+    np.multiply(mean, rate, out=change)
+    change /= np.add(np.sqrt(square, out=slope), 1e-3, out=slope)
+    weights += change
+    slope.fill(0)
+
+
 def _move_towards(average: np.ndarray, latest: np.ndarray, share: float) -> None:
     """Update a moving average in place. ``latest`` is overwritten."""
     latest -= average

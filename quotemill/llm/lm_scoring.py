@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +25,15 @@ from quotemill.llm.attention import HuffmanTree, Network, windows_of
 from quotemill.llm.model_files import load_arrays, save_arrays
 from quotemill.llm.subwords import Lexicon, SubwordTokenizer, Words, read_vocabulary
 from quotemill.llm.texts import map_texts, uniform_hash, valid_text
-from quotemill.llm.word_counts import PARTIAL_SCORE_FIELDS, PORTION_BYTES, SMOOTHING, WordCounts
+from quotemill.llm.word_counts import PARTIAL_SCORE_FIELDS, SMOOTHING, WordCounts
 
 FIRST_RATE, LATER_RATE = 0.03, 0.015
 # A corpus that is smaller than one task's share is gone through up to this many times.
 MAX_EPOCHS = 8
 # On a large corpus, one partition trains this many copies in turn and adds them up before they are shuffled.
 COPIES_PER_PARTITION = 8
+# Texts are scored in portions of this size. Larger ones take more memory and are no faster.
+SCORED_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -134,18 +137,17 @@ class LmScoring:
         occur in training, and ``train_tokens`` those of all training texts.
         """
         rows = self._rows(docs, held_out)
-        learned, counts = self._learn(rows)
-        lexicon = Lexicon.of(learned.tokenizer, counts.frequent.words)
-        shared = docs.sparkSession.sparkContext.broadcast((lexicon, learned.model, counts.frequent))
+        learned, counts, common = self._learn(rows)
+        shared = docs.sparkSession.sparkContext.broadcast(learned.model)
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            lexicon, model, frequent = shared.value
+            (lexicon, frequent), model = common.value, shared.value
             words = Words.of(texts)
             places = frequent.places_of(words)
             scores = {"score": model.log10_probabilities(*lexicon.encode(words, places))}
             return pa.record_batch(scores | frequent.partial_scores(words, places)).to_struct_array()
 
-        scores = map_texts(F.col("text"), score_texts, f"struct<score: double, {PARTIAL_SCORE_FIELDS}>", PORTION_BYTES)
+        scores = map_texts(F.col("text"), score_texts, f"struct<score: double, {PARTIAL_SCORE_FIELDS}>", SCORED_BYTES)
         partial = rows.select("id", "is_training", scores.alias("scores")).select("id", "is_training", "scores.*")
         return counts.complete(partial).select(
             F.col("id").alias(self.id_column),
@@ -159,7 +161,7 @@ class LmScoring:
 
     def fit(self, docs: DataFrame) -> LanguageModel:
         """Learn from all rows, such as those of a trusted corpus by which others are to be judged."""
-        learned, _ = self._learn(self._rows(docs))
+        learned, _, _ = self._learn(self._rows(docs))
         return learned
 
     def _rows(self, docs: DataFrame, held_out: Column | None = None) -> DataFrame:
@@ -169,17 +171,20 @@ class LmScoring:
             (F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)).alias("is_training"),
         )
 
-    def _learn(self, rows: DataFrame) -> tuple[LanguageModel, WordCounts]:
+    def _learn(self, rows: DataFrame) -> tuple[LanguageModel, WordCounts, Broadcast]:
+        """The model, the word counts, and a broadcast of the frequent words' ``Lexicon`` and ``FrequentWords``."""
         training, counts = rows.where("is_training"), WordCounts.of(rows.drop("id"), self.frequent_bytes)
         tokenizer = SubwordTokenizer(read_vocabulary(self.vocabulary_file))
+        lexicon = Lexicon.of(tokenizer, counts.frequent.words)
+        common = rows.sparkSession.sparkContext.broadcast((lexicon, counts.frequent))
         subword_counts = _count_subwords(counts.table, tokenizer)
         model, tokens = SubwordModel.untrained(subword_counts, self.own_symbols), max(int(subword_counts.sum()), 1)
         epochs = min(max(self.task_tokens // tokens, 1), MAX_EPOCHS)
         warm_up = _deal(training, share=self.task_tokens / tokens, tasks=1, seed=1)
-        model = _train(warm_up, model, tokenizer, epochs, FIRST_RATE)
+        model = _train(warm_up, model, common, epochs, FIRST_RATE)
         tasks = max(math.ceil(tokens * self.training_share / self.task_tokens), 1)
-        model = _train(_deal(training, self.training_share, tasks, seed=2), model, tokenizer, 1, LATER_RATE)
-        return LanguageModel(tokenizer, model), counts
+        model = _train(_deal(training, self.training_share, tasks, seed=2), model, common, 1, LATER_RATE)
+        return LanguageModel(tokenizer, model), counts, common
 
 
 def _count_subwords(words: DataFrame, tokenizer: SubwordTokenizer) -> np.ndarray:
@@ -211,15 +216,14 @@ def _deal(rows: DataFrame, share: float, tasks: int, seed: int) -> DataFrame:
     return drawn.withColumn("task", task).repartitionById(partitions, "task")
 
 
-def _train(
-    dealt: DataFrame, model: SubwordModel, tokenizer: SubwordTokenizer, epochs: int, rate: float
-) -> SubwordModel:
+def _train(dealt: DataFrame, model: SubwordModel, common: Broadcast, epochs: int, rate: float) -> SubwordModel:
     """Let each task train its own copy of the network, and average the copies by their numbers of windows."""
-    shared = dealt.sparkSession.sparkContext.broadcast((tokenizer, model))
+    shared = dealt.sparkSession.sparkContext.broadcast(model)
 
     def train_copy(rows: pa.Table) -> pa.Table:
-        tokenizer, model = shared.value
-        ids, lengths = tokenizer.encode(Words.of(rows.sort_by("draw")["text"].combine_chunks()))
+        (lexicon, frequent), model = common.value, shared.value
+        words = Words.of(rows.sort_by("draw")["text"].combine_chunks())
+        ids, lengths = lexicon.encode(words, frequent.places_of(words))
         windows, _ = windows_of(model.symbols.take(ids), lengths)
         weights = model.network.trained(windows, epochs, rate, seed=rows["task"][0].as_py()).weights
         places = np.arange(len(weights))

@@ -16,8 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from quotemill.llm.texts import ranges
-
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # Merging takes quadratic time, so a very long word is encoded in parts.
@@ -99,15 +97,26 @@ class Lexicon:
         # A copy does the encoding, or its tables would be broadcast along with the tokenizer.
         return cls(tokenizer, *replace(tokenizer).encode_words(common))
 
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
+
     def encode(self, words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the tokenizer's ``encode`` gives. ``places`` has each distinct word's place in the list, or -1."""
-        is_other = places < 0
-        ids, lengths = self.tokenizer.encode_words(words.distinct.filter(is_other))
-        ids, lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
-        places = np.where(is_other, len(self.lengths) + np.cumsum(is_other) - 1, places)
-        return _spell(words, ids, (np.cumsum(lengths) - lengths).take(places), lengths.take(places))
+        common, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        ids, other_lengths = self.tokenizer.encode_words(words.distinct.take(others))
+        starts, lengths = np.empty((2, len(places)), np.intp)
+        starts[common], lengths[common] = self._starts.take(places[common]), self.lengths.take(places[common])
+        starts[others], lengths[others] = len(self.ids) + np.cumsum(other_lengths) - other_lengths, other_lengths
+        return _spell(words, np.concatenate([self.ids, ids]), starts, lengths)
 
 
 def _spell(words: Words, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts and how many each has, from the range that each distinct word has in ``ids``."""
-    return ids.take(ranges(starts.take(words.codes), lengths.take(words.codes))), words.sum_per_text(lengths)
+    codes = words.codes.astype(np.intp)
+    starts, lengths = starts.take(codes), lengths.take(codes)
+    ends = np.cumsum(lengths)
+    # Each id follows the one before it in ``ids``, but for a jump at the start of a word.
+    steps = np.ones(lengths.sum(), np.intp)
+    steps[:1], steps[ends[:-1]] = starts[:1], starts[1:] - starts[:-1] - lengths[:-1] + 1
+    return ids.take(np.cumsum(steps, out=steps)), np.diff(ends.take(words.offsets[1:] - 1), prepend=0)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,10 +23,12 @@ from quotemill.llm.texts import portions, prepare_workers
 from quotemill.session import stage
 
 SMOOTHING = 0.5
-# Words are counted and encoded once per portion of this size, so larger portions save work but need more memory.
+# Words are counted once per portion of this size, so larger portions save work but need more memory.
 PORTION_BYTES = 8 << 20
 PARTIAL_SCORE_FIELDS = "n_tokens: bigint, n_known: bigint, log_counts: double, rare_words: array<string>"
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class FrequentWords:
@@ -33,13 +37,29 @@ class FrequentWords:
     words: pa.Array
     counts: np.ndarray
 
+    @cached_property
+    def _index(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+        """The distinct keys, the first place of each, and all other places. A worker hashes them only once."""
+        keys = pd.Index(_keys(self.words))
+        is_repeat = keys.duplicated()
+        return keys[~is_repeat], np.flatnonzero(~is_repeat), np.flatnonzero(is_repeat)
+
     def places_of(self, words: Words) -> np.ndarray:
         """Each distinct word's place among the frequent ones, or -1."""
-        return pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
+        keys, firsts, others = self._index
+        places = keys.get_indexer(_keys(words.distinct))
+        found = np.flatnonzero(places >= 0)
+        places[found] = guesses = firsts.take(places[found])
+        differs = pc.not_equal(words.distinct.take(found), self.words.take(guesses))
+        if len(mistaken := found[differs.to_numpy(zero_copy_only=False)]):
+            among_others = pc.index_in(words.distinct.take(mistaken), self.words.take(others))
+            places[mistaken] = pa.array(others).take(among_others).fill_null(-1).to_numpy()
+        return places
 
     def partial_scores(self, words: Words, places: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
         """Per text: the sums over its frequent words, and the ``rare_words`` that are still to be added."""
-        counts, is_rare = np.append(self.counts, 0)[places], places < 0
+        counts, is_rare = np.zeros(len(places), np.int64), places < 0
+        counts[~is_rare] = self.counts.take(places[~is_rare])
         rare = np.flatnonzero(is_rare.take(words.codes))
         rare_words = words.distinct.take(words.codes[rare])
         return {
@@ -97,6 +117,13 @@ class WordCounts:
         return scored.drop("serial", "known", "gain", "log_counts", "rare_words")
 
 
+def _keys(words: pa.Array) -> np.ndarray:
+    """A hash of each word's first 16 bytes. Different words can share it."""
+    heads = pc.binary_slice(pc.ascii_rpad(words, 16).cast(pa.binary()), 0, 16)
+    halves = np.frombuffer(heads.buffers()[2], np.uint64, 2 * len(words))
+    return (halves[1::2] * _MIXER + halves[::2]) * _MIXER
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[rows] for batch in batches for rows in portions(batch["text"], PORTION_BYTES)):
         words = Words.of(batch["text"])

@@ -1,11 +1,13 @@
 import cProfile
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from quotemill.llm import attention, jobs, lm_scoring, subwords
 from quotemill.llm.attention import PAD, STRIDE, WINDOW, Network, windows_of
 from quotemill.llm.lm_scoring import LanguageModel, LmScoring, SubwordModel
 from quotemill.llm.subwords import SubwordTokenizer, Words, read_vocabulary
+from quotemill.llm.word_counts import FrequentWords
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, read_table
 
@@ -97,6 +100,27 @@ def test_scores_do_not_depend_on_how_windows_are_cut_into_blocks(network, monkey
     assert network.log_probabilities(windows) == pytest.approx(at_once, rel=1e-12)
 
 
+def test_training_gives_the_very_same_weights_in_blocks_of_any_size(network, monkeypatch):
+    windows, _ = windows_of(np.random.default_rng(7).integers(7, size=5_000), np.array([1, 2_998, 2_001]))
+    start = replace(network, weights=network.weights.astype(np.float32))
+    at_once = start.trained(windows, 1, 0.03, seed=8).weights
+    for name, size in {"BLOCK_STATES": 1, "BLOCK_WEIGHTS": 100, "ROUTED_BATCHES": 2}.items():
+        monkeypatch.setattr(attention, name, size)
+    assert np.array_equal(start.trained(windows, 1, 0.03, seed=8).weights, at_once)
+
+
+def test_a_gradient_never_holds_a_vector_for_every_fork_of_every_path():
+    deep, size = Network.untrained(2.0 ** np.arange(61)), attention.TRAINING_WINDOWS * STRIDE
+    windows, _ = windows_of(np.zeros(size, int), np.array([size]))
+    tracemalloc.start()
+    try:
+        deep.gradient(windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < size * int(deep.tree.depths[0]) * deep.layers().forks[0].nbytes
+
+
 def test_copies_are_averaged_as_decimals_would_be_also_over_very_many_windows(spark):
     weights = [2**-10, -(2**-10), 0.0, 1e-10, 9999.5, *np.random.default_rng(6).normal(0, 1, 200).tolist()]
     rows = [(place, weight, 10**11) for place, weight in enumerate(weights)]
@@ -132,6 +156,29 @@ def test_a_lexicon_gives_the_same_ids_and_encodes_only_the_other_words(common, m
     assert {word.as_py() for word in encoded} == set(words.distinct.to_pylist()) - set(common)
 
 
+@pytest.mark.parametrize("common", [[], ["a"], ["x" * 16 + "b", "a\0", "", "商" * 6, "x" * 16, "商" * 7, "x" * 99]])
+def test_frequent_words_are_told_from_others_that_start_alike(common):
+    frequent = FrequentWords(pa.array(common, pa.string()), np.ones(len(common), int))
+    for text in ["", " ".join(["a", "a\0", "a\0\0", *(letter * n for letter in "x商" for n in (5, 6, 7, 16, 17, 99))])]:
+        words = Words.of(pa.array([text]))
+        expected = [common.index(word) if word in common else -1 for word in words.distinct.to_pylist()]
+        assert frequent.places_of(words).tolist() == expected
+
+
+def test_frequent_words_are_not_gone_through_again_for_every_portion(monkeypatch):
+    frequent = FrequentWords(pa.array([f"w{number}" for number in range(1_000)]), np.arange(1_000))
+    frequent.places_of(Words.of(pa.array(["w1"])))
+    sizes = []
+
+    def watched(function):
+        return lambda *given: sizes.extend(len(one) for one in given if isinstance(one, pa.Array)) or function(*given)
+
+    for name in ("index_in", "binary_slice"):
+        monkeypatch.setattr(pc, name, watched(getattr(pc, name)))
+    assert frequent.places_of(Words.of(pa.array(["w7 other w999"]))).tolist() == [7, -1, 999, -1]
+    assert max(sizes) == 4
+
+
 def test_the_job_counts_exactly_and_learns_to_predict_held_out_texts(spark, small_data):
     rows = [(row["doc_id"], row["text"]) for row in read_table(small_data, "documents")]
     scores = jobs.lm_scores(spark, small_data).toArrow()
