Answer the requests of warehouse_analysis from shared subtotals

Symptom: Each of the three requests scanned the enriched table, before and after the refresh, and the preview read all of it to show five rows.
Evidence: On 2.4 million stored bars, these seven scans made 17.5 of the 47.8 million rows read.
Fix: Sum the bars up once per year, sector and ticker, answer every request from those subtotals, and let them tell the preview which tickers to read. yearly_groups now takes the result of yearly_subtotals instead of bars.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1458 -> 1198 s, shuffle 4.01 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.80 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 5756 -> 4854 s, shuffle 25.25 -> 25.22 GB, spill 0.00 -> 0.00 GB, read 34.31 -> 23.58 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1179 -> 1266 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.76 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -57,10 +57,20 @@ def yearly_averages(
     return totals.groupBy("year", level).agg(F.expr("try_divide(sum(total), sum(n_closes)) AS avg_price"))
 
 
-def yearly_groups(enriched: DataFrame, group_by: str) -> DataFrame:
-    """Per year and value of the column ``group_by``: the number of bars, the last date and the mean close."""
-    groups = clean_prices(enriched).groupBy(F.year("date").alias("year"), F.col(group_by).alias("group_name"))
-    return groups.agg(*map(F.expr, ("count(*) AS n_bars", "max(date) AS last_date", "avg(close) AS avg_price")))
+def yearly_subtotals(enriched: DataFrame) -> DataFrame:
+    """The bars summed up per year, sector and ticker. Any `selection` of these rows can go into `yearly_groups`."""
+    groups = clean_prices(enriched).groupBy(F.year("date").alias("year"), "sector", "ticker")
+    measures = ("count(*) AS n_bars", "max(date) AS last_date", "sum(close) AS total", "count(close) AS n_closes")
+    return groups.agg(*map(F.expr, measures))
+
+
+def yearly_groups(subtotals: DataFrame, group_by: str) -> DataFrame:
+    """From `yearly_subtotals`, per year and sector or ticker: the number of bars, the last date and the mean close."""
+    return subtotals.groupBy("year", F.col(group_by).alias("group_name")).agg(
+        F.sum("n_bars").alias("n_bars"),
+        F.max("last_date").alias("last_date"),
+        F.expr("try_divide(sum(total), sum(n_closes)) AS avg_price"),
+    )
 
 
 def price_means(bars: DataFrame, *groups: Column | str) -> DataFrame:

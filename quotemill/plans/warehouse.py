@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.tickers import INDEX_SECTOR
 from quotemill.operators import price_stats
-from quotemill.operators.keys import union_by_name
+from quotemill.operators.keys import may_match, union_by_name
 from quotemill.operators.periods import between_dates
 from quotemill.operators.quotes import HISTORY_START
 from quotemill.operators.summaries import first_rows
 from quotemill.plans import enrichment, workflow
 from quotemill.schemas import BAR_KEY
-from quotemill.session import run_together, stage
+from quotemill.session import checkpoint, run_together, stage
 from quotemill.sources.inputs import Folders, open_folders
 from quotemill.sources.workspace import Workspace
 
@@ -33,8 +33,11 @@ class Request:
     sectors: Sequence[str] = ()
     tickers: Sequence[str] = ()
 
-    def answer(self, warehouse: Workspace) -> DataFrame:
-        chosen = price_stats.selection(enriched_bars(warehouse), self.sectors, self.tickers)
+    def answer(self, warehouse: Workspace, subtotals: DataFrame | None = None) -> DataFrame:
+        """Requests that are given the warehouse's `current_subtotals` share one scan of its bars."""
+        if subtotals is None:
+            subtotals = price_stats.yearly_subtotals(enriched_bars(warehouse))
+        chosen = price_stats.selection(subtotals, self.sectors, self.tickers)
         return price_stats.yearly_groups(chosen, self.group_by)
 
 
@@ -52,15 +55,26 @@ def enriched_bars(warehouse: Workspace) -> DataFrame:
     return warehouse.enriched.read()
 
 
+def current_subtotals(warehouse: Workspace) -> DataFrame:
+    """The yearly subtotals of the enriched table, computed once. Later writes do not affect them."""
+    return checkpoint(price_stats.yearly_subtotals(enriched_bars(warehouse)))
+
+
 def stored_history(warehouse: Workspace, ticker: str, start: dt.date = HISTORY_START) -> DataFrame:
     """One ticker's written bars and indicators from ``start`` on, oldest first."""
     bars = between_dates(enriched_bars(warehouse), start).where(F.col("ticker") == ticker)
     return bars.drop("ticker", "sector").orderBy("date")
 
 
-def _answers(warehouse: Workspace, moment: str) -> DataFrame:
+def _preview(warehouse: Workspace, subtotals: DataFrame) -> DataFrame:
+    # Each subtotal stands for at least one bar, so the first bars belong to the tickers of the first subtotals.
+    is_early = may_match(first_rows(subtotals, ["ticker"], PREVIEW_ROWS), "ticker")
+    return first_rows(enriched_bars(warehouse).where(is_early), BAR_KEY, PREVIEW_ROWS)
+
+
+def _answers(warehouse: Workspace, subtotals: DataFrame, moment: str) -> DataFrame:
     answers = (
-        request.answer(warehouse).select(F.lit(moment).alias("stage"), F.lit(name).alias("request"), "*")
+        request.answer(warehouse, subtotals).select(F.lit(moment).alias("stage"), F.lit(name).alias("request"), "*")
         for name, request in REQUESTS.items()
     )
     return union_by_name(*answers)
@@ -82,8 +96,9 @@ def warehouse_analysis(
             lambda: warehouse.companies.create_if_missing(companies),
             lambda: enrichment.rebuild_enriched(warehouse, prices.repartition("ticker"), companies),
         )
-    before = stage(_answers(warehouse, "before"))
+    before = stage(_answers(warehouse, current_subtotals(warehouse), "before"))
     workflow.daily_refresh(spark, data_dir, warehouse.root)
+    subtotals = current_subtotals(warehouse)
     warehouse.report("ticker_history", stored_history(warehouse, ticker, start))
-    warehouse.report("table_preview", first_rows(enriched_bars(warehouse), BAR_KEY, PREVIEW_ROWS))
-    return before.unionByName(_answers(warehouse, "after"))
+    warehouse.report("table_preview", _preview(warehouse, subtotals))
+    return before.unionByName(_answers(warehouse, subtotals, "after"))
