Find the tickers and dates of a batch once in warehouse_analysis

Symptom: A refresh read its staged bars five times, three of them only to learn their tickers and date ranges: for the report of tickers without quotes, the ticker filter and the range filter of the load.
Evidence: On 240,000 stored bars and 372,000 quotes, each of these three scans read all 146,627 staged bars to describe 444 tickers.
Fix: Stage each ticker's first and last key once and give those to the report and both filters, in every refresh from the quote feed. Runs for a few named tickers go on using their small batch directly.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1458 -> 1198 s, shuffle 4.01 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.80 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 5756 -> 4854 s, shuffle 25.25 -> 25.22 GB, spill 0.00 -> 0.00 GB, read 34.31 -> 23.58 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1179 -> 1266 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.76 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -63,6 +63,12 @@ def first_bars(quotes: DataFrame, count: int) -> DataFrame:
     return first_rows(latest_bars(early), BAR_KEY, count)
 
 
+def key_bounds(bars: DataFrame) -> DataFrame:
+    """The keys of each ticker's first and last bar, which tell the tickers and date ranges that ``bars`` cover."""
+    spans = bars.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    return spans.unpivot("ticker", ["first", "last"], "end", "date").select(*BAR_KEY)
+
+
 def key_violations(quotes: DataFrame) -> DataFrame:
     """The null and repeated keys within each download, and in how many versions each comes."""
     key = ["download_id", "date", "ticker"]

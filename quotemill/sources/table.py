@@ -95,9 +95,13 @@ class Table:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_write")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_write", "_age")
 
-    def differing(self, batch: DataFrame) -> DataFrame:
-        """The rows of ``batch`` that the table does not hold exactly so. The key must start with a text column."""
-        stored = within_key_ranges(self.read().where(may_match(batch, self.key[0])), batch, self.key)
+    def differing(self, batch: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+        """The rows of ``batch`` that the table does not hold exactly so. The key must start with a text column.
+
+        ``bounds``, the batch's lowest and highest keys per value of that column, save two scans of the batch.
+        """
+        keys = batch if bounds is None else bounds
+        stored = within_key_ranges(self.read().where(may_match(keys, self.key[0])), keys, self.key)
         same = " AND ".join(f"old.{name} <=> new.{name}" for name in stored.columns)
         return batch.alias("new").join(stored.alias("old"), F.expr(same), "left_anti")
 

@@ -48,6 +48,14 @@ def test_a_batch_is_compared_only_with_the_stored_bars_of_its_dates(prices):
     assert_same_rows(effects, [("A", 3, 1, 1), ("B", 2, 0, 0), ("D", 1, 1, 0)])
 
 
+def test_key_bounds_stand_in_for_a_batch_with_repeats_and_missing_keys(prices):
+    batch = bars(prices.spark, 1.0, ("A", 0), ("A", 1), ("A", 1), ("A", 49), ("B", 1), ("", 3), (None, 3))
+    batch = batch.union(batch.where("ticker = 'B'").selectExpr("date(NULL)", *batch.columns[1:]))
+    differing = prices.differing(batch, quotes.key_bounds(batch)).select(*BAR_KEY)
+    assert_same_rows(differing, [("A", day(1)), ("A", day(1)), ("", day(3)), (None, day(3)), ("B", None)])
+    assert quotes.key_bounds(batch.limit(0)).isEmpty()
+
+
 def test_spreading_a_table_of_many_files_does_not_merge_it(prices):
     context = prices.spark.sparkContext
     cores = context.defaultParallelism
